@@ -38,6 +38,8 @@ from consentlens.plans.report import (
     sort_by_keys,
     survivors_with_consent,
 )
+from consentlens.operators import approx, audit, consent, files
+from consentlens.plans import configs
 from consentlens.sources.tables import read_table
 
 REPORT_KEYS = ["datehour", "domain", "user_country"]
@@ -209,3 +211,164 @@ def hour_partition_scan(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("rows"), F.count_distinct("source_file").alias("files")
     )
 
+
+
+# --- audits of the delivered events -------------------------------------------------------
+
+
+def unknown_event_types(spark: SparkSession, root: str) -> DataFrame:
+    """Event type values the report ignores, with their volume."""
+    return audit.unknown_event_types(_survivors(spark, root))
+
+
+def domain_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Sites recorded under several spellings of their host name."""
+    return audit.domain_variants(consent_events(spark, root))
+
+
+def duplicate_delivery_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Profile of every event id delivered more than once."""
+    return audit.duplicate_delivery_summary(consent_events(spark, root))
+
+
+def cross_hour_redeliveries(spark: SparkSession, root: str) -> DataFrame:
+    """How keeping the latest copy moves events between hour folders."""
+    return audit.cross_hour_redeliveries(consent_events(spark, root))
+
+
+def conflicting_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Event ids whose latest copies tie on time but differ in content."""
+    return audit.conflicting_duplicates(consent_events(spark, root))
+
+
+def exact_duplicate_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per hour folder, rows that exactly repeat another row of the folder."""
+    return audit.exact_duplicate_counts(consent_events(spark, root))
+
+
+def event_field_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Rule violations of delivered events, field by field."""
+    return audit.event_field_validation(consent_events(spark, root))
+
+
+def partition_hour_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Per hour folder, rows whose event time falls inside, before or after the hour."""
+    return audit.partition_hour_mismatch(consent_events(spark, root))
+
+
+def manifest_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered data files reconciled with the landing manifest."""
+    return files.manifest_reconciliation(
+        consent_events(spark, root), read_table(spark, root, "event_lines"), read_table(spark, root, "file_arrivals")
+    )
+
+
+def late_file_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Files that landed more than two hours after their hour folder closed."""
+    return files.late_file_arrivals(read_table(spark, root, "file_arrivals"))
+
+
+# --- consent analyses ---------------------------------------------------------------------
+
+
+def top_domains_per_country(spark: SparkSession, root: str) -> DataFrame:
+    """For each visitor country, the three sites with the most pageviews."""
+    return consent.top_domains_per_country(_survivors(spark, root))
+
+
+def token_shape_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Surviving events per site by the shape of their consent token."""
+    return consent.token_shape_counts(_survivors(spark, root))
+
+
+def purpose_consent_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Per site and purpose, consent decisions enabling or disabling it."""
+    return consent.purpose_consent_rates(_survivors(spark, root))
+
+
+def vendor_consent_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per vendor, consent decisions enabling or disabling it across all sites."""
+    return consent.vendor_consent_counts(_survivors(spark, root))
+
+
+def contradictory_purposes(spark: SparkSession, root: str) -> DataFrame:
+    """Surviving events whose token both enables and disables a purpose."""
+    return consent.contradictory_purposes(_survivors(spark, root))
+
+
+def user_latest_consent_state(spark: SparkSession, root: str) -> DataFrame:
+    """Each visitor's latest consent answer per site."""
+    return consent.user_latest_consent_state(_survivors(spark, root))
+
+
+def consent_funnel_by_domain_day(spark: SparkSession, root: str) -> DataFrame:
+    """Per day and site: visitors seen, asked, answering and granting."""
+    return consent.consent_funnel(_survivors(spark, root))
+
+
+def time_to_consent(spark: SparkSession, root: str) -> DataFrame:
+    """Per site, time from first consent request to first answer."""
+    return consent.time_to_consent(_survivors(spark, root))
+
+
+def consent_withdrawals(spark: SparkSession, root: str) -> DataFrame:
+    """Per site, visitors who granted consent and later answered without it."""
+    return consent.consent_withdrawals(_survivors(spark, root))
+
+
+def multi_country_users(spark: SparkSession, root: str) -> DataFrame:
+    """Visitors seen under more than one country."""
+    return consent.multi_country_users(_survivors(spark, root))
+
+
+def pageviews_per_user_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Per site, median, 90th and 99th percentile of pageviews per visitor."""
+    return consent.pageviews_per_user_percentiles(_survivors(spark, root))
+
+
+# --- approximate answers ------------------------------------------------------------------
+
+
+def approx_distinct_users_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct visitors per day and site."""
+    return approx.approx_distinct_users_by_day(consent_events(spark, root))
+
+
+def approx_pageviews_per_user_median(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated median pageviews per visitor, per site."""
+    return approx.approx_pageviews_per_user_median(consent_events(spark, root))
+
+
+def approx_top_domains(spark: SparkSession, root: str) -> DataFrame:
+    """Sites carrying the most pageviews, in one pass."""
+    return approx.approx_top_domains(consent_events(spark, root))
+
+
+def sampled_events_by_domain(spark: SparkSession, root: str) -> DataFrame:
+    """A one-percent Bernoulli sample of delivered events."""
+    return approx.sample_events(consent_events(spark, root), 0.01)
+
+
+def approx_consent_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """The default report with a sketched distinct-visitor divisor."""
+    return approx.approx_consent_metrics(_survivors(spark, root), list(DEFAULT_GROUPBY_KEY))
+
+
+# --- configurations and the run log -------------------------------------------------------
+
+
+def validate_report_configs(spark: SparkSession, root: str) -> DataFrame:
+    """Problems of every report configuration."""
+    return configs.validate_report_configs(read_table(spark, root, "report_configs"))
+
+
+def resume_stopped_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Configurations whose last run did not finish, with the restart action."""
+    return configs.resume_stopped_runs(read_table(spark, root, "report_runs"))
+
+
+def history_snapshot_paths(spark: SparkSession, root: str) -> DataFrame:
+    """History folder of every run that wrote history, with collisions flagged."""
+    return configs.history_snapshot_paths(
+        read_table(spark, root, "report_runs"), read_table(spark, root, "report_configs")
+    )
