@@ -9,6 +9,8 @@ operators they are built from live in :mod:`consentlens.operators`,
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +35,7 @@ from consentlens.operators.metrics import (
 from consentlens.operators.positions import with_positions
 from consentlens.plans.report import (
     DEFAULT_GROUPBY_KEY,
+    DEFAULT_OUTPUT_COLS,
     consent_report,
     prepare_events,
     sort_by_keys,
@@ -40,9 +43,14 @@ from consentlens.plans.report import (
 )
 from consentlens.operators import approx, audit, consent, files
 from consentlens.plans import configs
+from consentlens.session import scratch_path
+from consentlens.sinks.current import read_current_lines
+from consentlens.sinks.publish import publish_report
+from consentlens.sources import partner_feed
 from consentlens.sources.tables import read_table
 
 REPORT_KEYS = ["datehour", "domain", "user_country"]
+PARTNER_EVENT_SCHEMA = ", ".join(f"{c} {'bigint' if c == 'line_no' else 'string'}" for c in partner_feed.EVENT_COLUMNS)
 
 
 def consent_events(spark: SparkSession, root: str) -> DataFrame:
@@ -372,3 +380,79 @@ def history_snapshot_paths(spark: SparkSession, root: str) -> DataFrame:
     return configs.history_snapshot_paths(
         read_table(spark, root, "report_runs"), read_table(spark, root, "report_configs")
     )
+
+
+# --- the partner feed ---------------------------------------------------------------------
+
+
+def _partner_parsed(spark: SparkSession, root: str) -> DataFrame:
+    return partner_feed.parse_partner_lines(read_table(spark, root, "event_lines"))
+
+
+def json_lines_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Parse the partner feed; write events by hour folder and the quarantine; return the events."""
+    out = scratch_path(spark, "partner-ingest")
+    events_path, quarantine_path = f"{out}/events", f"{out}/quarantine"
+    partner_feed.ingest_partner_feed(read_table(spark, root, "event_lines"), events_path, quarantine_path)
+    return spark.read.schema(PARTNER_EVENT_SCHEMA).parquet(events_path).select(*partner_feed.EVENT_COLUMNS)
+
+
+def json_lines_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Partner feed lines that cannot become events, with the reason."""
+    return partner_feed.quarantined_lines(_partner_parsed(spark, root))
+
+
+def key_spelling_counts(spark: SparkSession, root: str) -> DataFrame:
+    """How each field name is spelled across the partner feed."""
+    return partner_feed.key_spelling_counts(_partner_parsed(spark, root))
+
+
+def inferred_field_types(spark: SparkSession, root: str) -> DataFrame:
+    """JSON value types found per field in the partner feed."""
+    return partner_feed.inferred_field_types(_partner_parsed(spark, root))
+
+
+def partner_feed_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """The default consent report over the partner feed, from raw lines to metrics."""
+    return consent_report(partner_feed.as_events(_partner_parsed(spark, root)), DEFAULT_GROUPBY_KEY)
+
+
+# --- publishing ---------------------------------------------------------------------------
+
+# Run time and output folders of the publishing jobs below, relative to a scratch folder.
+PUBLISH_RUN_TIME = datetime(2024, 3, 15, 6, 0, 0)
+HISTORY_FOLDER = "out/hist/"
+CURRENT_FOLDER = "out/current/"
+
+
+def publish_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Compute the default report once, publish preview, history and current; return the history rows."""
+    out = scratch_path(spark, "publish")
+    report = consent_report(consent_events(spark, root), DEFAULT_GROUPBY_KEY)
+    published = publish_report(report, f"{out}/{HISTORY_FOLDER}", f"{out}/{CURRENT_FOLDER}", PUBLISH_RUN_TIME)
+    return sort_by_keys(spark.read.parquet(published.history_path), DEFAULT_GROUPBY_KEY)
+
+
+def current_csv_extract(spark: SparkSession, root: str) -> DataFrame:
+    """The text lines of the current CSV extract of the default report."""
+    out = scratch_path(spark, "current")
+    report = consent_report(consent_events(spark, root), DEFAULT_GROUPBY_KEY)
+    published = publish_report(report, f"{out}/{HISTORY_FOLDER}", f"{out}/{CURRENT_FOLDER}", PUBLISH_RUN_TIME,
+                               show=False)
+    return read_current_lines(spark, published.current_path, list(DEFAULT_OUTPUT_COLS))
+
+
+def run_configured_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Run every enabled, valid report configuration over the delivered events.
+
+    The configured folders are placed under a scratch folder; every configured
+    event root reads the delivered events table.
+    """
+    out = scratch_path(spark, "configured")
+    events = consent_events(spark, root)
+    return configs.run_configured_reports(
+        spark,
+        read_table(spark, root, "report_configs"),
+        read_events=lambda _path: events,
+        resolve_path=lambda p: out + "/" + p.lstrip("/"),
+    )
