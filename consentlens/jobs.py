@@ -42,7 +42,7 @@ from consentlens.plans.report import (
     survivors_with_consent,
 )
 from consentlens.operators import approx, audit, consent, files
-from consentlens.plans import configs
+from consentlens.plans import configs, incremental
 from consentlens.session import scratch_path
 from consentlens.sinks.current import read_current_lines
 from consentlens.sinks.publish import publish_report
@@ -456,3 +456,27 @@ def run_configured_reports(spark: SparkSession, root: str) -> DataFrame:
         read_events=lambda _path: events,
         resolve_path=lambda p: out + "/" + p.lstrip("/"),
     )
+
+
+# --- incremental maintenance --------------------------------------------------------------
+
+
+def _refreshed_store(spark: SparkSession, root: str, label: str) -> incremental.EventStore:
+    store = incremental.EventStore(scratch_path(spark, label))
+    incremental.refresh_from_arrivals(
+        spark, store, consent_events(spark, root), read_table(spark, root, "file_arrivals")
+    )
+    return store
+
+
+def incremental_metrics_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """The default metrics table kept current file batch by file batch, as after the last batch."""
+    store = _refreshed_store(spark, root, "incremental-metrics")
+    return incremental.read_metrics(spark, store, DEFAULT_OUTPUT_COLS)
+
+
+def prepared_events_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """The prepared-events table upserted file batch by file batch, as after the last batch."""
+    store = _refreshed_store(spark, root, "prepared-upsert")
+    columns = [*consent_events(spark, root).columns, "user_token"]
+    return incremental.read_latest(spark, store, columns)
