@@ -83,12 +83,13 @@ def user_latest_consent_state(survivors: DataFrame, consent: Column | str = CONS
     answers = survivors.filter(
         is_type(CONSENT_GIVEN) & F.col("user.id").isNotNull() & F.col("domain").isNotNull()
     )
-    # Null times are lowest: order by (has time, time).
-    when_key = F.struct(F.col("datetime").isNotNull(), F.col("datetime"))
+    # The greatest (has time, time, consent): null times are lowest, and among
+    # answers sharing the last time a consenting one is taken.
+    last = F.max(F.struct(F.col("datetime").isNotNull(), F.col("datetime"), _consent(consent).alias("c")))
     return answers.groupBy(F.col("user.id").alias("user_id"), "domain").agg(
         F.count(F.lit(1)).alias("answers"),
         F.max("datetime").alias("last_given_at"),
-        F.max_by(_consent(consent), when_key).alias("has_consent"),
+        last.getField("c").alias("has_consent"),
     )
 
 

@@ -9,14 +9,15 @@ hour. All null ids form one key.
 Ordering is by the text of the order columns, compared by code point. For
 ``"desc"`` (keep the latest) a null order value is lowest and loses; for
 ``"asc"`` (keep the earliest) a null value is also lowest and therefore wins.
-Remaining ties are broken by a 64-bit hash of the whole row, so repeated
-actions and recomputed tasks agree on the survivor.
+Remaining ties are broken by the other columns in schema order (struct
+members one by one), ascending with nulls first, so repeated actions and
+recomputed tasks agree on the survivor and the choice can be stated in SQL.
 
 Plan shape: ``Sort -> WindowGroupLimit(partial) -> Exchange(key) -> Sort ->
 WindowGroupLimit(final) -> Window -> Filter``. The partial limit runs before
 the shuffle, so an id replayed millions of times ships at most one row per map
-task; only the key, order columns and a hash are sorted when downstream
-operators need few columns.
+task. Callers that need only some columns select them first, which keeps the
+shuffle narrow.
 """
 
 from __future__ import annotations
@@ -25,11 +26,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from consentlens.operators.positions import with_positions
 
 _RANK = "__duplicate_rank"
-_TIE = "__row_hash"
 _DIRECTIONS = ("asc", "desc")
 
 
@@ -60,6 +61,19 @@ def duplicate_rank_column(
     return F.row_number().over(window)
 
 
+def tie_break_columns(df: DataFrame, exclude: Sequence[str]) -> list[Column]:
+    """The columns not in ``exclude``, struct members one by one, ascending with nulls first."""
+    out = []
+    for f in df.schema.fields:
+        if f.name in exclude:
+            continue
+        if isinstance(f.dataType, StructType):
+            out += [F.col(f.name).getField(m.name).asc_nulls_first() for m in f.dataType.fields]
+        else:
+            out.append(F.col(f.name).asc_nulls_first())
+    return out
+
+
 def deduplicate(
     df: DataFrame,
     keys: Sequence[str] = ("id",),
@@ -69,19 +83,15 @@ def deduplicate(
     """Keep one whole row per key: the latest (``desc``) or earliest (``asc``).
 
     The schema is unchanged. Exact repeats collapse to one row; among differing
-    rows tied on the order columns, the survivor is fixed by a hash of the row.
+    rows tied on the order columns, the survivor is the least by the remaining
+    columns (see :func:`tie_break_columns`).
     """
     _check_columns(df, [*keys, *order_cols])
     columns = df.columns
     window = Window.partitionBy(*keys).orderBy(
-        *_order_columns(order_cols, direction), F.col(_TIE).asc()
-    )
-    return (
-        df.withColumn(_TIE, F.xxhash64(*columns))
-        .withColumn(_RANK, F.row_number().over(window))
-        .filter(F.col(_RANK) == 1)
-        .select(*columns)
+        *_order_columns(order_cols, direction), *tie_break_columns(df, [*keys, *order_cols])
     )
+    return df.withColumn(_RANK, F.row_number().over(window)).filter(F.col(_RANK) == 1).select(*columns)
 
 
 def keep_latest(df: DataFrame, keys: Sequence[str] = ("id",), order_cols: Sequence[str] = ("datetime",)) -> DataFrame:

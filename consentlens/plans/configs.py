@@ -154,7 +154,8 @@ def run_configured_reports(
             last_run[hist_root] = started
             try:
                 if source not in prepared:
-                    prepared[source] = survivors_with_consent(read_events(source)).persist(
+                    events = read_events(source)
+                    prepared[source] = survivors_with_consent(events, events.columns).persist(
                         StorageLevel.MEMORY_AND_DISK
                     )
                 keys = list(row["groupby_key"])

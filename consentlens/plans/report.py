@@ -63,10 +63,22 @@ def with_consent_flag(events: DataFrame, name: str = CONSENT) -> DataFrame:
     return events.withColumn(name, has_consent(F.col("user.token")))
 
 
-def survivors_with_consent(events: DataFrame) -> DataFrame:
-    """Deduplicated events with the consent flag, the input of every metric."""
+def survivors_with_consent(events: DataFrame, extra_columns: Sequence[str] = ()) -> DataFrame:
+    """Deduplicated events with the consent flag, the input of every metric.
+
+    Only the event fields, the hour folder and ``extra_columns`` take part, so
+    wide columns no metric reads (such as the source file path) never enter
+    the deduplication shuffle.
+    """
     require_columns(events, EVENT_COLUMNS)
-    return with_consent_flag(latest_events(events))
+    wanted = [*EVENT_COLUMNS, "datehour", *extra_columns]
+    keep = [c for c in events.columns if c in wanted]
+    return with_consent_flag(latest_events(events.select(*keep)))
+
+
+def key_roots(keys: Sequence[str]) -> list[str]:
+    """Top-level columns that dotted grouping keys read (``user.country`` reads ``user``)."""
+    return [k.split(".", 1)[0] for k in keys if isinstance(k, str)]
 
 
 def sort_by_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -82,7 +94,8 @@ def consent_report(
     Deduplication is global (the hour is not part of the event key), null keys
     form groups, and ``datehour`` is the delivery folder, never the event time.
     """
-    report = grouped_consent_metrics(survivors_with_consent(events), list(groupby_key))
+    survivors = survivors_with_consent(events, key_roots(groupby_key))
+    report = grouped_consent_metrics(survivors, list(groupby_key))
     return sort_by_keys(report, groupby_key) if sort else report
 
 
