@@ -480,3 +480,13 @@ def prepared_events_upsert(spark: SparkSession, root: str) -> DataFrame:
     store = _refreshed_store(spark, root, "prepared-upsert")
     columns = [*consent_events(spark, root).columns, "user_token"]
     return incremental.read_latest(spark, store, columns)
+
+
+# --- models -------------------------------------------------------------------------------
+
+
+def consent_grant_model(spark: SparkSession, root: str) -> DataFrame:
+    """Fit a model predicting whether a consent answer grants consent; held-out quality rows."""
+    from consentlens.ml.consent_model import train_consent_model
+
+    return train_consent_model(spark, _survivors(spark, root))
