@@ -23,7 +23,7 @@ from consentlens.functions.events import (
     type_flag,
 )
 from consentlens.functions.token import decode_token, enabled_purpose_count, has_consent
-from consentlens.operators.columns import select_output_columns
+from consentlens.operators.columns import flatten_user, select_output_columns
 from consentlens.operators.dedup import keep_earliest, keep_latest, rank_within_key
 from consentlens.operators.metrics import (
     METRIC_COLUMNS,
@@ -31,6 +31,7 @@ from consentlens.operators.metrics import (
     consent_rates,
     distinct_when,
     grouped_consent_metrics,
+    key_columns,
 )
 from consentlens.operators.positions import with_positions
 from consentlens.plans.report import (
@@ -44,7 +45,8 @@ from consentlens.plans.report import (
 from consentlens.operators import approx, audit, consent, files
 from consentlens.plans import configs, incremental
 from consentlens.session import scratch_path
-from consentlens.sinks.current import read_current_lines
+from consentlens.sinks.current import overwrite_current_csv, read_current_csv, read_current_lines
+from consentlens.sinks.history import read_history, write_history_snapshot
 from consentlens.sinks.publish import publish_report
 from consentlens.sources import partner_feed
 from consentlens.sources.tables import read_table
@@ -490,3 +492,42 @@ def consent_grant_model(spark: SparkSession, root: str) -> DataFrame:
     from consentlens.ml.consent_model import train_consent_model
 
     return train_consent_model(spark, _survivors(spark, root))
+
+
+# --- building blocks exposed as jobs ------------------------------------------------------
+
+
+def nested_field_access(spark: SparkSession, root: str) -> DataFrame:
+    """Each event's id with the members of its user record as flat columns."""
+    return flatten_user(consent_events(spark, root).select("id", "user"))
+
+
+def rename_group_key(spark: SparkSession, root: str) -> DataFrame:
+    """Surviving events per visitor country; the nested key is exposed as ``user_country``."""
+    return _survivors(spark, root).groupBy(*key_columns(["user.country"])).agg(F.count(F.lit(1)).alias("events"))
+
+
+# Fixed run times of the two history snapshots written by ``parquet_history_sink``.
+SNAPSHOT_TIMES = (datetime(2024, 3, 15, 6, 0, 0), datetime(2024, 3, 15, 8, 0, 0))
+
+
+def parquet_history_sink(spark: SparkSession, root: str) -> DataFrame:
+    """The default report written as two history snapshots, read back with their run date and time."""
+    out = scratch_path(spark, "history")
+    report = consent_report(consent_events(spark, root), DEFAULT_GROUPBY_KEY, sort=False).persist()
+    try:
+        for when in SNAPSHOT_TIMES:
+            write_history_snapshot(report, f"{out}/hist/", when)
+    finally:
+        report.unpersist()
+    return read_history(spark, f"{out}/hist/")
+
+
+def csv_current_sink(spark: SparkSession, root: str) -> DataFrame:
+    """The default report read back from the current CSV folder after it replaced earlier content."""
+    out = scratch_path(spark, "csv")
+    events = consent_events(spark, root)
+    overwrite_current_csv(consent_report(events, ["domain"], sort=False), f"{out}/current/")
+    report = consent_report(events, DEFAULT_GROUPBY_KEY)
+    overwrite_current_csv(report, f"{out}/current/")
+    return read_current_csv(spark, f"{out}/current/", report.schema)
