@@ -74,3 +74,26 @@ def assert_same_rows(actual, expected) -> None:
     a, e = as_bag(actual), as_bag(expected)
     missing, extra = e - a, a - e
     assert not missing and not extra, f"missing {list(missing.items())[:5]}, extra {list(extra.items())[:5]}"
+
+
+EVENT_DDL = (
+    "id string, datetime string, domain string, type string, "
+    "user struct<country:string,id:string,token:string>, datehour string, source_file string"
+)
+
+# Made-up consent tokens for tests.
+GRANT = '{"vendors":{"enabled":["v1"],"disabled":[]},"purposes":{"enabled":["ads"],"disabled":[]}}'
+REFUSE = '{"vendors":{"enabled":["v1"],"disabled":[]},"purposes":{"enabled":[],"disabled":["ads"]}}'
+EMPTY = '{"vendors":{"enabled":[],"disabled":[]},"purposes":{"enabled":[],"disabled":[]}}'
+
+
+def event(id, datetime, type="pageview", domain="a.example", country="FR", uid="u1", token=GRANT,
+          datehour=None, source_file=None, user=True):
+    """One made-up delivered event as a tuple in EVENT_DDL order."""
+    hour = datehour if datehour is not None else (datetime[:10] + "-" + datetime[11:13] if datetime else "2024-03-01-00")
+    src = source_file or f"events/datehour={hour}/part-0.c000.json"
+    return (id, datetime, domain, type, (country, uid, token) if user else None, hour, src)
+
+
+def events_df(spark, rows):
+    return spark.createDataFrame(rows, EVENT_DDL)
