@@ -9,7 +9,7 @@ any other.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from consentlens.functions.events import PAGEVIEW, day_of_datehour, is_type
@@ -56,29 +56,85 @@ def approx_top_domains(events: DataFrame, min_share: float = 0.02) -> DataFrame:
     return per_site.filter(F.col("approx_pageviews") >= F.lit(min_share) * total)
 
 
-def sample_events(events: DataFrame, fraction: float = 0.01, seed: int | None = None) -> DataFrame:
-    """Keep every row independently with probability ``fraction`` (so also within every site)."""
-    return events.sample(withReplacement=False, fraction=fraction, seed=seed)
+# Sites with at least this many rows are sampled row by row; smaller ones keep an exact count.
+EXACT_SAMPLE_BELOW = 1000
 
 
-def approx_consent_metrics(survivors: DataFrame, keys: list[str], consent: Column | str = CONSENT,
-                           rsd: float = DISTINCT_RSD) -> DataFrame:
-    """The six metrics with exact counts and a sketched distinct-visitor divisor.
+def sample_events(
+    events: DataFrame,
+    fraction: float = 0.01,
+    seed: int | None = None,
+    by: str = "domain",
+    exact_below: int = EXACT_SAMPLE_BELOW,
+) -> DataFrame:
+    """A random ``fraction`` of the rows within every group of ``by`` (null is a group), whole rows.
+
+    Large groups keep each row independently with probability ``fraction``,
+    so their kept counts are binomial and a hot group is sampled inside the
+    tasks that read it. Groups under ``exact_below`` rows keep exactly
+    ``round(fraction * n)`` rows, chosen by a random rank: for a handful of rows
+    a single independent draw would already be a large relative error. That
+    ranking runs over groups of bounded size only.
+    """
+    seed = 17 if seed is None else seed
+    sizes = events.groupBy(by).agg(F.count(F.lit(1)).alias("__n"))
+    tagged = events.withColumn("__u", F.rand(seed)).join(sizes, events[by].eqNullSafe(sizes[by]), "inner").drop(
+        sizes[by]
+    )
+    large = tagged.filter(F.col("__n") >= exact_below).filter(F.col("__u") < fraction)
+    small = tagged.filter(F.col("__n") < exact_below)
+    ranked = small.withColumn("__r", F.row_number().over(Window.partitionBy(by).orderBy("__u")))
+    small_kept = ranked.filter(F.col("__r") <= F.round(F.col("__n") * fraction)).drop("__r")
+    return large.unionByName(small_kept).select(*events.columns)
+
+
+# Groups with fewer pageviews than this get an exact distinct-visitor count.
+EXACT_DISTINCT_BELOW = 1000
 
-    Without an exact distinct aggregate the plan needs one aggregation level
-    instead of two. The average is null exactly where no visitor had a pageview.
+
+def approx_consent_metrics(survivors: DataFrame, keys: list[str], consent: Column | str = CONSENT,
+                           rsd: float = DISTINCT_RSD, exact_below: int = EXACT_DISTINCT_BELOW) -> DataFrame:
+    """The six metrics with exact counts and a sketched distinct-visitor divisor for large groups.
+
+    One aggregation computes the five counts and a HyperLogLog sketch per group,
+    with no (group, visitor) shuffle. Spark's sketch has no exact small-range
+    mode, so one register collision in a group of a few visitors would be a
+    large relative error: groups with fewer than ``exact_below`` pageviews get
+    their divisor from an exact distinct count over their own rows, which are a
+    small share of the data wherever the sketch saves work. The average is null
+    exactly where no visitor had a pageview.
     """
     c = F.col(consent) if isinstance(consent, str) else consent
+    names = [k.replace(".", "_") for k in keys]
     pv_user = F.when(is_type(PAGEVIEW), F.col("user.id"))
-    agg = survivors.groupBy(*key_columns(keys)).agg(
+    sketched = survivors.groupBy(*key_columns(keys)).agg(
         count_events(PAGEVIEW).alias("pageviews"),
         count_events(PAGEVIEW, c).alias("pageviews_with_consent"),
         count_events("consent.asked").alias("consents_asked"),
         count_events("consent.given").alias("consents_given"),
         count_events("consent.given", c).alias("consents_given_with_consent"),
-        F.approx_count_distinct(pv_user, rsd).alias("__users"),
+        F.approx_count_distinct(pv_user, rsd).alias("__sketch"),
     )
-    names = [k.replace(".", "_") for k in keys]
-    return agg.select(
-        *names, *COUNT_METRICS, F.try_divide(F.col("pageviews"), F.col("__users")).alias("avg_pageviews_per_user")
+    small = sketched.filter((F.col("pageviews") > 0) & (F.col("pageviews") < exact_below)).select(
+        *[F.col(n).alias(f"__k{i}") for i, n in enumerate(names)]
+    )
+    rows = survivors.filter(is_type(PAGEVIEW)).select(*key_columns(keys), F.col("user.id").alias("__uid"))
+    on_small = None
+    for i, n in enumerate(names):
+        cond = rows[n].eqNullSafe(small[f"__k{i}"])
+        on_small = cond if on_small is None else on_small & cond
+    exact = (
+        rows.join(small, on_small, "left_semi")
+        .groupBy(*names)
+        .agg(F.count_distinct("__uid").alias("__exact"))
+        .select(*[F.col(n).alias(f"__e{i}") for i, n in enumerate(names)], "__exact")
+    )
+    on_key = None
+    for i, n in enumerate(names):
+        cond = sketched[n].eqNullSafe(exact[f"__e{i}"])
+        on_key = cond if on_key is None else on_key & cond
+    joined = sketched.join(exact, on_key, "left")
+    divisor = F.coalesce(F.col("__exact"), F.col("__sketch"))
+    return joined.select(
+        *names, *COUNT_METRICS, F.try_divide(F.col("pageviews"), divisor).alias("avg_pageviews_per_user")
     )
