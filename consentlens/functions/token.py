@@ -60,15 +60,18 @@ def enabled_purposes(token: Column | str = TOKEN_COLUMN) -> Column:
 def list_length(values: Column) -> Column:
     """Number of elements of a list, null elements and repeats included; null for a null list.
 
-    Written with an explicit null test so the result is the same with ANSI mode on
-    (``size(null)`` is null) and off (``size(null)`` is -1).
+    ``size`` of a null list is null with ANSI mode on and -1 with it off; both
+    become null here, and the list expression is evaluated once.
     """
-    return F.when(values.isNotNull(), F.size(values))
+    return F.nullif(F.size(values), F.lit(-1))
 
 
 def consent_from_enabled(enabled: Column) -> Column:
-    """True when the enabled-purposes list has at least one element; never null."""
-    return F.coalesce(list_length(enabled) > 0, F.lit(False))
+    """True when the enabled-purposes list has at least one element; never null.
+
+    A null list has size null (ANSI) or -1, neither of which is positive.
+    """
+    return F.coalesce(F.size(enabled) > 0, F.lit(False))
 
 
 def has_consent(token: Column | str = TOKEN_COLUMN) -> Column:
@@ -97,7 +100,7 @@ def is_json_object(text: Column) -> Column:
 
 def non_null_count(values: Column) -> Column:
     """Number of non-null elements of a list, 0 for a null list."""
-    return F.coalesce(F.size(F.array_compact(values)), F.lit(0))
+    return F.coalesce(list_length(F.array_compact(values)), F.lit(0))
 
 
 def token_shape(user: Column | str = "user") -> Column:

@@ -9,8 +9,8 @@ hour. All null ids form one key.
 Ordering is by the text of the order columns, compared by code point. For
 ``"desc"`` (keep the latest) a null order value is lowest and loses; for
 ``"asc"`` (keep the earliest) a null value is also lowest and therefore wins.
-Remaining ties are broken by the other columns in schema order (struct
-members one by one), ascending with nulls first, so repeated actions and
+Remaining ties are broken by the other columns in schema order (a struct
+member by member), ascending with nulls first, so repeated actions and
 recomputed tasks agree on the survivor and the choice can be stated in SQL.
 
 Plan shape: ``Sort -> WindowGroupLimit(partial) -> Exchange(key) -> Sort ->
@@ -26,7 +26,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from consentlens.operators.positions import with_positions
 
@@ -62,16 +61,13 @@ def duplicate_rank_column(
 
 
 def tie_break_columns(df: DataFrame, exclude: Sequence[str]) -> list[Column]:
-    """The columns not in ``exclude``, struct members one by one, ascending with nulls first."""
-    out = []
-    for f in df.schema.fields:
-        if f.name in exclude:
-            continue
-        if isinstance(f.dataType, StructType):
-            out += [F.col(f.name).getField(m.name).asc_nulls_first() for m in f.dataType.fields]
-        else:
-            out.append(F.col(f.name).asc_nulls_first())
-    return out
+    """The columns not in ``exclude``, ascending with nulls first.
+
+    A struct compares member by member (nulls first), after a null struct. It
+    is ordered as a whole so its members are not shuffled a second time as
+    separate sort keys.
+    """
+    return [F.col(f.name).asc_nulls_first() for f in df.schema.fields if f.name not in exclude]
 
 
 def deduplicate(
