@@ -466,7 +466,7 @@ def run_configured_reports(spark: SparkSession, root: str) -> DataFrame:
 def _refreshed_store(spark: SparkSession, root: str, label: str) -> incremental.EventStore:
     store = incremental.EventStore(scratch_path(spark, label))
     incremental.refresh_from_arrivals(
-        spark, store, consent_events(spark, root), read_table(spark, root, "file_arrivals")
+        spark, store, read_table(spark, root, "file_arrivals"), incremental.rows_of_files(consent_events(spark, root))
     )
     return store
 
