@@ -14,7 +14,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from consentlens.functions.events import CONSENT_ASKED, CONSENT_GIVEN, PAGEVIEW, day_of_datehour, is_type, parse_datetime
+from consentlens.functions.events import (
+    CONSENT_ASKED,
+    CONSENT_GIVEN,
+    PAGEVIEW,
+    day_of_datehour,
+    is_type,
+    parse_datetime,
+)
 from consentlens.functions.token import decode_token, token_shape
 from consentlens.operators.metrics import CONSENT
 

@@ -109,17 +109,32 @@ def consent_metrics_with_subtotals(
 ) -> DataFrame:
     """Metrics per hour-site-country, hour-site, hour and overall, in one rollup.
 
-    Each level's average uses that level's own distinct visitors; ``level``
-    tells a subtotal row from a group whose real key is null.
+    Events are first reduced to one row per (hour, site, country, visitor) with
+    their counts, so the rollup's four-fold expansion acts on visitor-level
+    rows rather than on events. Each level's average uses that level's own
+    distinct visitors; ``level`` tells a subtotal row from a group whose real
+    key is null.
     """
     consent_col = F.col(consent) if isinstance(consent, str) else consent
     keys = key_columns(["datehour", "domain", "user.country"])
+    per_visitor = events.groupBy(*keys, F.col("user.id").alias("__uid")).agg(
+        count_events(PAGEVIEW).alias("pageviews"),
+        count_events(PAGEVIEW, consent_col).alias("pageviews_with_consent"),
+        count_events(CONSENT_ASKED).alias("consents_asked"),
+        count_events(CONSENT_GIVEN).alias("consents_given"),
+        count_events(CONSENT_GIVEN, consent_col).alias("consents_given_with_consent"),
+    )
     gid = "__gid"
-    agg = events.rollup(*keys).agg(*consent_metric_columns(consent_col), F.grouping_id().alias(gid))
+    sums = [F.sum(m).cast("bigint").alias(m) for m in COUNT_METRICS]
+    visitors = F.count_distinct(F.when(F.col("pageviews") > 0, F.col("__uid")))
+    agg = per_visitor.rollup("datehour", "domain", "user_country").agg(
+        *sums, visitors.alias("__visitors"), F.grouping_id().alias(gid)
+    )
     level = F.lit(None).cast("string")
     for code, name in _LEVELS.items():
         level = F.when(F.col(gid) == code, F.lit(name)).otherwise(level)
-    return agg.select(level.alias("level"), "datehour", "domain", "user_country", *METRIC_COLUMNS)
+    average = F.try_divide(F.col("pageviews"), F.col("__visitors")).alias("avg_pageviews_per_user")
+    return agg.select(level.alias("level"), "datehour", "domain", "user_country", *COUNT_METRICS, average)
 
 
 def consent_rates(events: DataFrame, keys: Sequence[str], consent: Column | str = CONSENT) -> DataFrame:
