@@ -93,10 +93,13 @@ def inferred_field_types(parsed: DataFrame) -> DataFrame:
 
 
 def ingest_partner_feed(lines: DataFrame, events_path: str, quarantine_path: str) -> None:
-    """Parse once; write accepted events partitioned by hour folder and the quarantine table."""
+    """Parse once; write accepted events partitioned by hour folder and the quarantine table.
+
+    Both outputs must not exist yet: an ingest never replaces earlier output.
+    """
     parsed = parse_partner_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        accepted_events(parsed).write.mode("overwrite").partitionBy("datehour").parquet(events_path)
-        quarantined_lines(parsed).write.mode("overwrite").parquet(quarantine_path)
+        accepted_events(parsed).write.mode("errorifexists").partitionBy("datehour").parquet(events_path)
+        quarantined_lines(parsed).write.mode("errorifexists").parquet(quarantine_path)
     finally:
         parsed.unpersist()

@@ -11,7 +11,7 @@ from consentlens.plans.incremental import EventStore, read_metrics
 from consentlens.plans.report import DEFAULT_OUTPUT_COLS, consent_report
 from consentlens.streaming.dedup import start_first_arrivals
 from consentlens.streaming.hourly import start_hourly_counts
-from consentlens.streaming.ingest import start_partner_ingest
+from consentlens.streaming.ingest import read_ingested_events, read_quarantine, start_partner_ingest
 from consentlens.streaming.report import start_streaming_report
 from tests.conftest import EVENT_DDL, assert_same_rows, event, events_df
 
@@ -97,9 +97,9 @@ def test_partner_ingest_lands_each_line_once(spark):
     def stream():
         return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{out}/in/*/")
 
-    start_partner_ingest(stream(), f"{out}/ev", f"{out}/q", f"{out}/ckpt").awaitTermination()
+    start_partner_ingest(stream(), f"{out}/ingest", f"{out}/ckpt").awaitTermination()
     _write_file(spark, b, f"{out}/in", "f1", 1_600_000_001)
-    start_partner_ingest(stream(), f"{out}/ev", f"{out}/q", f"{out}/ckpt").awaitTermination()
-    events = sorted((r.id, r.datehour) for r in spark.read.parquet(f"{out}/ev").collect())
+    start_partner_ingest(stream(), f"{out}/ingest", f"{out}/ckpt").awaitTermination()
+    events = sorted((r.id, r.datehour) for r in read_ingested_events(spark, f"{out}/ingest").collect())
     assert events == [("e1", "2024-03-01-10"), ("e2", "2024-03-01-11")]
-    assert [r.reason for r in spark.read.parquet(f"{out}/q").collect()] == ["not_json"]
+    assert [r.reason for r in read_quarantine(spark, f"{out}/ingest").collect()] == ["not_json"]
