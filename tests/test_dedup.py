@@ -104,3 +104,12 @@ def test_positions_follow_the_sort_order(spark):
     df = spark.range(0, 1000).select((F.col("id") * 7919 % 1000).alias("v")).repartition(5)
     out = with_positions(df, [F.col("v").asc()], "position").collect()
     assert sorted((r.position, r.v) for r in out) == [(i + 1, i) for i in range(1000)]
+
+
+def test_columns_of_any_name_survive_deduplication(spark):
+    df = spark.createDataFrame(
+        [("e1", "2024-03-01 10:00:00", 7), ("e1", "2024-03-01 10:00:01", 8)],
+        "id string, datetime string, duplicate_position int",
+    )
+    out = keep_latest(df).collect()
+    assert out[0].asDict() == {"id": "e1", "datetime": "2024-03-01 10:00:01", "duplicate_position": 8}

@@ -101,3 +101,16 @@ def test_consented_counts_never_exceed_totals(spark):
         | (F.col("avg_pageviews_per_user") < 1)
     )
     assert bad.count() == 0
+
+
+def test_custom_keys_are_renamed_and_sorted_by_the_given_keys(spark):
+    rows = [
+        event("e1", "2024-03-01 10:00:00", domain="b.example", uid="u2"),
+        event("e2", "2024-03-01 10:00:01", domain="a.example", uid="u1"),
+        event("e3", "2024-03-01 10:00:02", domain="a.example", uid="u2"),
+    ]
+    out = consent_report(events_df(spark, rows), ["user.id", "domain"])
+    assert out.columns[:2] == ["user_id", "domain"]
+    assert [(r.user_id, r.domain) for r in out.collect()] == [
+        ("u1", "a.example"), ("u2", "a.example"), ("u2", "b.example")
+    ]
