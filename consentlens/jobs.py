@@ -373,8 +373,19 @@ def validate_report_configs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def resume_stopped_runs(spark: SparkSession, root: str) -> DataFrame:
-    """Configurations whose last run did not finish, with the restart action."""
-    return configs.resume_stopped_runs(read_table(spark, root, "report_runs"))
+    """Configurations whose last run did not finish, with the restart action.
+
+    The restarts are carried out too, with the configured folders placed under
+    a scratch folder: a snapshot that is not found there means a rerun.
+    """
+    runs = read_table(spark, root, "report_runs")
+    out = scratch_path(spark, "resume")
+    events = consent_events(spark, root)
+    configs.resume_runs(
+        spark, runs, read_table(spark, root, "report_configs"), lambda _path: events,
+        resolve_path=lambda p: out + "/" + p.lstrip("/"),
+    )
+    return configs.resume_stopped_runs(runs)
 
 
 def history_snapshot_paths(spark: SparkSession, root: str) -> DataFrame:

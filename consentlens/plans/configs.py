@@ -177,7 +177,53 @@ __all__ = [
     "config_problems",
     "history_snapshot_paths",
     "resume_stopped_runs",
+    "resume_runs",
     "run_configured_reports",
     "snapshot_path",
     "validate_report_configs",
 ]
+
+
+def resume_runs(
+    spark: SparkSession,
+    runs: DataFrame,
+    configs: DataFrame,
+    read_events: Callable[[str], DataFrame],
+    run_time: datetime | None = None,
+    resolve_path: Callable[[str], str] = lambda p: p,
+) -> DataFrame:
+    """Carry out the restart decisions of :func:`resume_stopped_runs`.
+
+    ``publish_current``: the stopped run's history snapshot replaces the
+    current extract, so current catches up with history without recomputing.
+    If that snapshot is not complete on storage, the configuration is rerun
+    instead. ``rerun``: the configuration runs again over all input (when it
+    is enabled and valid). Returns ``config_name``, ``action`` and ``outcome``
+    (``republished``, ``ran``, ``invalid``, ``skipped`` or ``failed``).
+    """
+    from consentlens.plans.report import republish_current
+    from consentlens.session import path_exists
+
+    decisions = resume_stopped_runs(runs).join(runs.select("run_id", "started_at"), "run_id")
+    decisions = decisions.join(configs.select("config_name", "hist_path", "current_path"), "config_name", "left")
+    path = F.concat(
+        _with_slash(F.col("hist_path")), F.date_format("started_at", "'year='yyyy'/month='MM'/day='dd'/'HHmmss")
+    )
+    # One row per configuration with an unfinished last run: control data.
+    rows = decisions.select("config_name", "action", path.alias("snapshot"), "current_path").collect()
+    results, rerun = [], []
+    for row in sorted(rows, key=lambda r: r["config_name"]):
+        snapshot = resolve_path(row["snapshot"]) if row["snapshot"] else None
+        if row["action"] == "publish_current" and snapshot and path_exists(spark, f"{snapshot}/_SUCCESS"):
+            republish_current(spark, snapshot, resolve_path(row["current_path"]))
+            results.append((row["config_name"], row["action"], "republished"))
+        else:
+            rerun.append(row)
+    if rerun:
+        names = [r["config_name"] for r in rerun]
+        ran = run_configured_reports(
+            spark, configs.filter(F.col("config_name").isin(names)), read_events, run_time, resolve_path
+        )
+        outcomes = {r["config_name"]: r["outcome"] for r in ran.collect()}
+        results += [(r["config_name"], r["action"], outcomes.get(r["config_name"], "skipped")) for r in rerun]
+    return spark.createDataFrame(results, "config_name string, action string, outcome string")

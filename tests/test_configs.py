@@ -90,3 +90,23 @@ def test_history_snapshot_paths(spark):
         2: ("/h/ok/year=2024/month=03/day=01/030000", True),
         4: ("/h/ok/year=2024/month=03/day=01/030000", True),
     }
+
+
+def test_resume_republishes_from_history_or_reruns(spark):
+    from consentlens.plans.configs import resume_runs
+    from consentlens.sinks.current import read_current_lines
+    from consentlens.sinks.history import write_history_snapshot
+
+    out = tempfile.mkdtemp(prefix="run-")
+    events = events_df(spark, [event("e1", "2024-03-01 10:00:00"), event("e2", "2024-03-01 11:00:00", domain="b")])
+    # The stopped run of "ok" (run 2, 03:00:00) wrote a snapshot of two made-up rows before stopping.
+    snap = spark.createDataFrame([("x", 1), ("y", 2)], "domain string, pageviews bigint")
+    write_history_snapshot(snap, out + "/h/ok/", datetime(2024, 3, 1, 3, 0, 0))
+    got = resume_runs(spark, _runs(spark), _configs(spark), lambda _p: events,
+                      datetime(2024, 3, 15, 6, 0, 0), lambda p: out + p)
+    assert {r.config_name: (r.action, r.outcome) for r in got.collect()} == {
+        "ok": ("publish_current", "republished"),
+        "off": ("rerun", "skipped"),
+    }
+    lines = sorted(r.line for r in read_current_lines(spark, out + "/c/ok/", ["domain", "pageviews"]).collect())
+    assert lines == ["domain|pageviews", "x|1", "y|2"]
