@@ -9,6 +9,8 @@ any other.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -71,20 +73,28 @@ def sample_events(
 
     Large groups keep each row independently with probability ``fraction``,
     so their kept counts are binomial and a hot group is sampled inside the
-    tasks that read it. Groups under ``exact_below`` rows keep exactly
-    ``round(fraction * n)`` rows, chosen by a random rank: for a handful of rows
-    a single independent draw would already be a large relative error. That
-    ranking runs over groups of bounded size only.
+    tasks that read it. A group under ``exact_below`` rows keeps a count drawn
+    by randomised rounding, ``floor(fraction * n + u)`` with ``u`` uniform, whose
+    mean is exactly ``fraction * n`` and whose error is under one row; the rows
+    are chosen by a random rank over that bounded group. Where one row would
+    already exceed four standard deviations (fewer than ``1 / (16 p (1 - p))``
+    rows) the count is rounded to the nearest instead.
     """
     seed = 17 if seed is None else seed
+    tiny = math.ceil(1.0 / (16.0 * fraction * (1.0 - fraction)))
+    n = F.col("__n")
     sizes = events.groupBy(by).agg(F.count(F.lit(1)).alias("__n"))
+    sizes = sizes.withColumn(
+        "__k",
+        F.when(n >= tiny, F.floor(n * fraction + F.rand(seed + 1))).otherwise(F.round(n * fraction)),
+    )
     tagged = events.withColumn("__u", F.rand(seed)).join(sizes, events[by].eqNullSafe(sizes[by]), "inner").drop(
         sizes[by]
     )
-    large = tagged.filter(F.col("__n") >= exact_below).filter(F.col("__u") < fraction)
-    small = tagged.filter(F.col("__n") < exact_below)
+    large = tagged.filter(n >= exact_below).filter(F.col("__u") < fraction)
+    small = tagged.filter(n < exact_below)
     ranked = small.withColumn("__r", F.row_number().over(Window.partitionBy(by).orderBy("__u")))
-    small_kept = ranked.filter(F.col("__r") <= F.round(F.col("__n") * fraction)).drop("__r")
+    small_kept = ranked.filter(F.col("__r") <= F.col("__k")).drop("__r")
     return large.unionByName(small_kept).select(*events.columns)
 
 
