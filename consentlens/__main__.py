@@ -1,7 +1,7 @@
 """Run the consent report job from the command line.
 
-    spark-submit --py-files consentlens.zip -m consentlens \\
-        --input s3a://bucket/events/ --hist s3a://bucket/metrics/hist/ --current s3a://bucket/metrics/current/
+    python -m consentlens --input /data/events/ --hist /data/metrics/hist/ --current /data/metrics/current/
+    spark-submit --py-files consentlens.zip consentlens/__main__.py --input ... --hist ... --current ...
 
 Settings can also come from a JSON file (any Hadoop path) with the keys
 ``input_path``, ``hist_path``, ``current_path`` and optionally ``groupby_key``
