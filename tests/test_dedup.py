@@ -113,3 +113,36 @@ def test_columns_of_any_name_survive_deduplication(spark):
     )
     out = keep_latest(df).collect()
     assert out[0].asDict() == {"id": "e1", "datetime": "2024-03-01 10:00:01", "duplicate_position": 8}
+
+
+def _sort_key(v):
+    """Ascending, nulls first; a struct after its null, member by member."""
+    if isinstance(v, tuple):
+        return (1, tuple(_sort_key(x) for x in v))
+    return (0, b"") if v is None else (1, v.encode("utf-8"))
+
+
+def _brute_latest(rows):
+    """Per id, the row with the greatest time (null lowest); among ties the least by the other columns."""
+    best = {}
+    for r in sorted(rows, key=lambda r: tuple(_sort_key(x) for x in r[2:])):
+        if r[0] not in best or _sort_key(r[1]) > _sort_key(best[r[0]][1]):
+            best[r[0]] = r
+    return sorted(best.values(), key=str)
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_keep_latest_matches_brute_force_on_random_rows_with_ties(spark, seed):
+    rnd = random.Random(seed)
+    ids = [None, "a", "b", "c", "d"]
+    times = [None, "2024-03-01 10:00:00", "2024-03-01 10:00:01", "2024-03-01 9:59:59"]
+    rows = []
+    for _ in range(300):
+        user = rnd.choice([None, (rnd.choice([None, "FR", "DE"]), rnd.choice([None, "u1"]), rnd.choice([None, "t"]))])
+        rows.append((rnd.choice(ids), rnd.choice(times), rnd.choice([None, "x.example", "X.example", "é.example"]),
+                     rnd.choice(["pageview", "consent.given"]), user, rnd.choice(["2024-03-01-10", "2024-03-01-11"]),
+                     "f"))
+    df = events_df(spark, rows).repartition(5)
+    got = sorted((tuple(r) if r.user is None else (*tuple(r)[:4], tuple(r.user), *tuple(r)[5:])
+                  for r in keep_latest(df).collect()), key=lambda r: str(r))
+    assert got == _brute_latest(rows)
