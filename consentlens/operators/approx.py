@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from consentlens.functions.events import PAGEVIEW, day_of_datehour, is_type
 from consentlens.operators.metrics import COUNT_METRICS, CONSENT, count_events, key_columns
+from consentlens.session import materialize
 
 # Relative standard deviation of the distinct-count sketches. 1% keeps the
 # estimate within 5% of the exact count with a wide margin.
@@ -50,10 +51,13 @@ def approx_top_domains(events: DataFrame, min_share: float = 0.02) -> DataFrame:
     """Sites carrying at least ``min_share`` of all pageviews, with their pageview counts.
 
     Counts are exact per-site totals from one partially aggregated pass; the
-    total is a scalar subquery over the (small) aggregated table, so no row is
-    paired with any other.
+    total is a scalar subquery over the (small, stored) per-site table, so no
+    row is paired with any other.
     """
-    per_site = events.filter(is_type(PAGEVIEW)).groupBy("domain").agg(F.count(F.lit(1)).alias("approx_pageviews"))
+    # One row per site, stored once so the total and the filter do not scan the events twice.
+    per_site = materialize(
+        events.filter(is_type(PAGEVIEW)).groupBy("domain").agg(F.count(F.lit(1)).alias("approx_pageviews"))
+    )
     total = per_site.select(F.sum("approx_pageviews")).scalar()
     return per_site.filter(F.col("approx_pageviews") >= F.lit(min_share) * total)
 
@@ -84,10 +88,11 @@ def sample_events(
     tiny = math.ceil(1.0 / (16.0 * fraction * (1.0 - fraction)))
     n = F.col("__n")
     sizes = events.groupBy(by).agg(F.count(F.lit(1)).alias("__n"))
-    sizes = sizes.withColumn(
+    # One row per group, with its drawn count, stored once for both branches below.
+    sizes = materialize(sizes.withColumn(
         "__k",
         F.when(n >= tiny, F.floor(n * fraction + F.rand(seed + 1))).otherwise(F.round(n * fraction)),
-    )
+    ))
     tagged = events.withColumn("__u", F.rand(seed)).join(sizes, events[by].eqNullSafe(sizes[by]), "inner").drop(
         sizes[by]
     )
@@ -116,8 +121,14 @@ def approx_consent_metrics(survivors: DataFrame, keys: list[str], consent: Colum
     """
     c = F.col(consent) if isinstance(consent, str) else consent
     names = [k.replace(".", "_") for k in keys]
+    # The deduplicated events, narrowed to what both passes read, are stored once.
+    narrow = materialize(
+        survivors.select(*key_columns(keys), "type", F.struct(F.col("user.id").alias("id")).alias("user"),
+                         c.alias("__c"))
+    )
+    c = F.col("__c")
     pv_user = F.when(is_type(PAGEVIEW), F.col("user.id"))
-    sketched = survivors.groupBy(*key_columns(keys)).agg(
+    sketched = narrow.groupBy(*names).agg(
         count_events(PAGEVIEW).alias("pageviews"),
         count_events(PAGEVIEW, c).alias("pageviews_with_consent"),
         count_events("consent.asked").alias("consents_asked"),
@@ -128,7 +139,7 @@ def approx_consent_metrics(survivors: DataFrame, keys: list[str], consent: Colum
     small = sketched.filter((F.col("pageviews") > 0) & (F.col("pageviews") < exact_below)).select(
         *[F.col(n).alias(f"__k{i}") for i, n in enumerate(names)]
     )
-    rows = survivors.filter(is_type(PAGEVIEW)).select(*key_columns(keys), F.col("user.id").alias("__uid"))
+    rows = narrow.filter(is_type(PAGEVIEW)).select(*names, F.col("user.id").alias("__uid"))
     on_small = None
     for i, n in enumerate(names):
         cond = rows[n].eqNullSafe(small[f"__k{i}"])

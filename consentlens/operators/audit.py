@@ -1,10 +1,10 @@
 """Audits of delivered events, run before any report relies on them.
 
-All of them are aggregations with map-side partial aggregation. Where a
-result needs rows compared with a per-id value (the latest time of an id),
-the per-id value is aggregated first and joined back, so an id replayed a
-huge number of times is split by adaptive skew handling instead of being
-sorted inside one task.
+All of them are aggregations with map-side partial aggregation, so an id
+replayed a huge number of times is reduced before any shuffle instead of
+being gathered inside one task. Questions about an id's latest copies are
+answered by aggregating per (id, time) first and then taking the entry of the
+greatest time per id.
 """
 
 from __future__ import annotations
@@ -61,28 +61,26 @@ def duplicate_delivery_summary(events: DataFrame) -> DataFrame:
     )
 
 
-def _latest_per_id(df: DataFrame) -> DataFrame:
-    """Greatest datetime per id (null when all are null)."""
-    return df.groupBy(F.col("id").alias("__id")).agg(F.max("datetime").alias("__latest"))
-
-
-def _join_latest(df: DataFrame) -> DataFrame:
-    """Rows of ``df`` that lie at their id's latest datetime (null-safe)."""
-    latest = _latest_per_id(df)
-    cond = (df["id"] == latest["__id"]) & df["datetime"].eqNullSafe(latest["__latest"])
-    return df.join(latest, cond, "inner").drop("__id")
-
-
 def conflicting_duplicates(events: DataFrame) -> DataFrame:
-    """Ids whose latest copies tie on time but differ in content."""
+    """Ids whose latest copies tie on time but differ in content.
+
+    Three aggregations and no join: distinct versions with their copies, then
+    per (id, time) the number of versions and copies, then per id the entry of
+    the greatest time (null lowest).
+    """
     v = versions(events.filter(F.col("id").isNotNull()))
-    tied = _join_latest(v)
-    per_id = tied.groupBy("id").agg(
-        F.first("__latest").alias("latest_datetime"),
-        F.sum("copies").alias("tied_rows"),
-        F.count(F.lit(1)).alias("versions"),
+    per_time = v.groupBy("id", "datetime").agg(
+        F.count(F.lit(1)).alias("versions"), F.sum("copies").alias("tied_rows")
+    )
+    latest = per_time.groupBy("id").agg(
+        F.max(F.struct(F.col("datetime").isNotNull(), "datetime", "tied_rows", "versions")).alias("m")
+    )
+    return latest.filter(F.col("m.versions") >= 2).select(
+        "id",
+        F.col("m.datetime").alias("latest_datetime"),
+        F.col("m.tied_rows").alias("tied_rows"),
+        F.col("m.versions").alias("versions"),
     )
-    return per_id.filter(F.col("versions") >= 2)
 
 
 def cross_hour_redeliveries(events: DataFrame) -> DataFrame:

@@ -24,6 +24,7 @@ from consentlens.functions.events import (
 )
 from consentlens.functions.token import decode_token, token_shape
 from consentlens.operators.metrics import CONSENT
+from consentlens.session import materialize
 
 
 def _consent(consent: Column | str) -> Column:
@@ -120,12 +121,15 @@ def consent_funnel(survivors: DataFrame, consent: Column | str = CONSENT) -> Dat
 def time_to_consent(survivors: DataFrame) -> DataFrame:
     """Per site: seconds from a visitor's first consent request to their first answer at or after it.
 
-    The first request time per (site, visitor) is aggregated, joined back to the
-    answers, and the earliest qualifying answer is aggregated again.
+    The requests and answers are stored once (a narrow table), the first request
+    time per (site, visitor) is aggregated, joined back to the answers, and the
+    earliest qualifying answer is aggregated again.
     """
-    events = survivors.filter(F.col("user.id").isNotNull() & F.col("domain").isNotNull()).select(
-        "domain", F.col("user.id").alias("uid"), "type", parse_datetime("datetime").alias("t")
-    ).filter(F.col("t").isNotNull())
+    events = materialize(
+        survivors.filter(F.col("user.id").isNotNull() & F.col("domain").isNotNull())
+        .select("domain", F.col("user.id").alias("uid"), "type", parse_datetime("datetime").alias("t"))
+        .filter(F.col("t").isNotNull() & (is_type(CONSENT_ASKED) | is_type(CONSENT_GIVEN)))
+    )
     asked = events.filter(is_type(CONSENT_ASKED)).groupBy("domain", "uid").agg(F.min("t").alias("a"))
     given = events.filter(is_type(CONSENT_GIVEN)).select("domain", "uid", F.col("t").alias("g"))
     first_answer = (

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -42,3 +42,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and continue from the stored copy.
+
+    Used where a plan reads one intermediate result twice: the second read
+    costs a scan of the stored copy instead of recomputing it (and its
+    shuffles), and values such as row positions are fixed once for both reads.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
