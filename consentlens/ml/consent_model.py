@@ -15,7 +15,8 @@ visitor with a huge share of events is never gathered into one task.
 
 The label is the consent predicate of the answer. Examples are split by a
 hash of the event id (stable across runs); the model is Spark ML's
-distributed logistic regression, scored on the held-out part.
+distributed logistic regression, its regularisation chosen on a validation
+part of the training split, and it is scored on the held-out part.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -82,16 +84,35 @@ def split(examples: DataFrame, holdout_percent: int = HOLDOUT_PERCENT) -> tuple[
     return examples.filter(bucket >= holdout_percent), examples.filter(bucket < holdout_percent)
 
 
-def build_pipeline(bits: int = FEATURE_BITS) -> Pipeline:
+# Regularisation strengths tried; the best on a validation part of the training split is kept.
+REG_PARAMS = (0.001, 0.01, 0.1, 1.0)
+
+
+def build_pipeline(bits: int = FEATURE_BITS, reg_param: float = 0.01) -> Pipeline:
     """Hashed categorical features plus the numeric feature, into logistic regression."""
     hasher = FeatureHasher(
         inputCols=["domain", "country", "hour_of_day"], outputCol="categorical", numFeatures=1 << bits
     )
     assembler = VectorAssembler(inputCols=["categorical", "log_prior_pageviews"], outputCol="features")
-    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
+    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=reg_param)
     return Pipeline(stages=[hasher, assembler, model])
 
 
+def fit_tuned(train: DataFrame, reg_params: tuple[float, ...] = REG_PARAMS) -> PipelineModel:
+    """Fit the pipeline, choosing the regularisation on a validation part of ``train`` (area under ROC)."""
+    pipeline = build_pipeline()
+    lr = pipeline.getStages()[-1]
+    grid = ParamGridBuilder().addGrid(lr.regParam, list(reg_params)).build()
+    search = TrainValidationSplit(
+        estimator=pipeline,
+        estimatorParamMaps=grid,
+        evaluator=BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC"),
+        trainRatio=0.8,
+        seed=7,
+    )
+    return search.fit(train).bestModel
+
+
 @dataclass(frozen=True)
 class Evaluation:
     """Held-out quality of a fitted model."""
@@ -121,7 +142,7 @@ def train_consent_model(spark: SparkSession, survivors: DataFrame) -> DataFrame:
     examples = answer_examples(survivors).persist()
     try:
         train, test = split(examples)
-        model = build_pipeline().fit(train)
+        model = fit_tuned(train)
         ev = evaluate(model, test)
         train_rows = train.count()
     finally:
