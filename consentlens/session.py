@@ -17,18 +17,23 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, set up for local sessions when unset."""
+    """The session's shared checkpoint folder, set up for local sessions when unset.
+
+    The Spark context is pointed at it only if it has no checkpoint folder yet,
+    so repeated calls do not create new subfolders.
+    """
+    sc = spark.sparkContext
+    context_dir = sc._jsc.sc().getCheckpointDir()
     root = spark.conf.get(CHECKPOINT_CONF, None)
+    if not root and context_dir.isDefined():
+        root = context_dir.get()
     if not root:
-        jsc_dir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = jsc_dir.get() if jsc_dir.isDefined() else None
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by all executors")
         root = tempfile.mkdtemp(prefix="run-")
         spark.conf.set(CHECKPOINT_CONF, root)
-    spark.sparkContext.setCheckpointDir(root)
+    if not context_dir.isDefined():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
