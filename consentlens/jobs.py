@@ -25,6 +25,7 @@ from consentlens.functions.events import (
 from consentlens.functions.token import decode_token, enabled_purpose_count, has_consent
 from consentlens.operators import approx, audit, consent, files
 from consentlens.operators.columns import flatten_user, select_output_columns
+from consentlens.operators.compare import compare_reports
 from consentlens.operators.dedup import keep_earliest, keep_latest, rank_within_key
 from consentlens.operators.metrics import (
     METRIC_COLUMNS,
@@ -540,3 +541,32 @@ def csv_current_sink(spark: SparkSession, root: str) -> DataFrame:
     report = consent_report(events, DEFAULT_GROUPBY_KEY)
     overwrite_current_csv(report, f"{out}/current/")
     return read_current_csv(spark, f"{out}/current/", report.schema)
+
+
+# --- further analyses ---------------------------------------------------------------------
+
+
+def user_consent_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Per site, visitors whose consecutive consent answers flip between grant and refusal."""
+    return consent.consent_changes(_survivors(spark, root))
+
+
+def hourly_late_share(spark: SparkSession, root: str) -> DataFrame:
+    """Per hour folder, the share of surviving events delivered after their event hour had closed."""
+    return audit.hourly_late_share(_survivors(spark, root))
+
+
+def report_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How late files change the report: groups that differ between on-time files and all files.
+
+    On-time files are those with a manifest notice at most two hours after their
+    hour folder closed, the input a scheduled run sees.
+    """
+    events = consent_events(spark, root)
+    arrivals = read_table(spark, root, "file_arrivals")
+    late = files.late_file_arrivals(arrivals).select("source_file")
+    on_time_files = arrivals.select("source_file").distinct().join(late, "source_file", "left_anti")
+    on_time = events.join(on_time_files, "source_file", "left_semi")
+    before = consent_report(on_time, DEFAULT_GROUPBY_KEY, sort=False)
+    after = consent_report(events, DEFAULT_GROUPBY_KEY, sort=False)
+    return compare_reports(before, after, REPORT_KEYS, METRIC_COLUMNS)

@@ -189,3 +189,17 @@ __all__ = [
     "unknown_event_types",
     "versions",
 ]
+
+
+def hourly_late_share(survivors: DataFrame) -> DataFrame:
+    """Per hour folder: surviving events, those whose event time lies before the folder's hour, and their share.
+
+    These events arrived after their hour had closed, so a report run right
+    after each hour would have missed them.
+    """
+    start = datehour_start("datehour")
+    t = parse_datetime("datetime")
+    counts = survivors.groupBy("datehour").agg(
+        F.count(F.lit(1)).alias("events"), F.count_if(t < start).alias("late_events")
+    )
+    return counts.withColumn("late_share", F.try_divide(F.col("late_events"), F.col("events")))

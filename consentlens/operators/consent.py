@@ -24,6 +24,7 @@ from consentlens.functions.events import (
 )
 from consentlens.functions.token import decode_token, token_shape
 from consentlens.operators.metrics import CONSENT
+from consentlens.operators.positions import with_positions
 from consentlens.session import materialize
 
 
@@ -214,3 +215,34 @@ def top_domains_per_country(survivors: DataFrame, k: int = 3) -> DataFrame:
     order = Window.partitionBy("user_country").orderBy(F.col("pageviews").desc(), F.col("domain").asc())
     ranked = counts.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
     return ranked.select("user_country", F.col("rank").cast("int"), "domain", "pageviews")
+
+
+def consent_changes(survivors: DataFrame, consent: Column | str = CONSENT) -> DataFrame:
+    """Per site: answering visitors, visitors whose consecutive answers flip, and the flips.
+
+    A flip is an answer whose consent differs from the same visitor's previous
+    answer on the site (by time, then event id). Instead of a window per
+    visitor, the answers are range-sorted and numbered, and every answer meets
+    its predecessor through an equi-join on the position, so a visitor with a
+    huge share of answers is spread over many tasks.
+    """
+    answers = survivors.filter(
+        is_type(CONSENT_GIVEN)
+        & F.col("user.id").isNotNull()
+        & F.col("domain").isNotNull()
+        & F.col("datetime").isNotNull()
+    ).select("domain", F.col("user.id").alias("uid"), "datetime", "id", _consent(consent).alias("c"))
+    order = [F.col(c).asc_nulls_first() for c in ("domain", "uid", "datetime", "id")]
+    positioned = with_positions(answers, order, "pos")
+    previous = positioned.select(
+        (F.col("pos") + 1).alias("pos"), F.col("domain").alias("p_domain"), F.col("uid").alias("p_uid"),
+        F.col("c").alias("p_c"),
+    )
+    paired = positioned.join(previous, "pos", "left")
+    flip = (F.col("p_domain") == F.col("domain")) & (F.col("p_uid") == F.col("uid")) & (F.col("p_c") != F.col("c"))
+    per_user = paired.groupBy("domain", "uid").agg(F.count_if(F.coalesce(flip, F.lit(False))).alias("flips"))
+    return per_user.groupBy("domain").agg(
+        F.count(F.lit(1)).alias("answering_users"),
+        F.count_if(F.col("flips") > 0).alias("changing_users"),
+        F.sum("flips").alias("flips"),
+    )
