@@ -23,7 +23,7 @@ from consentlens.functions.events import (
     type_flag,
 )
 from consentlens.functions.token import decode_token, enabled_purpose_count, has_consent
-from consentlens.operators import approx, audit, consent, files
+from consentlens.operators import approx, audit, consent, files, sessions
 from consentlens.operators.columns import flatten_user, select_output_columns
 from consentlens.operators.compare import compare_reports
 from consentlens.operators.dedup import keep_earliest, keep_latest, rank_within_key
@@ -570,3 +570,8 @@ def report_drift(spark: SparkSession, root: str) -> DataFrame:
     before = consent_report(on_time, DEFAULT_GROUPBY_KEY, sort=False)
     after = consent_report(events, DEFAULT_GROUPBY_KEY, sort=False)
     return compare_reports(before, after, REPORT_KEYS, METRIC_COLUMNS)
+
+
+def visitor_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Per site, visitor sessions split by 30 minutes of inactivity, with pageviews and consent requests."""
+    return sessions.visitor_sessions(_survivors(spark, root))
