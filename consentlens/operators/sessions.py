@@ -12,6 +12,7 @@ one row per bucket). Every window is bounded in size however skewed the data.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -39,6 +40,13 @@ def prefix_sum(df: DataFrame, pos: str, value: str, out: str, bucket_rows: int =
     )
 
 
+def bucket_size(positioned: DataFrame, pos: str, per_core: int = 4, smallest: int = 1024) -> int:
+    """Rows per prefix-sum bucket: about ``per_core`` buckets per core, at most :data:`BUCKET_ROWS`."""
+    rows = positioned.agg(F.max(pos)).first()[0] or 0
+    cores = positioned.sparkSession.sparkContext.defaultParallelism
+    return int(min(BUCKET_ROWS, max(smallest, math.ceil(rows / (per_core * cores)))))
+
+
 def sessionize(events: DataFrame, keys: Sequence[str], time_col: str, gap_seconds: int, tie: str) -> DataFrame:
     """Add ``session``, a number shared by the consecutive events of one key closer than the gap.
 
@@ -58,7 +66,7 @@ def sessionize(events: DataFrame, keys: Sequence[str], time_col: str, gap_second
     gap = F.timestamp_diff("SECOND", F.col("__p_t"), F.col(time_col))
     continues = same_key & F.col("__p_t").isNotNull() & (gap <= F.lit(gap_seconds))
     starts = paired.withColumn("__start", F.when(F.coalesce(continues, F.lit(False)), 0).otherwise(1))
-    numbered = prefix_sum(starts, "__pos", "__start", "session")
+    numbered = prefix_sum(starts, "__pos", "__start", "session", bucket_size(positioned, "__pos"))
     return numbered.drop("__pos", "__start", "__p_t", *[f"__p_{k}" for k in keys])
 
 
