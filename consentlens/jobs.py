@@ -1,7 +1,10 @@
 """Ready-to-run jobs over a folder of tables.
 
 Every function takes a session and the folder holding the tables
-(``<root>/<name>.parquet``), reads whole tables, and returns a lazy DataFrame.
+(``<root>/<name>.parquet``), reads whole tables, and returns a DataFrame. Most
+are lazy; jobs that read an intermediate result twice store it first (see
+:func:`consentlens.session.materialize`), and jobs that publish or maintain
+tables write them before returning what they wrote.
 They are the entry points a scheduler or notebook calls; the reusable
 operators they are built from live in :mod:`consentlens.operators`,
 :mod:`consentlens.functions` and :mod:`consentlens.plans`.
