@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from consentlens.operators.metrics import METRIC_COLUMNS, grouped_consent_metrics
 from consentlens.operators.columns import select_output_columns
-from consentlens.plans.report import sort_by_keys, survivors_with_consent
+from consentlens.plans.report import key_roots, sort_by_keys, survivors_with_consent
 from consentlens.sinks.history import normalize_root, snapshot_path
 from consentlens.sinks.publish import publish_report
 
@@ -123,7 +123,8 @@ def run_configured_reports(
     Returns one row per configuration: ``outcome`` is ``skipped`` (disabled),
     ``invalid`` (a validation problem) or ``ran``, with the report's row count
     for those that ran. Configurations sharing an event root share one
-    deduplicated, persisted event set. A failing configuration does not stop
+    deduplicated, persisted event set, narrowed to the event fields and the
+    columns their keys read. A failing configuration does not stop
     the others; it is reported as ``failed``.
 
     Each run is named by its own start time (``run_time`` for the first when
@@ -135,6 +136,7 @@ def run_configured_reports(
     rows = checked.select(
         "config_name", "enabled", "valid", "groupby_key", "output_cols", "input_path", "hist_path", "current_path"
     ).collect()
+    runnable = [r for r in rows if r["enabled"] and r["valid"]]
     results = []
     prepared: dict[str, DataFrame] = {}
     last_run: dict[str, datetime] = {}
@@ -154,8 +156,10 @@ def run_configured_reports(
             last_run[hist_root] = started
             try:
                 if source not in prepared:
-                    events = read_events(source)
-                    prepared[source] = survivors_with_consent(events, events.columns).persist(
+                    # Keep only the columns that the configurations reading this source group by.
+                    readers = [r for r in runnable if r["input_path"] == source]
+                    wanted = sorted({root for r in readers for root in key_roots(r["groupby_key"])})
+                    prepared[source] = survivors_with_consent(read_events(source), wanted).persist(
                         StorageLevel.MEMORY_AND_DISK
                     )
                 keys = list(row["groupby_key"])
