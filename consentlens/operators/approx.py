@@ -1,10 +1,11 @@
 """Approximate and sampled answers for very large inputs.
 
-These trade a bounded error for a single cheap pass: HyperLogLog++ sketches
-for distinct visitors (``approx_count_distinct``), the Greenwald-Khanna
-summary behind ``percentile_approx`` for medians, and Bernoulli sampling.
-All of them aggregate map-side, so a hot site or visitor costs no more than
-any other.
+These trade a bounded error for cheap passes: HyperLogLog++ sketches for
+distinct visitors (``approx_count_distinct``), the Greenwald-Khanna summary
+behind ``percentile_approx`` for medians, and per-site random sampling
+(Bernoulli for large sites, exact randomised counts for small ones). All of
+them aggregate map-side, so a hot site or visitor costs no more than any
+other.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from consentlens.functions.events import PAGEVIEW, day_of_datehour, is_type
+from consentlens.functions.events import CONSENT_ASKED, CONSENT_GIVEN, PAGEVIEW, day_of_datehour, is_type
 from consentlens.operators.metrics import COUNT_METRICS, CONSENT, count_events, key_columns
 from consentlens.session import materialize
 
@@ -131,9 +132,9 @@ def approx_consent_metrics(survivors: DataFrame, keys: list[str], consent: Colum
     sketched = narrow.groupBy(*names).agg(
         count_events(PAGEVIEW).alias("pageviews"),
         count_events(PAGEVIEW, c).alias("pageviews_with_consent"),
-        count_events("consent.asked").alias("consents_asked"),
-        count_events("consent.given").alias("consents_given"),
-        count_events("consent.given", c).alias("consents_given_with_consent"),
+        count_events(CONSENT_ASKED).alias("consents_asked"),
+        count_events(CONSENT_GIVEN).alias("consents_given"),
+        count_events(CONSENT_GIVEN, c).alias("consents_given_with_consent"),
         F.approx_count_distinct(pv_user, rsd).alias("__sketch"),
     )
     small = sketched.filter((F.col("pageviews") > 0) & (F.col("pageviews") < exact_below)).select(
