@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import re
+
+import pytest
+
 from consentlens import jobs
 from tests.conftest import data_dir
 
@@ -31,3 +35,15 @@ def test_duplicate_rank_uses_no_per_id_window(spark):
 def test_sort_positions_broadcast_only_partition_offsets(spark):
     plan = _plan(jobs.sort_metrics(spark, data_dir("sf0.01")))
     assert "BroadcastExchange" in plan
+
+
+@pytest.mark.parametrize("job", [jobs.user_consent_changes, jobs.visitor_sessions, jobs.time_to_consent,
+                                 jobs.consent_withdrawals, jobs.consent_funnel_by_domain_day])
+def test_visitor_analyses_have_no_window_per_visitor(spark, job):
+    plan = _plan(job(spark, data_dir("sf0.01")))
+    assert not re.search(r"windowspecdefinition\((domain#\d+, )?(uid|user)", plan)
+
+
+def test_deduplication_windows_are_limited_before_the_shuffle(spark):
+    plan = _plan(jobs.dedup_keep_latest(spark, data_dir("sf0.01")))
+    assert plan.count("WindowGroupLimit") >= 2
