@@ -578,3 +578,8 @@ def report_drift(spark: SparkSession, root: str) -> DataFrame:
 def visitor_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Per site, visitor sessions split by 30 minutes of inactivity, with pageviews and consent requests."""
     return sessions.visitor_sessions(_survivors(spark, root))
+
+
+def consent_latency_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Per visitor country, seconds from a visitor's first pageview on a site to their first consent answer."""
+    return consent.consent_latency_by_country(_survivors(spark, root))

@@ -246,3 +246,41 @@ def consent_changes(survivors: DataFrame, consent: Column | str = CONSENT) -> Da
         F.count_if(F.col("flips") > 0).alias("changing_users"),
         F.sum("flips").alias("flips"),
     )
+
+
+def consent_latency_by_country(survivors: DataFrame) -> DataFrame:
+    """Per visitor country: seconds from a visitor's first pageview on a site to their first answer there.
+
+    For each (site, visitor) with a readable time: P is the first pageview, G the
+    first consent answer at or after P. The country is the least country among
+    the visitor's answers at G (null when none has one). Per country: visitors
+    with both, the nearest-rank median and 90th percentile of G - P, and the
+    largest wait. Every step is an aggregation or a join of aggregated tables.
+    """
+    events = materialize(
+        survivors.filter(F.col("user.id").isNotNull() & F.col("domain").isNotNull())
+        .select("domain", F.col("user.id").alias("uid"), F.col("user.country").alias("country"), "type",
+                parse_datetime("datetime").alias("t"))
+        .filter(F.col("t").isNotNull() & (is_type(PAGEVIEW) | is_type(CONSENT_GIVEN)))
+    )
+    first_view = events.filter(is_type(PAGEVIEW)).groupBy("domain", "uid").agg(F.min("t").alias("p"))
+    answers = (
+        events.filter(is_type(CONSENT_GIVEN))
+        .groupBy("domain", "uid", F.col("t").alias("g"))
+        .agg(F.min("country").alias("country"))
+    )
+    first_answer = (
+        first_view.join(answers, ["domain", "uid"])
+        .filter(F.col("g") >= F.col("p"))
+        .groupBy("domain", "uid")
+        .agg(F.min("p").alias("p"), F.min(F.struct("g", "country")).alias("m"))
+    )
+    waits = first_answer.select(
+        F.col("m.country").alias("user_country"), F.timestamp_diff("SECOND", F.col("p"), F.col("m.g")).alias("wait")
+    )
+    return waits.groupBy("user_country").agg(
+        F.count(F.lit(1)).alias("visitors"),
+        _percentile("wait", 0.5).cast("bigint").alias("median_seconds"),
+        _percentile("wait", 0.9).cast("bigint").alias("p90_seconds"),
+        F.max("wait").cast("bigint").alias("max_seconds"),
+    )
