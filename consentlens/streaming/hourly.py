@@ -1,8 +1,10 @@
 """Events per event-time hour on a stream, with a watermark for late rows.
 
-Rows whose time cannot be read are dropped; rows later than the watermark
-(two hours behind the latest event time seen) are dropped by Spark. An hour's
-count is final, and written once, when the watermark passes the hour's end.
+Rows whose time cannot be read are dropped. The watermark trails the latest
+event time seen by two hours; Spark drops a row whose time is older than the
+watermark reached at the end of the previous micro-batch, so the drop lags the
+watermark by one batch. An hour's count is final, and written once, when the
+watermark passes the hour's end.
 """
 
 from __future__ import annotations

@@ -73,16 +73,21 @@ def test_first_arrival_is_kept_once_across_restarts(spark):
 
 def test_hourly_counts_drop_rows_behind_the_watermark(spark):
     out = tempfile.mkdtemp(prefix="run-")
-    early = events_df(spark, [event(f"a{i}", "2024-03-01 10:00:00") for i in range(3)])
-    late_and_new = events_df(spark, [event("b1", "2024-03-01 14:00:00"), event("b2", "2024-03-01 10:30:00"),
-                                     event("b3", "2024-03-01 18:00:00")])
-    _write_file(spark, early, f"{out}/in", "f0", 1_600_000_000)
-    _write_file(spark, late_and_new, f"{out}/in", "f1", 1_600_000_001)
-    _write_file(spark, events_df(spark, [event("c1", "2024-03-01 20:00:00")]), f"{out}/in", "f2", 1_600_000_002)
+    # One file per micro-batch. A row is dropped when its time is older than the watermark of the
+    # previous batch (the latest time seen before it, minus two hours).
+    files = [
+        [event(f"a{i}", "2024-03-01 10:00:00") for i in range(3)],
+        [event("b1", "2024-03-01 14:00:00"), event("b2", "2024-03-01 10:30:00"), event("b3", "2024-03-01 18:00:00")],
+        [event("c1", "2024-03-01 10:45:00"), event("c2", "2024-03-01 20:00:00")],
+        # By now the previous watermark is 16:00: the 10:50 row is dropped.
+        [event("d1", "2024-03-01 23:30:00"), event("d2", "2024-03-01 10:50:00")],
+    ]
+    for i, rows in enumerate(files):
+        _write_file(spark, events_df(spark, rows), f"{out}/in", f"f{i}", 1_600_000_000 + i)
     start_hourly_counts(_stream(spark, f"{out}/in"), f"{out}/out", f"{out}/ckpt").awaitTermination()
     got = {r.event_hour: r.events for r in spark.read.parquet(f"{out}/out").collect()}
-    assert got["2024-03-01-10"] == 3 or got["2024-03-01-10"] == 4
-    assert "2024-03-01-20" not in got
+    # Hours closed by the final watermark (21:30) are written once; later ones are still open.
+    assert got == {"2024-03-01-10": 5, "2024-03-01-14": 1, "2024-03-01-18": 1, "2024-03-01-20": 1}
 
 
 def test_partner_ingest_lands_each_line_once(spark):
