@@ -47,19 +47,6 @@ def _check_columns(df: DataFrame, cols: Sequence[str]) -> None:
         raise ValueError(f"unknown columns {missing}; the table has {df.columns}")
 
 
-def duplicate_rank_column(
-    keys: Sequence[str], order_cols: Sequence[str], direction: str = "desc"
-) -> Column:
-    """``row_number()`` within ``keys`` by ``order_cols`` (one direction for all).
-
-    Use only where the rank is filtered to a small bound (Spark then limits each
-    group before the shuffle); for a full numbering of every row use
-    :func:`rank_within_key`.
-    """
-    window = Window.partitionBy(*keys).orderBy(*_order_columns(order_cols, direction))
-    return F.row_number().over(window)
-
-
 def tie_break_columns(df: DataFrame, exclude: Sequence[str]) -> list[Column]:
     """The columns not in ``exclude``, ascending with nulls first.
 
