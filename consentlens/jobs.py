@@ -583,3 +583,8 @@ def visitor_sessions(spark: SparkSession, root: str) -> DataFrame:
 def consent_latency_by_country(spark: SparkSession, root: str) -> DataFrame:
     """Per visitor country, seconds from a visitor's first pageview on a site to their first consent answer."""
     return consent.consent_latency_by_country(_survivors(spark, root))
+
+
+def consent_by_vendor_count(spark: SparkSession, root: str) -> DataFrame:
+    """Per site and number of listed vendors, consent answers, grants and the grant rate."""
+    return consent.consent_by_vendor_count(_survivors(spark, root))

@@ -284,3 +284,21 @@ def consent_latency_by_country(survivors: DataFrame) -> DataFrame:
         _percentile("wait", 0.9).cast("bigint").alias("p90_seconds"),
         F.max("wait").cast("bigint").alias("max_seconds"),
     )
+
+
+def consent_by_vendor_count(survivors: DataFrame, consent: Column | str = CONSENT) -> DataFrame:
+    """Per site and number of vendors listed in the answer's token: answers, grants and grant rate.
+
+    The vendor count is the number of distinct non-null vendors across the
+    token's enabled and disabled lists (0 for an unreadable token).
+    """
+    vendors = decode_token(F.col("user.token")).getField("vendors")
+    listed = F.concat(
+        F.coalesce(vendors.getField("enabled"), F.array().cast("array<string>")),
+        F.coalesce(vendors.getField("disabled"), F.array().cast("array<string>")),
+    )
+    n = F.size(F.array_distinct(F.array_compact(listed)))
+    counts = survivors.filter(is_type(CONSENT_GIVEN)).groupBy("domain", n.cast("int").alias("vendors")).agg(
+        F.count(F.lit(1)).alias("answers"), F.count_if(_consent(consent)).alias("grants")
+    )
+    return counts.withColumn("grant_rate", F.try_divide(F.col("grants"), F.col("answers")))
