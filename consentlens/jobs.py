@@ -588,3 +588,8 @@ def consent_latency_by_country(spark: SparkSession, root: str) -> DataFrame:
 def consent_by_vendor_count(spark: SparkSession, root: str) -> DataFrame:
     """Per site and number of listed vendors, consent answers, grants and the grant rate."""
     return consent.consent_by_vendor_count(_survivors(spark, root))
+
+
+def site_grant_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Per site and day, the grant rate of consent answers and its change from the previous day."""
+    return consent.site_grant_trend(_survivors(spark, root))

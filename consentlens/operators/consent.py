@@ -302,3 +302,19 @@ def consent_by_vendor_count(survivors: DataFrame, consent: Column | str = CONSEN
         F.count(F.lit(1)).alias("answers"), F.count_if(_consent(consent)).alias("grants")
     )
     return counts.withColumn("grant_rate", F.try_divide(F.col("grants"), F.col("answers")))
+
+
+def site_grant_trend(survivors: DataFrame, consent: Column | str = CONSENT) -> DataFrame:
+    """Per site and day: consent answers, grants, the grant rate and its change from the site's previous day.
+
+    Answers are first counted per (site, day); the previous day is taken with a
+    window over those daily rows, so each window holds one row per day of a site.
+    """
+    daily = (
+        survivors.filter(is_type(CONSENT_GIVEN))
+        .groupBy("domain", day_of_datehour("datehour").alias("day"))
+        .agg(F.count(F.lit(1)).alias("answers"), F.count_if(_consent(consent)).alias("grants"))
+        .withColumn("grant_rate", F.col("grants") / F.col("answers"))
+    )
+    previous = F.lag("grant_rate").over(Window.partitionBy("domain").orderBy("day"))
+    return daily.withColumn("rate_change", F.col("grant_rate") - previous)
