@@ -6,12 +6,11 @@ site. Features:
 * the site, the visitor's country and the hour of day of the hour folder,
   hashed into a fixed-width vector (``FeatureHasher``), so no dictionary of
   sites is collected on the driver however many sites there are;
-* the visitor's pageviews on that site in earlier hour folders (log-scaled).
+* the visitor's pageviews on that site before the answer (log-scaled).
 
-Prior pageviews come from pageview counts per (site, visitor, hour folder):
-the running total over a visitor's hours is a window over at most one row per
-hour, and answers meet it by an equi-join on (site, visitor, hour), so a
-visitor with a huge share of events is never gathered into one task.
+Prior pageviews use no per-visitor window: the visitor events are range-sorted
+and counted with a bucketed prefix sum (see :mod:`consentlens.operators.sessions`),
+so a visitor with a huge share of events is never gathered into one task.
 
 The label is the consent predicate of the answer. Examples are split by a
 hash of the event id (stable across runs); the model is Spark ML's
@@ -28,52 +27,50 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from consentlens.functions.events import CONSENT_GIVEN, PAGEVIEW, is_type
+from consentlens.functions.events import CONSENT_GIVEN, PAGEVIEW, is_type, parse_datetime
 from consentlens.operators.metrics import CONSENT
+from consentlens.operators.positions import with_positions
+from consentlens.operators.sessions import bucket_size, prefix_sum
 
 FEATURE_BITS = 14
 HOLDOUT_PERCENT = 20
 
 
 def answer_examples(survivors: DataFrame, consent: str = CONSENT) -> DataFrame:
-    """One row per consent answer: id, site, country, hour of day, prior pageviews and label."""
-    visitors = survivors.filter(F.col("user.id").isNotNull() & F.col("domain").isNotNull()).select(
+    """One row per consent answer: id, site, country, hour of day, prior pageviews and label.
+
+    Prior pageviews are the visitor's pageviews on the site strictly before the
+    answer (by event time; events without a readable time do not take part).
+    They come from one range sort of the visitor events: a running count of
+    pageviews over the sorted rows (a bucketed prefix sum), minus the running
+    count where the visitor's rows begin.
+    """
+    t = parse_datetime("datetime")
+    visitors = survivors.filter(
+        F.col("user.id").isNotNull() & F.col("domain").isNotNull() & t.isNotNull()
+        & (is_type(PAGEVIEW) | is_type(CONSENT_GIVEN))
+    ).select(
         "id", "domain", F.col("user.id").alias("uid"), F.col("user.country").alias("country"), "datehour",
-        "type", F.col(consent).alias("label_flag"),
+        t.alias("t"), is_type(PAGEVIEW).cast("int").alias("pv"), F.col(consent).alias("label_flag"),
     )
-    answers = visitors.filter(is_type(CONSENT_GIVEN))
-    # One row per (site, visitor, hour) with pageviews, carrying the running total up to that
-    # hour, and one row per (site, visitor, hour) with answers; ordering the answer rows first
-    # within an hour makes the last running total before them count earlier hours only.
-    per_hour = visitors.filter(is_type(PAGEVIEW)).groupBy("domain", "uid", "datehour").agg(
-        F.count(F.lit(1)).alias("pv")
-    )
-    upto = Window.partitionBy("domain", "uid").orderBy("datehour").rowsBetween(Window.unboundedPreceding, 0)
-    pv_rows = per_hour.select(
-        "domain", "uid", "datehour", F.sum("pv").over(upto).alias("upto"), F.lit(False).alias("is_answer")
-    )
-    answer_rows = answers.select("domain", "uid", "datehour").distinct().select(
-        "domain", "uid", "datehour", F.lit(None).cast("bigint").alias("upto"), F.lit(True).alias("is_answer")
-    )
-    timeline = Window.partitionBy("domain", "uid").orderBy(F.col("datehour"), F.col("is_answer").desc()).rowsBetween(
-        Window.unboundedPreceding, 0
-    )
-    priors = (
-        pv_rows.unionByName(answer_rows)
-        .withColumn("prior_pageviews", F.coalesce(F.last("upto", ignorenulls=True).over(timeline), F.lit(0)))
-        .filter(F.col("is_answer"))
-        .select("domain", "uid", "datehour", "prior_pageviews")
-    )
-    prior = answers.join(priors, ["domain", "uid", "datehour"], "left")
-    return prior.select(
+    # At equal times answers sort before pageviews, so a pageview at the same second is not prior.
+    order = [F.col(c).asc_nulls_first() for c in ("domain", "uid", "t")] + [F.col("pv").asc(),
+                                                                            F.col("id").asc_nulls_first()]
+    positioned = with_positions(visitors, order, "__pos")
+    running = prefix_sum(positioned, "__pos", "pv", "__upto", bucket_size(positioned, "__pos"))
+    starts = running.groupBy("domain", "uid").agg(F.min(F.struct("__pos", "__upto", "pv")).alias("__s"))
+    answers = running.filter(F.col("pv") == 0).join(starts, ["domain", "uid"])
+    # Pageviews before this row = running count up to it - running count before the visitor's first row.
+    prior = F.col("__upto") - (F.col("__s.__upto") - F.col("__s.pv"))
+    return answers.select(
         "id",
         "domain",
         F.coalesce("country", F.lit("")).alias("country"),
         F.substring("datehour", 12, 2).alias("hour_of_day"),
-        F.log1p(F.col("prior_pageviews").cast("double")).alias("log_prior_pageviews"),
+        F.log1p(prior.cast("double")).alias("log_prior_pageviews"),
         F.col("label_flag").cast("double").alias("label"),
     )
 

@@ -10,20 +10,23 @@ from consentlens.plans.report import survivors_with_consent
 from tests.conftest import GRANT, REFUSE, data_dir, event, events_df
 
 
-def test_prior_pageviews_count_earlier_hours_only(spark):
+def test_prior_pageviews_count_pageviews_strictly_before_the_answer(spark):
     rows = [
         event("p1", "2024-03-01 09:10:00", datehour="2024-03-01-09", uid="u1"),
         event("p2", "2024-03-01 09:20:00", datehour="2024-03-01-09", uid="u1"),
         event("p3", "2024-03-01 10:10:00", datehour="2024-03-01-10", uid="u1"),
         event("g1", "2024-03-01 10:30:00", "consent.given", datehour="2024-03-01-10", uid="u1"),
+        event("p4", "2024-03-01 10:30:00", datehour="2024-03-01-10", uid="u1"),
         event("g2", "2024-03-01 11:30:00", "consent.given", datehour="2024-03-01-11", uid="u1", token=REFUSE),
         event("g3", "2024-03-01 11:30:00", "consent.given", datehour="2024-03-01-11", uid="u2"),
+        event("p5", "2024-03-01 09:00:00", domain="other.example", datehour="2024-03-01-09", uid="u2"),
     ]
     ex = {r.id: (round(r.log_prior_pageviews, 6), r.label, r.hour_of_day)
           for r in answer_examples(survivors_with_consent(events_df(spark, rows))).collect()}
+    # g1: p1, p2, p3 (p4 shares its second, so it is not before it); g2: all four; g3: none on its site.
     assert ex == {
-        "g1": (round(math.log1p(2), 6), 1.0, "10"),
-        "g2": (round(math.log1p(3), 6), 0.0, "11"),
+        "g1": (round(math.log1p(3), 6), 1.0, "10"),
+        "g2": (round(math.log1p(4), 6), 0.0, "11"),
         "g3": (0.0, 1.0, "11"),
     }
 
