@@ -47,3 +47,13 @@ def test_visitor_analyses_have_no_window_per_visitor(spark, job):
 def test_deduplication_windows_are_limited_before_the_shuffle(spark):
     plan = _plan(jobs.dedup_keep_latest(spark, data_dir("sf0.01")))
     assert plan.count("WindowGroupLimit") >= 2
+
+
+def test_model_features_have_no_window_per_visitor(spark):
+    from consentlens.ml.consent_model import answer_examples
+    from consentlens.plans.report import survivors_with_consent
+    from consentlens.sources.tables import read_table
+
+    survivors = survivors_with_consent(read_table(spark, data_dir("sf0.01"), "consent_events"))
+    plan = _plan(answer_examples(survivors))
+    assert not re.search(r"windowspecdefinition\((domain#\d+, )?(uid|user)", plan)
