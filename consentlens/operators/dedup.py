@@ -97,22 +97,28 @@ def rank_within_key(
     """Number every row 1, 2, ... within its key (nulls one key), by the order columns.
 
     Unlike a ``row_number`` window, no key is ever held by a single task: the
-    rows are range-partitioned by (key, order, input position), so a key holding
-    a third of the table spreads over many tasks. Each row then gets its global
-    position in that order; its rank is that position minus the first position
-    of its key. Rows tied on the order columns take consecutive numbers in input
-    order.
+    rows are range-sorted by (key, order, input position), so a key holding a
+    third of the table spreads over many tasks, and each row gets its global
+    position. A row starts its key when the previous position holds another
+    key (an equi-join on the unique position); the key's first position is the
+    running maximum of start positions (a bucketed prefix maximum), and the
+    rank is the distance to it. No step joins or groups on the key itself.
+    Rows tied on the order columns take consecutive numbers in input order.
     """
+    from consentlens.operators.sessions import bucket_size, prefix_max
+
     _check_columns(df, [key, *order_cols])
     seq = "__input_seq"
     pos = "__pos"
     ordered = df.withColumn(seq, F.monotonically_increasing_id())
     sort_cols = [F.col(key).asc_nulls_first(), *_order_columns(order_cols, direction), F.col(seq).asc()]
     positioned = with_positions(ordered, sort_cols, pos)
-    first = positioned.groupBy(key).agg(F.min(pos).alias("__first"))
-    joined = positioned.join(
-        first.withColumnRenamed(key, "__k"), positioned[key].eqNullSafe(F.col("__k")), "inner"
-    )
-    return joined.withColumn(rank_col, (F.col(pos) - F.col("__first") + 1).cast("int")).drop(
-        "__k", "__first", pos, seq
+    previous = positioned.select((F.col(pos) + 1).alias(pos), F.col(key).alias("__prev_key"),
+                                 F.lit(True).alias("__has_prev"))
+    paired = positioned.join(previous, pos, "left")
+    same_key = F.coalesce(F.col("__has_prev"), F.lit(False)) & F.col(key).eqNullSafe(F.col("__prev_key"))
+    starts = paired.withColumn("__start_pos", F.when(same_key, F.lit(0)).otherwise(F.col(pos)))
+    firsts = prefix_max(starts, pos, "__start_pos", "__first", bucket_size(positioned, pos))
+    return firsts.withColumn(rank_col, (F.col(pos) - F.col("__first") + 1).cast("int")).drop(
+        "__prev_key", "__has_prev", "__start_pos", "__first", pos, seq
     )

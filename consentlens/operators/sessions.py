@@ -40,6 +40,22 @@ def prefix_sum(df: DataFrame, pos: str, value: str, out: str, bucket_rows: int =
     )
 
 
+def prefix_max(df: DataFrame, pos: str, value: str, out: str, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
+    """Add ``out``: the greatest ``value`` over all rows with a position at or before this row's."""
+    bucket = F.floor((F.col(pos) - 1) / F.lit(bucket_rows))
+    tagged = df.withColumn("__bucket", bucket)
+    tops = tagged.groupBy("__bucket").agg(F.max(value).alias("__top"))
+    before = Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = tops.select("__bucket", F.max("__top").over(before).alias("__offset"))
+    within = Window.partitionBy("__bucket").orderBy(pos).rowsBetween(Window.unboundedPreceding, 0)
+    running = F.max(value).over(within)
+    return (
+        tagged.join(offsets, "__bucket")
+        .withColumn(out, F.coalesce(F.greatest(F.col("__offset"), running), running))
+        .drop("__bucket", "__offset")
+    )
+
+
 def bucket_size(positioned: DataFrame, pos: str, per_core: int = 4, smallest: int = 1024) -> int:
     """Rows per prefix-sum bucket: about ``per_core`` buckets per core, at most :data:`BUCKET_ROWS`."""
     rows = positioned.agg(F.max(pos)).first()[0] or 0

@@ -37,3 +37,17 @@ def test_sessions_split_on_gaps_and_keys_with_a_hot_visitor(spark):
     assert {(r.domain, r.uid): r.n for r in sessions} == {("a.example", "hot"): 20, ("a.example", "u1"): 2,
                                                           ("b.example", "u1"): 1}
     assert out.select("session").distinct().count() == 23
+
+
+def test_prefix_max_across_many_buckets(spark):
+    from consentlens.operators.sessions import prefix_max
+
+    rnd = random.Random(5)
+    values = [rnd.choice([0, 0, 0, rnd.randint(1, 1000)]) for _ in range(500)]
+    df = spark.createDataFrame([(i + 1, v) for i, v in enumerate(values)], "pos bigint, v bigint").repartition(7)
+    got = sorted((r.pos, r.top) for r in prefix_max(df, "pos", "v", "top", bucket_rows=16).collect())
+    running, expected = 0, []
+    for i, v in enumerate(values):
+        running = max(running, v)
+        expected.append((i + 1, running))
+    assert got == expected
