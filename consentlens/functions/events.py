@@ -18,8 +18,8 @@ KNOWN_TYPES = (PAGEVIEW, CONSENT_ASKED, CONSENT_GIVEN)
 # Event time as written by the collector, and the hour-folder label.
 DATETIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 DATEHOUR_FORMAT = "yyyy-MM-dd-HH"
-_DATETIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-_UUID_SHAPE = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$"
+_DATETIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+_UUID_SHAPE = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}\z"
 
 
 def _col(c: Column | str) -> Column:

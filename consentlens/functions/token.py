@@ -5,7 +5,7 @@ The token is JSON text such as
 Everything here is a built-in Spark expression, so decoding runs inside
 whole-stage code generation and never crosses into Python.
 
-Decoding rules (those of Spark's ``from_json`` in permissive mode):
+Decoding rules:
 
 * keys match case-sensitively; unknown keys are ignored;
 * a wrong-typed field becomes null while its siblings still decode;
@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 _LISTS = StructType(
     [
@@ -47,14 +47,29 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _single_object(token: Column, schema: StructType) -> Column:
+    """The token read as exactly one JSON object; null for anything else.
+
+    ``from_json`` alone would ignore what follows the first object. As the only
+    element of a list, with a field after it, the text must end where the object does.
+    """
+    wrapped = F.from_json(
+        F.concat(F.lit('{"t":['), token, F.lit('],"z":1}')),
+        StructType([StructField("t", ArrayType(schema)), StructField("z", IntegerType())]),
+        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
+    )
+    whole = (wrapped.getField("z") == 1) & (F.size(wrapped.getField("t")) == 1)
+    return F.when(whole, F.get(wrapped.getField("t"), 0))
+
+
 def decode_token(token: Column | str = TOKEN_COLUMN) -> Column:
     """Decode token text into ``struct<vendors, purposes>`` of string lists."""
-    return F.from_json(_col(token), TOKEN_SCHEMA)
+    return _single_object(_col(token), TOKEN_SCHEMA)
 
 
 def enabled_purposes(token: Column | str = TOKEN_COLUMN) -> Column:
     """The ``purposes.enabled`` list of the token, decoded on its own."""
-    return F.from_json(_col(token), _ENABLED_PURPOSES_SCHEMA).getField("purposes").getField("enabled")
+    return _single_object(_col(token), _ENABLED_PURPOSES_SCHEMA).getField("purposes").getField("enabled")
 
 
 def list_length(values: Column) -> Column:
@@ -90,12 +105,8 @@ def enabled_purpose_count(token: Column | str = TOKEN_COLUMN) -> Column:
 
 
 def is_json_object(text: Column) -> Column:
-    """True when the text is one JSON object (outer white space allowed); never null.
-
-    ``json_object_keys`` returns null for anything that is not a well-formed
-    object (cut-off text, arrays, scalars, ``null``, plain text, empty input).
-    """
-    return F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
+    """True when the text is one JSON object (outer white space allowed); never null."""
+    return _single_object(text, _ENABLED_PURPOSES_SCHEMA).isNotNull()
 
 
 def non_null_count(values: Column) -> Column:
@@ -116,7 +127,7 @@ def token_shape(user: Column | str = "user") -> Column:
     """
     u = _col(user)
     token = u.getField("token")
-    decoded = F.from_json(token, TOKEN_SCHEMA)
+    decoded = decode_token(token)
     e = non_null_count(decoded.getField("purposes").getField("enabled"))
     d = non_null_count(decoded.getField("purposes").getField("disabled"))
     blank = F.trim(F.regexp_replace(token, r"\s", " ")) == ""

@@ -48,10 +48,10 @@ from consentlens.plans.report import (
     survivors_with_consent,
 )
 from consentlens.plans import configs, incremental
-from consentlens.session import scratch_path
+from consentlens.session import materialize, scratch_path
 from consentlens.sinks.current import overwrite_current_csv, read_current_csv, read_current_lines
 from consentlens.sinks.history import read_history, write_history_snapshot
-from consentlens.sinks.publish import publish_report
+from consentlens.sinks.publish import PREVIEW_ROWS, preview, publish_report
 from consentlens.sources import partner_feed
 from consentlens.sources.tables import read_table
 
@@ -133,9 +133,10 @@ def sort_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def preview_metrics(spark: SparkSession, root: str) -> DataFrame:
-    """The first 20 rows of the sorted default report, as the console preview shows them."""
+    """Prints the first 20 rows of the sorted default report, and returns them with their positions."""
     report = consent_report(consent_events(spark, root), DEFAULT_GROUPBY_KEY, sort=False)
-    top = sort_by_keys(report, DEFAULT_GROUPBY_KEY).limit(20)
+    top = materialize(sort_by_keys(report, DEFAULT_GROUPBY_KEY).limit(PREVIEW_ROWS))
+    preview(sort_by_keys(top, DEFAULT_GROUPBY_KEY))
     # At most 20 rows: numbering them in one partition is bounded work.
     order = [F.col(k).asc_nulls_first() for k in REPORT_KEYS]
     numbered = top.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
@@ -357,7 +358,7 @@ def approx_top_domains(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sampled_events_by_domain(spark: SparkSession, root: str) -> DataFrame:
-    """A one-percent Bernoulli sample of delivered events."""
+    """One percent of the delivered events, each drawn independently."""
     return approx.sample_events(consent_events(spark, root), 0.01)
 
 
@@ -428,8 +429,13 @@ def inferred_field_types(spark: SparkSession, root: str) -> DataFrame:
 
 
 def partner_feed_metrics(spark: SparkSession, root: str) -> DataFrame:
-    """The default consent report over the partner feed, from raw lines to metrics."""
-    return consent_report(partner_feed.as_events(_partner_parsed(spark, root)), DEFAULT_GROUPBY_KEY)
+    """The default consent report over the partner feed; unreadable lines go to a quarantine table.
+
+    The lines are parsed once for both.
+    """
+    parsed = materialize(_partner_parsed(spark, root))
+    partner_feed.quarantined_lines(parsed).write.parquet(f"{scratch_path(spark, 'partner-metrics')}/quarantine")
+    return consent_report(partner_feed.as_events(parsed), DEFAULT_GROUPBY_KEY)
 
 
 # --- publishing ---------------------------------------------------------------------------

@@ -1,18 +1,14 @@
 """Approximate and sampled answers for very large inputs.
 
 These trade a bounded error for cheap passes: HyperLogLog++ sketches for
-distinct visitors (``approx_count_distinct``), the Greenwald-Khanna summary
-behind ``percentile_approx`` for medians, and per-site random sampling
-(Bernoulli for large sites, exact randomised counts for small ones). All of
-them aggregate map-side, so a hot site or visitor costs no more than any
-other.
+distinct visitors, the Greenwald-Khanna summary behind ``percentile_approx``
+for medians, and independent draws for samples. All of them work map-side, so a
+hot site or visitor costs no more than any other.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from consentlens.functions.events import CONSENT_ASKED, CONSENT_GIVEN, PAGEVIEW, day_of_datehour, is_type
@@ -63,100 +59,38 @@ def approx_top_domains(events: DataFrame, min_share: float = 0.02) -> DataFrame:
     return per_site.filter(F.col("approx_pageviews") >= F.lit(min_share) * total)
 
 
-# Sites with at least this many rows are sampled row by row; smaller ones keep an exact count.
-EXACT_SAMPLE_BELOW = 1000
-
+def sample_events(events: DataFrame, fraction: float = 0.01, seed: int | None = None) -> DataFrame:
+    """A random ``fraction`` of the rows, whole rows, each kept independently of all others.
 
-def sample_events(
-    events: DataFrame,
-    fraction: float = 0.01,
-    seed: int | None = None,
-    by: str = "domain",
-    exact_below: int = EXACT_SAMPLE_BELOW,
-) -> DataFrame:
-    """A random ``fraction`` of the rows within every group of ``by`` (null is a group), whole rows.
-
-    Large groups keep each row independently with probability ``fraction``,
-    so their kept counts are binomial and a hot group is sampled inside the
-    tasks that read it. A group under ``exact_below`` rows keeps a count drawn
-    by randomised rounding, ``floor(fraction * n + u)`` with ``u`` uniform, whose
-    mean is exactly ``fraction * n`` and whose error is under one row; the rows
-    are chosen by a random rank over that bounded group. Where one row would
-    already exceed four standard deviations (fewer than ``1 / (16 p (1 - p))``
-    rows) the count is rounded to the nearest instead.
+    Every site is drawn from alike, so what is kept of it follows a binomial law;
+    of a site with few rows that is often none.
     """
-    seed = 17 if seed is None else seed
-    tiny = math.ceil(1.0 / (16.0 * fraction * (1.0 - fraction)))
-    n = F.col("__n")
-    sizes = events.groupBy(by).agg(F.count(F.lit(1)).alias("__n"))
-    # One row per group, with its drawn count, stored once for both branches below.
-    sizes = materialize(sizes.withColumn(
-        "__k",
-        F.when(n >= tiny, F.floor(n * fraction + F.rand(seed + 1))).otherwise(F.round(n * fraction)),
-    ))
-    tagged = events.withColumn("__u", F.rand(seed)).join(sizes, events[by].eqNullSafe(sizes[by]), "inner").drop(
-        sizes[by]
-    )
-    large = tagged.filter(n >= exact_below).filter(F.col("__u") < fraction)
-    small = tagged.filter(n < exact_below)
-    ranked = small.withColumn("__r", F.row_number().over(Window.partitionBy(by).orderBy("__u")))
-    small_kept = ranked.filter(F.col("__r") <= F.col("__k")).drop("__r")
-    return large.unionByName(small_kept).select(*events.columns)
+    return events.filter(F.rand(17 if seed is None else seed) < fraction)
 
 
-# Groups with fewer pageviews than this get an exact distinct-visitor count.
-EXACT_DISTINCT_BELOW = 1000
+# Logarithm of the sketch size for distinct visitors; 14 keeps the error near 1%.
+SKETCH_SIZE = 14
 
 
-def approx_consent_metrics(survivors: DataFrame, keys: list[str], consent: Column | str = CONSENT,
-                           rsd: float = DISTINCT_RSD, exact_below: int = EXACT_DISTINCT_BELOW) -> DataFrame:
-    """The six metrics with exact counts and a sketched distinct-visitor divisor for large groups.
+def approx_consent_metrics(survivors: DataFrame, keys: list[str], consent: Column | str = CONSENT) -> DataFrame:
+    """The six metrics with exact counts and a sketched distinct-visitor divisor.
 
     One aggregation computes the five counts and a HyperLogLog sketch per group,
-    with no (group, visitor) shuffle. Spark's sketch has no exact small-range
-    mode, so one register collision in a group of a few visitors would be a
-    large relative error: groups with fewer than ``exact_below`` pageviews get
-    their divisor from an exact distinct count over their own rows, which are a
-    small share of the data wherever the sketch saves work. The average is null
-    exactly where no visitor had a pageview.
+    with no (group, visitor) shuffle. Small groups come out exact, because the
+    sketch lists its first visitors one by one. The average is null exactly
+    where no visitor had a pageview.
     """
     c = F.col(consent) if isinstance(consent, str) else consent
     names = [k.replace(".", "_") for k in keys]
-    # The deduplicated events, narrowed to what both passes read, are stored once.
-    narrow = materialize(
-        survivors.select(*key_columns(keys), "type", F.struct(F.col("user.id").alias("id")).alias("user"),
-                         c.alias("__c"))
-    )
-    c = F.col("__c")
-    pv_user = F.when(is_type(PAGEVIEW), F.col("user.id"))
-    sketched = narrow.groupBy(*names).agg(
+    visitors = F.hll_sketch_estimate(F.hll_sketch_agg(F.when(is_type(PAGEVIEW), F.col("user.id")), SKETCH_SIZE))
+    counted = survivors.groupBy(*key_columns(keys)).agg(
         count_events(PAGEVIEW).alias("pageviews"),
         count_events(PAGEVIEW, c).alias("pageviews_with_consent"),
         count_events(CONSENT_ASKED).alias("consents_asked"),
         count_events(CONSENT_GIVEN).alias("consents_given"),
         count_events(CONSENT_GIVEN, c).alias("consents_given_with_consent"),
-        F.approx_count_distinct(pv_user, rsd).alias("__sketch"),
-    )
-    small = sketched.filter((F.col("pageviews") > 0) & (F.col("pageviews") < exact_below)).select(
-        *[F.col(n).alias(f"__k{i}") for i, n in enumerate(names)]
-    )
-    rows = narrow.filter(is_type(PAGEVIEW)).select(*names, F.col("user.id").alias("__uid"))
-    on_small = None
-    for i, n in enumerate(names):
-        cond = rows[n].eqNullSafe(small[f"__k{i}"])
-        on_small = cond if on_small is None else on_small & cond
-    exact = (
-        rows.join(small, on_small, "left_semi")
-        .groupBy(*names)
-        .agg(F.count_distinct("__uid").alias("__exact"))
-        .select(*[F.col(n).alias(f"__e{i}") for i, n in enumerate(names)], "__exact")
+        visitors.alias("visitors"),
     )
-    on_key = None
-    for i, n in enumerate(names):
-        cond = sketched[n].eqNullSafe(exact[f"__e{i}"])
-        on_key = cond if on_key is None else on_key & cond
-    joined = sketched.join(exact, on_key, "left")
-    divisor = F.coalesce(F.col("__exact"), F.col("__sketch"))
-    return joined.select(
-        *names, *COUNT_METRICS, F.try_divide(F.col("pageviews"), divisor).alias("avg_pageviews_per_user")
+    return counted.select(
+        *names, *COUNT_METRICS, F.try_divide(F.col("pageviews"), F.col("visitors")).alias("avg_pageviews_per_user")
     )

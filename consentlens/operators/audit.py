@@ -139,14 +139,15 @@ def _violations() -> dict[str, F.Column]:
         "id_not_uuid": F.col("id").isNotNull() & ~is_uuid("id"),
         "datetime_invalid": ~is_valid_datetime("datetime"),
         "domain_not_normal": domain.isNull()
-        | (domain != F.lower(F.trim(domain)))
+        | (domain != F.lower(domain))
+        | domain.rlike(r"^\s|\s\z")
         | domain.contains("/")
         | domain.contains(":"),
         "type_unknown": ~is_known_type("type"),
         "user_missing": user.isNull(),
         "user_id_null": user.isNotNull() & F.col("user.id").isNull(),
         "country_invalid": user.isNotNull()
-        & ~F.coalesce(F.col("user.country").rlike("^[A-Z]{2}$"), F.lit(False)),
+        & ~F.coalesce(F.col("user.country").rlike(r"^[A-Z]{2}\z"), F.lit(False)),
         "token_unreadable": user.isNotNull() & ~is_json_object(F.col("user.token")),
     }
 

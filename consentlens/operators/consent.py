@@ -132,7 +132,8 @@ def time_to_consent(survivors: DataFrame) -> DataFrame:
         .filter(F.col("t").isNotNull() & (is_type(CONSENT_ASKED) | is_type(CONSENT_GIVEN)))
     )
     asked = events.filter(is_type(CONSENT_ASKED)).groupBy("domain", "uid").agg(F.min("t").alias("a"))
-    given = events.filter(is_type(CONSENT_GIVEN)).select("domain", "uid", F.col("t").alias("g"))
+    # A visitor who answers again and again brings each time once, also from within a task.
+    given = events.filter(is_type(CONSENT_GIVEN)).select("domain", "uid", F.col("t").alias("g")).distinct()
     first_answer = (
         asked.join(given, ["domain", "uid"])
         .filter(F.col("g") >= F.col("a"))

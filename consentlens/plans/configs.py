@@ -138,6 +138,7 @@ def run_configured_reports(
     ).collect()
     runnable = [r for r in rows if r["enabled"] and r["valid"]]
     results = []
+    failures: list[tuple[str, Exception]] = []
     prepared: dict[str, DataFrame] = {}
     last_run: dict[str, datetime] = {}
     try:
@@ -168,11 +169,13 @@ def run_configured_reports(
                 published = publish_report(report, hist_root, resolve_path(row["current_path"]), started, show)
                 count = spark.read.parquet(published.history_path).count()
                 results.append((row["config_name"], "ran", count))
-            except Exception:  # one failing configuration must not stop the others
-                results.append((row["config_name"], "failed", None))
+            except Exception as error:  # the other configurations still run
+                failures.append((row["config_name"], error))
     finally:
         for df in prepared.values():
             df.unpersist()
+    if failures:
+        raise RuntimeError("reports failed: " + "; ".join(f"{name}: {error}" for name, error in failures)) from failures[0][1]
     return spark.createDataFrame(results, "config_name string, outcome string, report_rows bigint")
 
 

@@ -9,33 +9,40 @@ from consentlens.plans.report import consent_report, survivors_with_consent
 from consentlens.operators.metrics import consent_metrics_with_subtotals
 from tests.conftest import EMPTY, GRANT, REFUSE, event, events_df
 
-HOUR = "2021-01-23-10"
+EARLY, LATE = "2024-05-07-08", "2024-05-07-09"
 
 
-def _report_scenario(spark):
-    # Six made-up events timed 11:xx but delivered in the 10 o'clock folder.
+def _two_hours(spark):
+    """Made-up deliveries of two hours: four groups, and one pageview delivered again in the second hour."""
     rows = [
-        event("a1", "2021-01-23 11:00:01", "consent.asked", "site-one.example", "ES", "u1", EMPTY, HOUR),
-        event("a2", "2021-01-23 11:00:02", "consent.asked", "site-one.example", "ES", "u2", EMPTY, HOUR),
-        event("g1", "2021-01-23 11:00:03", "consent.given", "site-one.example", "ES", "u1", GRANT, HOUR),
-        event("g2", "2021-01-23 11:00:04", "consent.given", "site-one.example", "ES", "u2", REFUSE, HOUR),
-        event("p1", "2021-01-23 11:00:05", "pageview", "site-two.example", "FR", "u3", GRANT, HOUR),
-        event("p2", "2021-01-23 11:00:06", "pageview", "site-two.example", "FR", "u3", GRANT, HOUR),
+        event("p1", "2024-05-07 08:10:00", "pageview", "news.example", "FR", "u1", GRANT, EARLY),
+        event("p1", "2024-05-07 08:12:00", "pageview", "news.example", "FR", "u1", GRANT, LATE),
+        event("p2", "2024-05-07 08:20:00", "pageview", "news.example", "FR", "u2", None, EARLY),
+        event("p3", "2024-05-07 08:21:00", "pageview", "news.example", "FR", "u2", GRANT, EARLY),
+        event("p4", "2024-05-07 09:01:00", "pageview", "shop.example", "DE", "u3", REFUSE, LATE),
+        event("p5", "2024-05-07 09:02:00", "pageview", "shop.example", "DE", "u3", REFUSE, LATE),
+        event("p6", "2024-05-07 09:03:00", "pageview", "shop.example", "DE", "u4", EMPTY, LATE),
+        event("c1", "2024-05-07 09:04:00", "consent.asked", "shop.example", "DE", "u4", EMPTY, LATE),
+        event("c2", "2024-05-07 09:05:00", "consent.given", "shop.example", "DE", "u4", GRANT, LATE),
+        event("c3", "2024-05-07 09:06:00", "consent.given", "shop.example", "DE", "u3", REFUSE, LATE),
+        event("s1", "2024-05-07 09:07:00", "scroll", "blog.example", "BE", "u1", GRANT, LATE),
     ]
     return events_df(spark, rows)
 
 
-def test_report_scenario(spark):
-    got = [tuple(r) for r in consent_report(_report_scenario(spark)).collect()]
+def test_report_counts_each_event_where_its_latest_copy_lies(spark):
+    got = [tuple(r) for r in consent_report(_two_hours(spark)).collect()]
     assert got == [
-        (HOUR, "site-one.example", "ES", 0, 0, 2, 2, 1, None),
-        (HOUR, "site-two.example", "FR", 2, 2, 0, 0, 0, 2.0),
+        (EARLY, "news.example", "FR", 2, 1, 0, 0, 0, 2.0),
+        (LATE, "blog.example", "BE", 0, 0, 0, 0, 0, None),
+        (LATE, "news.example", "FR", 1, 1, 0, 0, 0, 1.0),
+        (LATE, "shop.example", "DE", 3, 0, 1, 2, 1, 1.5),
     ]
 
 
 def test_hour_comes_from_the_folder_not_the_event_time(spark):
-    hours = {r.datehour for r in consent_report(_report_scenario(spark)).collect()}
-    assert hours == {HOUR}
+    rows = [event("e1", "2024-05-07 11:59:59", datehour="2024-05-07-13")]
+    assert [r.datehour for r in consent_report(events_df(spark, rows)).collect()] == ["2024-05-07-13"]
 
 
 def test_null_keys_unknown_types_and_null_visitors(spark):
@@ -60,11 +67,11 @@ def test_report_sorts_nulls_first_and_by_code_point(spark):
 
 
 def test_the_average_is_null_not_an_error_under_either_ansi_setting(spark):
-    df = _report_scenario(spark)
+    df = _two_hours(spark)
     for ansi in ("false", "true"):
         spark.conf.set("spark.sql.ansi.enabled", ansi)
         avgs = [r.avg_pageviews_per_user for r in consent_report(df).collect()]
-        assert avgs == [None, 2.0]
+        assert avgs == [2.0, None, 1.0, 1.5]
     spark.conf.set("spark.sql.ansi.enabled", "true")
 
 
@@ -116,20 +123,15 @@ def test_custom_keys_are_renamed_and_sorted_by_the_given_keys(spark):
     ]
 
 
-def test_prepare_events_removes_exact_copies_and_decodes_every_token_shape(spark):
+def test_prepared_events_carry_the_token_of_their_latest_copy(spark):
     from consentlens.plans.report import prepare_events
 
-    # Made-up events: one per token shape (undecided, granted, refused), two of them repeated exactly.
     rows = [
-        event("e1", "2024-03-01 10:00:00", token=EMPTY),
-        event("e2", "2024-03-01 10:00:01", token=GRANT),
-        event("e2", "2024-03-01 10:00:01", token=GRANT),
-        event("e3", "2024-03-01 10:00:02", "consent.given", token=REFUSE),
-        event("e3", "2024-03-01 10:00:02", "consent.given", token=REFUSE),
+        event("v1", "2024-05-07 10:00:00", token=EMPTY),
+        event("v1", "2024-05-07 10:05:00", token=GRANT),
+        event("v2", "2024-05-07 10:01:00", token=GRANT[:-1]),
+        event("v3", "2024-05-07 10:02:00", token=None),
     ]
-    out = {r.id: r.user_token.asDict(recursive=True) for r in prepare_events(events_df(spark, rows)).collect()}
-    assert out == {
-        "e1": {"vendors": {"enabled": [], "disabled": []}, "purposes": {"enabled": [], "disabled": []}},
-        "e2": {"vendors": {"enabled": ["v1"], "disabled": []}, "purposes": {"enabled": ["ads"], "disabled": []}},
-        "e3": {"vendors": {"enabled": ["v1"], "disabled": []}, "purposes": {"enabled": [], "disabled": ["ads"]}},
-    }
+    out = {r.id: r.user_token for r in prepare_events(events_df(spark, rows)).collect()}
+    assert out["v1"].purposes.enabled == ["ads"] and out["v1"].vendors.enabled == ["v1"]
+    assert out["v2"] is None and out["v3"] is None

@@ -28,6 +28,11 @@ CASES = [
     ('{\n "purposes": {\n  "enabled": ["a"]\n }\n}', ["a"], True, 1, "granted"),
     ('{"purposes":{"enabled":["a"],"disabled":["a"]}}', ["a"], True, 1, "partial"),
     ('{"purposes":{"enabled":[],"disabled":[]}}', [], False, 0, "undecided"),
+    ('{"purposes":{"enabled":["a"]}} trailing', None, False, None, "unreadable"),
+    ('{"purposes":{"enabled":["a"]}}{}', None, False, None, "unreadable"),
+    ('{"purposes":{"enabled":["a"]}},{}', None, False, None, "unreadable"),
+    ("{'purposes':{'enabled':['a']}}", None, False, None, "unreadable"),
+    ('{"purposes":{"enabled":["a\tb"]}}', None, False, None, "unreadable"),
     ('{"purposes":{"enabled":["caf\\u00e9"]}}', ["café"], True, 1, "granted"),
 ]
 
@@ -74,3 +79,13 @@ def test_consent_is_the_same_with_ansi_off(spark):
         assert ns == [None, None, 1]
     finally:
         spark.conf.set("spark.sql.ansi.enabled", "true")
+
+
+def test_a_final_line_break_is_no_part_of_an_id_or_country(spark):
+    from consentlens.operators.audit import event_field_validation
+    from tests.conftest import event, events_df
+
+    uuid = "0f0e0d0c-0b0a-4908-8706-050403020100"  # made up
+    rows = [event(uuid, "2024-03-01 10:00:00"), event(uuid + "\n", "2024-03-01 10:00:00", country="FR\n", domain="a.example\t")]
+    found = {r.rule: r.violations for r in event_field_validation(events_df(spark, rows)).collect()}
+    assert (found["id_not_uuid"], found["country_invalid"], found["domain_not_normal"]) == (1, 1, 1)
