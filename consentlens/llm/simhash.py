@@ -85,13 +85,14 @@ def _segment_keys(value: Column, distance: int) -> Column:
         segment = F.shiftrightunsigned(value, low).bitwiseAND(F.lit(_signed(ones)))
         masks = F.array(*[F.lit(_signed(ones & ~(1 << bit))) for bit in range(high - low)])
         looked_up = F.array_remove(F.array_distinct(F.transform(masks, segment.bitwiseAND)), segment)
-        own = F.struct(F.lit(i).alias("segment"), segment.alias("key"), F.lit(True).alias("entry"))
-        others = F.transform(looked_up, lambda k, i=i: F.struct(F.lit(i).alias("segment"), k.alias("key"),
-                                                                F.lit(False).alias("entry")))
-        keys.append(F.concat(F.array(own), others))
+        keys += [_keyed(i, F.array(segment), True), _keyed(i, looked_up, False)]
     return F.concat(*keys)
 
 
+def _keyed(segment: int, values: Column, entry: bool) -> Column:
+    return F.transform(values, lambda value: F.struct(F.lit(segment).alias("segment"), value.alias("key"), F.lit(entry).alias("entry")))
+
+
 def _signed(bits: int) -> int:
     """A 64-bit pattern as the signed number that Spark's long holds."""
     return bits - (1 << 64) if bits >> 63 else bits
@@ -147,8 +148,8 @@ def near_fingerprints(fingerprints: DataFrame, distance: int = 3) -> DataFrame:
                 b += y
         return pd.DataFrame({"a": np.array(a, np.uint64).view(np.int64), "b": np.array(b, np.uint64).view(np.int64)})
 
-    value = F.col(fingerprints.columns[0])
-    keyed = fingerprints.select(value.alias("f"), F.explode(_segment_keys(value, distance)).alias("k")).select("k.*", "f")
+    ship_package(fingerprints.sparkSession)
+    keyed = fingerprints.toDF("f").select("f", F.explode(_segment_keys(F.col("f"), distance)).alias("k")).select("k.*", "f")
     return (keyed.repartition("segment", "key").sortWithinPartitions("segment", "key")
             .mapInPandas(verified, "a long, b long"))
 
