@@ -67,8 +67,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ship_package(links.sparkSession)
     edges = materialize(
-        links.where("a <> b").select(F.col("a").cast("long"), F.col("b").cast("long")).mapInPandas(_stars, "a long, b long")
-        .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+        links.where("a <> b").select(F.greatest("a", "b").cast("long").alias("a"), F.least("a", "b").cast("long").alias("b"))
+        # The shuffle also keeps the tasks that find links from running two Python workers each.
+        .distinct().mapInPandas(_stars, "a long, b long").distinct())
     state = _state(edges)
     while state[0]:
         edges = materialize(_smaller_neighbours(_larger_neighbours(edges)))
