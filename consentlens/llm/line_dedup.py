@@ -2,9 +2,9 @@
 
 Runs of lines with at least GRAM_WORDS words are hashed. Of those inside each run
 of ``min_words`` words the smallest hash is a fingerprint, so any passage of that
-length has one wherever it occurs. Later occurrences of a fingerprint are lined up
-with its first one, the match is extended both ways over equal lines, and what adds
-up to ``min_words`` words is deleted where it occurs later.
+length has one wherever it occurs. Where fingerprints recur, the runs that they
+stand for are lined up with their first occurrences, the match is extended both ways
+over equal lines, and what adds up to ``min_words`` words is deleted where it occurs later.
 """
 
 from __future__ import annotations
@@ -39,14 +39,34 @@ def _reach(units: Column, start: Column, words: int) -> Column:
 
 
 def _fingerprints(docs: DataFrame, min_words: int) -> DataFrame:
-    """The fingerprints (doc, hash, at) of each document; ``at`` counts its units from 1."""
+    """One row for each shortest run of ``min_words`` words: (doc, hash, place, run, at).
+
+    ``hash`` and ``place`` belong to the fingerprint, ``run`` and ``at`` to the run; places count units from 1.
+    Runs are shortest from their first line on or back from their last one, so those
+    inside a longer passage cover all its lines.
+    """
     every = F.when(F.size("units") > 0, F.sequence(F.lit(1), F.size("units"))).otherwise(F.array().cast("array<int>"))
     gram_words = min(GRAM_WORDS, min_words)
-    grams = docs.select("doc", "units", F.transform(every, lambda i: _reach(F.col("units"), i, gram_words)).alias("grams"),
-                        F.transform(every, lambda i: _reach(F.col("units"), i, min_words)).alias("runs"))
-    smallest = F.transform(F.filter("runs", lambda run: run.isNotNull()), lambda run: F.array_min(F.filter(
-        F.slice("grams", run["at"], run["end"] - run["at"] + 1), lambda gram: gram["end"] <= run["end"])))
-    return grams.select("doc", F.explode(F.array_distinct(smallest)).alias("gram")).select("doc", "gram.hash", "gram.at")
+    found = F.struct(
+        F.col("units"), F.transform(every, lambda i: _reach(F.col("units"), i, gram_words)).alias("grams"),
+        F.filter(F.transform(every, lambda i: _reach(F.col("units"), i, min_words)), lambda run: run.isNotNull()).alias("runs"))
+
+    def windows(doc: Column) -> Column:
+        return F.flatten(F.transform(doc["runs"], lambda run: F.transform(F.sequence(run["end"], _last_end(doc, run)), lambda end: F.struct(
+            F.array_min(F.filter(F.slice(doc["grams"], run["at"], end - run["at"] + 1), lambda gram: gram["end"] <= end)).alias("gram"),
+            F.aggregate(F.slice(doc["units"], run["end"] + 1, end - run["end"]), run["hash"],
+                        lambda hash, line: F.xxhash64(hash, line["hash"])).alias("run"),
+            run["at"].alias("at")))))
+
+    # As the element of an array, what was found is computed once and not again for each window.
+    each = F.flatten(F.transform(F.array(found), windows))
+    return docs.select("doc", F.explode(each).alias("window")).select(
+        "doc", "window.gram.hash", F.col("window.gram.at").alias("place"), "window.run", "window.at")
+
+
+def _last_end(doc: Column, run: Column) -> Column:
+    """The last line up to which no later start gives a run of enough words; runs are in order of their start, from line 1."""
+    return F.greatest(run["end"], F.coalesce(F.get(doc["runs"], run["at"])["end"] - 1, F.size(doc["units"])))
 
 
 def _repeated_runs(shift: Column, min_words: int) -> Column:
@@ -80,8 +100,12 @@ def drop_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str =
     name = F.struct(F.col(doc_id).alias("id"), F.xxhash64(text).alias("text"))
     lined = materialize(docs.where(F.col(text).isNotNull()).select(name.alias("doc"), _units(F.col(text)).alias("units")))
     prints = materialize(_fingerprints(lined, min_words))
-    first = prints.groupBy("hash").agg(F.min(F.struct("doc", "at")).alias("first"), F.count("*").alias("times")).where("times > 1")
-    pairs = (prints.join(first, "hash").where(F.struct("doc", "at") > F.col("first"))
+    occurrence = F.struct("doc", "place")
+    repeated = prints.groupBy("hash").agg(F.min(occurrence).alias("first"), F.max(occurrence).alias("last")).where("first < last")
+    # A fingerprint may first occur in other surroundings, so the whole runs behind it are lined up.
+    shared = prints.join(repeated, "hash", "left_semi").select("doc", "run", "at")
+    first = shared.groupBy("run").agg(F.min(F.struct("doc", "at")).alias("first"), F.count("*").alias("times")).where("times > 1")
+    pairs = (shared.join(first, "run").where(F.struct("doc", "at") > F.col("first"))
              .select("doc", F.col("first.doc").alias("other"), (F.col("first.at") - F.col("at")).alias("shift")).distinct())
     runs = (pairs.join(lined, "doc").join(lined.select(F.col("doc").alias("other"), F.col("units").alias("others")), "other")
             .select("doc", F.explode(_repeated_runs(F.col("shift"), min_words)).alias("run"))

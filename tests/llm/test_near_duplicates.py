@@ -122,3 +122,23 @@ def test_later_copies_of_passages_go_and_short_ones_stay(spark):
     assert got[11].text.count("again and again") < 40 and got[11].text
     assert got[1].removed_lines == 0 and got[4].removed_lines == 1 and got[1].runs == "r" and got[1].doc == 1
     assert line_dedup.drop_repeated_passages(frame.limit(0)).count() == 0
+
+
+def test_passages_equal_brute_force_where_parts_of_them_occur_elsewhere(spark):
+    """Made-up texts of few different lines: parts of a passage first occur in other surroundings."""
+    chance = random.Random(5)
+    lines = [" ".join(f"w{i}x{j}" for j in range(chance.choice([3, 9, 14, 26]))) for i in range(12)]
+    docs = {i: [chance.choice(lines) for _ in range(chance.randint(1, 9))] for i in range(120)}
+    seen, want = set(), {}
+    for i, text in docs.items():
+        gone = set()
+        for start in range(len(text)):
+            for end in range(start + 1, len(text) + 1):
+                run = tuple(text[start:end])
+                if len(" ".join(run).split()) >= 50:
+                    gone |= set(range(start, end)) if run in seen else set()
+                    seen.add(run)
+        want[i] = "\n".join(line for at, line in enumerate(text) if at not in gone)
+    frame = spark.createDataFrame([(i, "\n".join(t), "r", 1) for i, t in docs.items()], DOCS).repartition(5)
+    got = {r.doc_id: r.text for r in line_dedup.drop_repeated_passages(frame).collect()}
+    assert got == want and got != {i: "\n".join(t) for i, t in docs.items()}
