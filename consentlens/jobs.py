@@ -43,6 +43,7 @@ from consentlens.plans.report import (
     DEFAULT_GROUPBY_KEY,
     DEFAULT_OUTPUT_COLS,
     consent_report,
+    latest_events,
     prepare_events,
     sort_by_keys,
     survivors_with_consent,
@@ -65,9 +66,19 @@ def consent_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _survivors(spark: SparkSession, root: str) -> DataFrame:
+    """Latest copies with the consent flag instead of the token."""
     return survivors_with_consent(consent_events(spark, root))
 
 
+def _survivors_with_token(spark: SparkSession, root: str) -> DataFrame:
+    return survivors_with_consent(consent_events(spark, root), ["user.token"])
+
+
+def _visits(spark: SparkSession, root: str) -> DataFrame:
+    """Latest copies for jobs that don't ask for consent: the token isn't even read."""
+    return latest_events(consent_events(spark, root), ["country", "id"], [])
+
+
 # --- the report and its parts -------------------------------------------------------------
 
 
@@ -100,7 +111,7 @@ def consent_rates_by_hour(spark: SparkSession, root: str) -> DataFrame:
 
 def count_by_event_type(spark: SparkSession, root: str) -> DataFrame:
     """Pageviews, consent requests and consent answers per hour, site and country."""
-    report = grouped_consent_metrics(_survivors(spark, root), list(DEFAULT_GROUPBY_KEY))
+    report = grouped_consent_metrics(_visits(spark, root), list(DEFAULT_GROUPBY_KEY), consent=F.lit(False))
     return report.select(*REPORT_KEYS, "pageviews", "consents_asked", "consents_given")
 
 
@@ -112,7 +123,7 @@ def count_with_consent(spark: SparkSession, root: str) -> DataFrame:
 
 def distinct_pageview_users(spark: SparkSession, root: str) -> DataFrame:
     """Distinct visitors with at least one pageview per hour, site and country."""
-    events = _survivors(spark, root)
+    events = _visits(spark, root)
     return events.groupBy("datehour", "domain", F.col("user.country").alias("user_country")).agg(
         distinct_when(PAGEVIEW, F.col("user.id")).alias("pageview_users")
     )
@@ -120,7 +131,7 @@ def distinct_pageview_users(spark: SparkSession, root: str) -> DataFrame:
 
 def avg_pageviews_per_user(spark: SparkSession, root: str) -> DataFrame:
     """Average pageviews per visitor who viewed a page, per hour, site and country."""
-    report = grouped_consent_metrics(_survivors(spark, root), list(DEFAULT_GROUPBY_KEY))
+    report = grouped_consent_metrics(_visits(spark, root), list(DEFAULT_GROUPBY_KEY), consent=F.lit(False))
     return report.select(*REPORT_KEYS, "avg_pageviews_per_user")
 
 
@@ -145,7 +156,7 @@ def preview_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 def select_report_columns(spark: SparkSession, root: str) -> DataFrame:
     """A configured subset of the report columns, in configured order."""
-    report = consent_report(consent_events(spark, root), DEFAULT_GROUPBY_KEY, sort=False)
+    report = grouped_consent_metrics(_visits(spark, root), list(DEFAULT_GROUPBY_KEY), consent=F.lit(False))
     return select_output_columns(
         report, ["user_country", "domain", "datehour", "avg_pageviews_per_user", "pageviews"]
     )
@@ -231,7 +242,7 @@ def hour_partition_scan(spark: SparkSession, root: str) -> DataFrame:
 
 def unknown_event_types(spark: SparkSession, root: str) -> DataFrame:
     """Event type values the report ignores, with their volume."""
-    return audit.unknown_event_types(_survivors(spark, root))
+    return audit.unknown_event_types(latest_events(consent_events(spark, root), [], []))
 
 
 def domain_variants(spark: SparkSession, root: str) -> DataFrame:
@@ -286,27 +297,27 @@ def late_file_arrivals(spark: SparkSession, root: str) -> DataFrame:
 
 def top_domains_per_country(spark: SparkSession, root: str) -> DataFrame:
     """For each visitor country, the three sites with the most pageviews."""
-    return consent.top_domains_per_country(_survivors(spark, root))
+    return consent.top_domains_per_country(_visits(spark, root))
 
 
 def token_shape_counts(spark: SparkSession, root: str) -> DataFrame:
     """Surviving events per site by the shape of their consent token."""
-    return consent.token_shape_counts(_survivors(spark, root))
+    return consent.token_shape_counts(_survivors_with_token(spark, root))
 
 
 def purpose_consent_rates(spark: SparkSession, root: str) -> DataFrame:
     """Per site and purpose, consent decisions enabling or disabling it."""
-    return consent.purpose_consent_rates(_survivors(spark, root))
+    return consent.purpose_consent_rates(_survivors_with_token(spark, root))
 
 
 def vendor_consent_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per vendor, consent decisions enabling or disabling it across all sites."""
-    return consent.vendor_consent_counts(_survivors(spark, root))
+    return consent.vendor_consent_counts(_survivors_with_token(spark, root))
 
 
 def contradictory_purposes(spark: SparkSession, root: str) -> DataFrame:
     """Surviving events whose token both enables and disables a purpose."""
-    return consent.contradictory_purposes(_survivors(spark, root))
+    return consent.contradictory_purposes(_survivors_with_token(spark, root))
 
 
 def user_latest_consent_state(spark: SparkSession, root: str) -> DataFrame:
@@ -331,12 +342,12 @@ def consent_withdrawals(spark: SparkSession, root: str) -> DataFrame:
 
 def multi_country_users(spark: SparkSession, root: str) -> DataFrame:
     """Visitors seen under more than one country."""
-    return consent.multi_country_users(_survivors(spark, root))
+    return consent.multi_country_users(_visits(spark, root))
 
 
 def pageviews_per_user_percentiles(spark: SparkSession, root: str) -> DataFrame:
     """Per site, median, 90th and 99th percentile of pageviews per visitor."""
-    return consent.pageviews_per_user_percentiles(_survivors(spark, root))
+    return consent.pageviews_per_user_percentiles(_visits(spark, root))
 
 
 # --- approximate answers ------------------------------------------------------------------
@@ -523,7 +534,7 @@ def nested_field_access(spark: SparkSession, root: str) -> DataFrame:
 
 def rename_group_key(spark: SparkSession, root: str) -> DataFrame:
     """Surviving events per visitor country; the nested key is exposed as ``user_country``."""
-    return _survivors(spark, root).groupBy(*key_columns(["user.country"])).agg(F.count(F.lit(1)).alias("events"))
+    return _visits(spark, root).groupBy(*key_columns(["user.country"])).agg(F.count(F.lit(1)).alias("events"))
 
 
 # Fixed run times of the two history snapshots written by ``parquet_history_sink``.
@@ -562,7 +573,7 @@ def user_consent_changes(spark: SparkSession, root: str) -> DataFrame:
 
 def hourly_late_share(spark: SparkSession, root: str) -> DataFrame:
     """Per hour folder, the share of surviving events delivered after their event hour had closed."""
-    return audit.hourly_late_share(_survivors(spark, root))
+    return audit.hourly_late_share(_visits(spark, root))
 
 
 def report_drift(spark: SparkSession, root: str) -> DataFrame:
@@ -583,17 +594,17 @@ def report_drift(spark: SparkSession, root: str) -> DataFrame:
 
 def visitor_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Per site, visitor sessions split by 30 minutes of inactivity, with pageviews and consent requests."""
-    return sessions.visitor_sessions(_survivors(spark, root))
+    return sessions.visitor_sessions(_visits(spark, root))
 
 
 def consent_latency_by_country(spark: SparkSession, root: str) -> DataFrame:
     """Per visitor country, seconds from a visitor's first pageview on a site to their first consent answer."""
-    return consent.consent_latency_by_country(_survivors(spark, root))
+    return consent.consent_latency_by_country(_visits(spark, root))
 
 
 def consent_by_vendor_count(spark: SparkSession, root: str) -> DataFrame:
     """Per site and number of listed vendors, consent answers, grants and the grant rate."""
-    return consent.consent_by_vendor_count(_survivors(spark, root))
+    return consent.consent_by_vendor_count(_survivors_with_token(spark, root))
 
 
 def site_grant_trend(spark: SparkSession, root: str) -> DataFrame:

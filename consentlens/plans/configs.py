@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from consentlens.operators.metrics import METRIC_COLUMNS, grouped_consent_metrics
 from consentlens.operators.columns import select_output_columns
-from consentlens.plans.report import key_roots, sort_by_keys, survivors_with_consent
+from consentlens.plans.report import sort_by_keys, survivors_with_consent
 from consentlens.sinks.history import normalize_root, snapshot_path
 from consentlens.sinks.publish import publish_report
 
@@ -159,7 +159,7 @@ def run_configured_reports(
                 if source not in prepared:
                     # Keep only the columns that the configurations reading this source group by.
                     readers = [r for r in runnable if r["input_path"] == source]
-                    wanted = sorted({root for r in readers for root in key_roots(r["groupby_key"])})
+                    wanted = sorted({key for r in readers for key in r["groupby_key"]})
                     prepared[source] = survivors_with_consent(read_events(source), wanted).persist(
                         StorageLevel.MEMORY_AND_DISK
                     )

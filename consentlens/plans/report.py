@@ -1,7 +1,7 @@
 """The consent report job.
 
-    hour folders of JSON events -> lower-case column names -> keep the latest copy per event id
-      -> decode the consent token -> six metrics per (hour, site, country)
+    hour folders of JSON events -> lower-case column names -> read the consent flag from the token
+      -> keep the latest copy per event id -> six metrics per (hour, site, country)
       -> sort -> choose output columns -> preview + Parquet history + current CSV
 
 Everything up to publishing is one lazy DataFrame plan; Spark reads the input
@@ -12,11 +12,11 @@ aggregated table.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from consentlens.functions.token import decode_token, has_consent
@@ -42,18 +42,56 @@ DEFAULT_OUTPUT_COLS = (
 )
 # Columns a delivered event must have.
 EVENT_COLUMNS = ("id", "datetime", "domain", "type", "user")
+_TOKEN = "__token"
 
 
-def latest_events(events: DataFrame) -> DataFrame:
-    """One whole row per event id: the copy with the greatest ``datetime`` text."""
-    require_columns(events, ["id", "datetime"])
-    return keep_latest(events, ["id"], ["datetime"])
+def latest_events(
+    events: DataFrame,
+    user_members: Collection[str] | None = None,
+    other_columns: Collection[str] | None = None,
+    consent: bool = False,
+) -> DataFrame:
+    """One row per event id: the copy with the greatest ``datetime`` text.
+
+    Only what the caller reads enters the shuffle: the event fields, the hour
+    folder, the named members of ``user`` (no ``user`` column for an empty list)
+    and the named other columns; None takes all. ``consent`` adds the consent
+    flag, so that callers which need only the flag leave the token behind.
+
+    Copies tied on time are ordered by site, type, visitor, hour folder, consent
+    flag, token and other columns, in this order whichever of them are read:
+    narrow and wide results agree on the survivor.
+    """
+    require_columns(events, EVENT_COLUMNS)
+    members = [m for m in events.schema["user"].dataType.names if user_members is None or m in user_members]
+    others = [c for c in events.columns if c not in (*EVENT_COLUMNS, "datehour")
+              and (other_columns is None or c in other_columns)]
+    token = "token" in members
+    columns = [F.col(c) for c in ("id", "datetime", "domain", "type")]
+    if members:
+        columns.append(_user_struct([F.col(f"user.{m}") for m in members if m != "token"]))
+    if "datehour" in events.columns:
+        columns.append(F.col("datehour"))
+    if consent or token:
+        columns.append(has_consent(F.col("user.token")).alias(CONSENT))
+    if token:
+        columns.append(F.col("user.token").alias(_TOKEN))
+    latest = keep_latest(events.select(*columns, *others), ["id"], ["datetime"])
+    if token:
+        latest = latest.withColumn("user", _user_struct(
+            [F.col(_TOKEN).alias("token") if m == "token" else F.col(f"user.{m}") for m in members]))
+    kept = [c for c in events.columns if c in latest.columns and c != CONSENT]
+    return latest.select(*kept, *([CONSENT] if consent else []))
+
+
+def _user_struct(members: list[Column]) -> Column:
+    return F.when(F.col("user").isNotNull(), F.struct(*members)).alias("user")
 
 
 def prepare_events(events: DataFrame) -> DataFrame:
     """Latest copy per event id plus ``user_token``, the decoded consent token.
 
-    Only surviving rows are decoded.
+    Only surviving rows are decoded in full.
     """
     return latest_events(events).withColumn("user_token", decode_token(F.col("user.token")))
 
@@ -63,17 +101,14 @@ def with_consent_flag(events: DataFrame, name: str = CONSENT) -> DataFrame:
     return events.withColumn(name, has_consent(F.col("user.token")))
 
 
-def survivors_with_consent(events: DataFrame, extra_columns: Sequence[str] = ()) -> DataFrame:
+def survivors_with_consent(events: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Deduplicated events with the consent flag, the input of every metric.
 
-    Only the event fields, the hour folder and ``extra_columns`` take part, so
-    wide columns no metric reads (such as the source file path) never enter
-    the deduplication shuffle.
+    Of the visitor they hold country and id, and whatever the dotted paths in
+    ``keys`` name besides (``user.token``, ``user``, other columns).
     """
-    require_columns(events, EVENT_COLUMNS)
-    wanted = [*EVENT_COLUMNS, "datehour", *extra_columns]
-    keep = [c for c in events.columns if c in wanted]
-    return with_consent_flag(latest_events(events.select(*keep)))
+    members = {"country", "id"} | {k.split(".")[1] for k in keys if k.startswith("user.")}
+    return latest_events(events, None if "user" in keys else members, key_roots(keys), consent=True)
 
 
 def key_roots(keys: Sequence[str]) -> list[str]:
@@ -94,7 +129,7 @@ def consent_report(
     Deduplication is global (the hour is not part of the event key), null keys
     form groups, and ``datehour`` is the delivery folder, never the event time.
     """
-    survivors = survivors_with_consent(events, key_roots(groupby_key))
+    survivors = survivors_with_consent(events, [k for k in groupby_key if isinstance(k, str)])
     report = grouped_consent_metrics(survivors, list(groupby_key))
     return sort_by_keys(report, groupby_key) if sort else report
 

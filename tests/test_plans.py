@@ -57,3 +57,16 @@ def test_model_features_have_no_window_per_visitor(spark):
     survivors = survivors_with_consent(read_table(spark, data_dir("sf0.01"), "consent_events"))
     plan = _plan(answer_examples(survivors))
     assert not re.search(r"windowspecdefinition\((domain#\d+, )?(uid|user)", plan)
+
+
+@pytest.mark.parametrize("job", [jobs.default_report, jobs.metrics_with_subtotals, jobs.consent_funnel_by_domain_day])
+def test_the_consent_token_stays_behind_the_deduplication_shuffle(spark, job):
+    plan = _plan(job(spark, data_dir("sf0.01")))
+    after, before = plan.rsplit("Exchange hashpartitioning(id", 1)
+    assert "token" in before and "token" not in after
+
+
+@pytest.mark.parametrize("job", [jobs.unknown_event_types, jobs.count_by_event_type, jobs.select_report_columns,
+                                 jobs.distinct_pageview_users, jobs.rename_group_key, jobs.multi_country_users])
+def test_jobs_that_ask_for_no_consent_do_not_read_the_token(spark, job):
+    assert "token" not in _plan(job(spark, data_dir("sf0.01")))
