@@ -27,8 +27,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from consentlens.operators.positions import with_positions
-from consentlens.operators.sessions import bucket_size, prefix_max
+from consentlens.operators.positions import sorted_rows
 
 _RANK = "__duplicate_rank"
 _DIRECTIONS = ("asc", "desc")
@@ -97,27 +96,34 @@ def rank_within_key(
 ) -> DataFrame:
     """Number every row 1, 2, ... within its key (nulls one key), by the order columns.
 
-    Unlike a ``row_number`` window, no key is ever held by a single task: the
-    rows are range-sorted by (key, order, input position), so a key holding a
-    third of the table spreads over many tasks, and each row gets its global
-    position. A row starts its key when the previous position holds another
-    key (an equi-join on the unique position); the key's first position is the
-    running maximum of start positions (a bucketed prefix maximum), and the
-    rank is the distance to it. No step joins or groups on the key itself.
+    Unlike a ``row_number`` window over the key, no key is ever held by a single
+    task: the rows are range-sorted by (key, order, input position), so a key
+    holding a third of the table spreads over many partitions. Rows are numbered
+    within (partition, key); only the key that a partition takes over from the
+    ones before it needs an offset, which is one small row per partition.
     Rows tied on the order columns take consecutive numbers in input order.
     """
     _check_columns(df, [key, *order_cols])
-    seq = "__input_seq"
-    pos = "__pos"
-    ordered = df.withColumn(seq, F.monotonically_increasing_id())
+    seq, row, part = "__input_seq", "__row", "__part"
     sort_cols = [F.col(key).asc_nulls_first(), *_order_columns(order_cols, direction), F.col(seq).asc()]
-    positioned = with_positions(ordered, sort_cols, pos)
-    previous = positioned.select((F.col(pos) + 1).alias(pos), F.col(key).alias("__prev_key"),
-                                 F.lit(True).alias("__has_prev"))
-    paired = positioned.join(previous, pos, "left")
-    same_key = F.coalesce(F.col("__has_prev"), F.lit(False)) & F.col(key).eqNullSafe(F.col("__prev_key"))
-    starts = paired.withColumn("__start_pos", F.when(same_key, F.lit(0)).otherwise(F.col(pos)))
-    firsts = prefix_max(starts, pos, "__start_pos", "__first", bucket_size(positioned, pos))
-    return firsts.withColumn(rank_col, (F.col(pos) - F.col("__first") + 1).cast("int")).drop(
-        "__prev_key", "__has_prev", "__start_pos", "__first", pos, seq
+    rows = sorted_rows(df.withColumn(seq, F.monotonically_increasing_id()), sort_cols, row, part)
+
+    # The last key of each partition (nulls sort first, so it is null only if all are) and its rows there.
+    last = rows.groupBy(part).agg(F.max(key).alias("__last"))
+    tails = (
+        rows.select(part, key).join(F.broadcast(last), part).filter(F.col(key).eqNullSafe(F.col("__last")))
+        .groupBy(part, "__last").agg(F.count(F.lit(1)).alias("__rows"))
+    )
+    # Summed over the partitions that end with the same key, and handed to the next partition.
+    summed = tails.withColumn("__rows", F.sum("__rows").over(Window.partitionBy("__last").orderBy(part)))
+    following = Window.orderBy(part)
+    taken_over = summed.select(
+        part, F.lag("__last").over(following).alias("__open"), F.lag("__rows", 1, 0).over(following).alias("__before")
+    )
+
+    local = F.row_number().over(Window.partitionBy(part, key).orderBy(row))
+    before = F.when(F.col(key).eqNullSafe(F.col("__open")), F.col("__before")).otherwise(0)
+    return (
+        rows.withColumn("__local", local).join(F.broadcast(taken_over), part)
+        .select(*df.columns, (F.col("__local") + before).cast("int").alias(rank_col))
     )

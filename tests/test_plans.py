@@ -30,6 +30,9 @@ def test_report_scan_skips_the_file_path_column(spark):
 def test_duplicate_rank_uses_no_per_id_window(spark):
     plan = _plan(jobs.duplicate_rank(spark, data_dir("sf0.01")))
     assert "windowspecdefinition(id" not in plan
+    # The stored rows are dealt once more; what else moves is one small row per partition.
+    full = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line and "id#" in line]
+    assert len(full) == 1
 
 
 def test_sort_positions_broadcast_only_partition_offsets(spark):
