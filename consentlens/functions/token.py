@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 _LISTS = StructType(
     [
@@ -52,13 +52,15 @@ def _single_object(token: Column, schema: StructType) -> Column:
 
     ``from_json`` alone would ignore what follows the first object. As the only
     element of a list, with a field after it, the text must end where the object does.
+    The field holds the text's own hash, so no text can bring the field itself.
     """
+    mark = F.xxhash64(token)
     wrapped = F.from_json(
-        F.concat(F.lit('{"t":['), token, F.lit('],"z":1}')),
-        StructType([StructField("t", ArrayType(schema)), StructField("z", IntegerType())]),
+        F.concat(F.lit('{"t":['), token, F.lit('],"z":'), mark.cast("string"), F.lit("}")),
+        StructType([StructField("t", ArrayType(schema)), StructField("z", LongType())]),
         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
     )
-    whole = (wrapped.getField("z") == 1) & (F.size(wrapped.getField("t")) == 1)
+    whole = (wrapped.getField("z") == mark) & (F.size(wrapped.getField("t")) == 1)
     return F.when(whole, F.get(wrapped.getField("t"), 0))
 
 

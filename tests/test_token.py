@@ -31,6 +31,7 @@ CASES = [
     ('{"purposes":{"enabled":["a"]}} trailing', None, False, None, "unreadable"),
     ('{"purposes":{"enabled":["a"]}}{}', None, False, None, "unreadable"),
     ('{"purposes":{"enabled":["a"]}},{}', None, False, None, "unreadable"),
+    ('{"purposes":{"enabled":["a"]}}],"z":1}', None, False, None, "unreadable"),
     ("{'purposes':{'enabled':['a']}}", None, False, None, "unreadable"),
     ('{"purposes":{"enabled":["a\tb"]}}', None, False, None, "unreadable"),
     ('{"purposes":{"enabled":["caf\\u00e9"]}}', ["café"], True, 1, "granted"),
