@@ -386,14 +386,15 @@ def validate_report_configs(spark: SparkSession, root: str) -> DataFrame:
     return configs.validate_report_configs(read_table(spark, root, "report_configs"))
 
 
-def resume_stopped_runs(spark: SparkSession, root: str) -> DataFrame:
+def resume_stopped_runs(spark: SparkSession, root: str, reports_root: str | None = None) -> DataFrame:
     """Configurations whose last run did not finish, with the restart action.
 
-    The restarts are carried out too, with the configured folders placed under
-    a scratch folder: a snapshot that is not found there means a rerun.
+    The restarts are carried out too. The configured folders lie under
+    ``reports_root``, by default a new scratch folder; a snapshot that is not
+    found there means a rerun.
     """
     runs = read_table(spark, root, "report_runs")
-    out = scratch_path(spark, "resume")
+    out = reports_root or scratch_path(spark, "resume")
     events = consent_events(spark, root)
     configs.resume_runs(
         spark, runs, read_table(spark, root, "report_configs"), lambda _path: events,

@@ -3,13 +3,13 @@
 Rows whose time cannot be read are dropped. The watermark trails the latest
 event time seen by two hours; Spark drops a row whose time is older than the
 watermark reached at the end of the previous micro-batch, so the drop lags the
-watermark by one batch. An hour's count is final, and written once, when the
-watermark passes the hour's end.
+watermark by one batch. Each batch writes the new counts of the hours it changed,
+so hours that are still open show up too; readers take the latest count of an hour.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,7 +17,7 @@ from consentlens.functions.events import DATETIME_FORMAT, is_valid_datetime
 
 
 def hourly_counts(events: DataFrame, watermark: str = "2 hours") -> DataFrame:
-    """Append-mode counts of events per one-hour event-time window."""
+    """Counts of events per one-hour event-time window."""
     t = F.when(is_valid_datetime("datetime"), F.to_timestamp(F.col("datetime"), DATETIME_FORMAT))
     timed = events.select(t.alias("event_time")).filter(F.col("event_time").isNotNull())
     counts = timed.withWatermark("event_time", watermark).groupBy(F.window("event_time", "1 hour")).agg(
@@ -33,13 +33,25 @@ def hourly_counts(events: DataFrame, watermark: str = "2 hours") -> DataFrame:
 def start_hourly_counts(
     events: DataFrame, output_path: str, checkpoint: str, watermark: str = "2 hours", available_now: bool = True
 ) -> StreamingQuery:
-    """Write finalised hourly counts to a Parquet folder (append mode)."""
+    """Write the counts of changed hours to a Parquet folder, to be read with :func:`read_hourly_counts`."""
+
+    def append(batch: DataFrame, _batch_id: int) -> None:
+        batch.write.mode("append").parquet(output_path)
+
     writer = (
         hourly_counts(events, watermark)
-        .writeStream.format("parquet")
-        .option("path", output_path)
+        .writeStream.foreachBatch(append)
         .option("checkpointLocation", checkpoint)
-        .outputMode("append")
+        .outputMode("update")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
+
+
+def read_hourly_counts(spark: SparkSession, output_path: str) -> DataFrame:
+    """The latest count of each hour.
+
+    Counts only grow, so the greatest is the latest, and a batch written again
+    after a restart changes nothing.
+    """
+    return spark.read.parquet(output_path).groupBy("event_hour", "hour_start").agg(F.max("events").alias("events"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from consentlens.plans.incremental import EventStore, read_metrics
 from consentlens.plans.report import DEFAULT_OUTPUT_COLS, consent_report
 from consentlens.streaming.dedup import start_first_arrivals
-from consentlens.streaming.hourly import start_hourly_counts
+from consentlens.streaming.hourly import read_hourly_counts, start_hourly_counts
 from consentlens.streaming.ingest import read_ingested_events, read_quarantine, start_partner_ingest
 from consentlens.streaming.report import start_streaming_report
 from tests.conftest import EVENT_DDL, assert_same_rows, event, events_df
@@ -85,9 +85,9 @@ def test_hourly_counts_drop_rows_behind_the_watermark(spark):
     for i, rows in enumerate(files):
         _write_file(spark, events_df(spark, rows), f"{out}/in", f"f{i}", 1_600_000_000 + i)
     start_hourly_counts(_stream(spark, f"{out}/in"), f"{out}/out", f"{out}/ckpt").awaitTermination()
-    got = {r.event_hour: r.events for r in spark.read.parquet(f"{out}/out").collect()}
-    # Hours closed by the final watermark (21:30) are written once; later ones are still open.
-    assert got == {"2024-03-01-10": 5, "2024-03-01-14": 1, "2024-03-01-18": 1, "2024-03-01-20": 1}
+    got = {r.event_hour: r.events for r in read_hourly_counts(spark, f"{out}/out").collect()}
+    # Hours that the final watermark (21:30) has not closed are there too; with the dropped row, these are all ten.
+    assert got == {"2024-03-01-10": 5, "2024-03-01-14": 1, "2024-03-01-18": 1, "2024-03-01-20": 1, "2024-03-01-23": 1}
 
 
 def test_partner_ingest_lands_each_line_once(spark):
