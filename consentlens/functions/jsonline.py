@@ -1,7 +1,7 @@
 """Parsing one raw JSON line of the partner feed (a per-row helper).
 
-Strict JSON validation and case-insensitive duplicate-name detection cannot be
-expressed with Spark's lenient JSON functions, so this runs as an Arrow-batched
+Values keep the text that the line has: Spark's JSON functions would turn the
+number 1.50 into 1.5 and 1e400 into "Infinity". So this runs as an Arrow-batched
 pandas UDF. It only classifies and extracts; grouping, counting and writing
 stay in Spark.
 
