@@ -1,14 +1,16 @@
-"""Removal of repeated passages by winnowing over line hashes.
+"""Removal of repeated passages by winnowing over words.
 
-Runs of lines with at least GRAM_WORDS words are hashed. Of those inside each run
-of ``min_words`` words the smallest hash is a fingerprint, so any passage of that
-length has one wherever it occurs. Where fingerprints recur, the runs that they
-stand for are lined up with their first occurrences, the match is extended both ways
-over equal lines, and what adds up to ``min_words`` words is deleted where it occurs later.
+Of the words that can begin a run of GRAM_WORDS words inside a window of ``min_words``
+words, the one with the smallest hash marks the window, and the run from there on is its
+fingerprint; equal windows have equal ones wherever they stand. Around fingerprints that
+recur all windows are compared, and words of a window that occurred before are deleted.
+A passage is thus found from its first word to its last, whatever lines it is broken into.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,107 +18,121 @@ from consentlens.session import materialize
 
 #: Words of a passage from which on its later copies go.
 MIN_WORDS = 50
-#: Fewest words behind a fingerprint.
+#: Words behind a fingerprint.
 GRAM_WORDS = 25
 
 
-def _units(text: Column) -> Column:
-    """The lines of a text that hold words: position, hash and number of words; outer white space doesn't count."""
-    lines = F.transform(F.split(text, "\n"), lambda line, at: F.struct(
-        at.alias("at"), F.xxhash64(F.regexp_replace(line, r"^\s+|\s+$", "")).alias("hash"),
-        F.regexp_count(line, F.lit(r"\S+")).alias("words")))
-    return F.filter(lines, lambda line: line["words"] > 0)
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once and not again wherever it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def _reach(units: Column, start: Column, words: int) -> Column:
-    """The shortest run from ``start`` on with so many words: hash of its lines and position of its last; null if none."""
-    begin = F.struct(F.lit(0).alias("words"), F.lit(0).cast("long").alias("hash"), (start - 1).alias("end"))
-    add = lambda run, line: F.when(run["words"] >= words, run).otherwise(F.struct(
-        (run["words"] + line["words"]).alias("words"), F.xxhash64(run["hash"], line["hash"]).alias("hash"),
-        (run["end"] + 1).alias("end")))
-    return F.aggregate(F.slice(units, start, words), begin, add,
-                       lambda run: F.when(run["words"] >= words, F.struct(run["hash"].alias("hash"), start.alias("at"), run["end"].alias("end"))))
+def _words(text: Column) -> Column:
+    return F.split(F.trim(text, F.lit(" \t\n\x0b\f\r")), r"\s+")
 
 
-def _fingerprints(docs: DataFrame, min_words: int) -> DataFrame:
-    """One row for each shortest run of ``min_words`` words: (doc, hash, place, run, at).
+def _starts(first: Column, last: Column) -> Column:
+    return F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<int>"))
 
-    ``hash`` and ``place`` belong to the fingerprint, ``run`` and ``at`` to the run; places count units from 1.
-    Runs are shortest from their first line on or back from their last one, so those
-    inside a longer passage cover all its lines.
-    """
-    every = F.when(F.size("units") > 0, F.sequence(F.lit(1), F.size("units"))).otherwise(F.array().cast("array<int>"))
-    gram_words = min(GRAM_WORDS, min_words)
-    found = F.struct(
-        F.col("units"), F.transform(every, lambda i: _reach(F.col("units"), i, gram_words)).alias("grams"),
-        F.filter(F.transform(every, lambda i: _reach(F.col("units"), i, min_words)), lambda run: run.isNotNull()).alias("runs"))
 
-    def windows(doc: Column) -> Column:
-        return F.flatten(F.transform(doc["runs"], lambda run: F.transform(F.sequence(run["end"], _last_end(doc, run)), lambda end: F.struct(
-            F.array_min(F.filter(F.slice(doc["grams"], run["at"], end - run["at"] + 1), lambda gram: gram["end"] <= end)).alias("gram"),
-            F.aggregate(F.slice(doc["units"], run["end"] + 1, end - run["end"]), run["hash"],
-                        lambda hash, line: F.xxhash64(hash, line["hash"])).alias("run"),
-            run["at"].alias("at")))))
+def _marks(words: Column, min_words: int) -> Column:
+    """Fingerprints of all windows of a text: hash and place of the first word, from 0."""
+    gram = min(GRAM_WORDS, min_words)
+    # The place behind the hash lets the first of equal words win.
+    keys = F.transform(words, lambda word, at: F.shiftleft(F.hash(word).cast("long"), 32).bitwiseOR(at.cast("long")))
+    least = _bound(keys, lambda keys: F.array_distinct(F.transform(
+        _starts(F.lit(0), F.size(keys) - min_words), lambda at: F.array_min(F.slice(keys, at + 1, min_words - gram + 1)))))
+    return F.transform(F.transform(least, lambda key: key.bitwiseAND(F.lit(0xFFFFFFFF)).cast("int")),
+                       lambda at: F.struct(F.xxhash64(F.slice(words, at + 1, gram)).alias("hash"), at.alias("at")))
+
+
+def _windows(words: Column, places: Column, min_words: int) -> Column:
+    """Windows that hold a fingerprint at one of the places: hash and place of the first word."""
+    ahead = min_words - min(GRAM_WORDS, min_words)
+    starts = F.array_distinct(F.flatten(F.transform(places, lambda at: _starts(
+        F.greatest(at - ahead, F.lit(0)), F.least(at, F.size(words) - min_words)))))
+    return F.transform(starts, lambda at: F.struct(F.xxhash64(F.slice(words, at + 1, min_words)).alias("hash"), at.alias("at")))
+
 
-    # As the element of an array, what was found is computed once and not again for each window.
-    each = F.flatten(F.transform(F.array(found), windows))
-    return docs.select("doc", F.explode(each).alias("window")).select(
-        "doc", "window.gram.hash", F.col("window.gram.at").alias("place"), "window.run", "window.at")
+def _ranges(starts: Column, min_words: int) -> Column:
+    """What windows from these places on cover together: ranges of words, without their end."""
+    apart = lambda one, other: F.coalesce(other - one > min_words, F.lit(True))
 
+    def joined(starts: Column) -> Column:
+        begin = F.filter(starts, lambda at, i: apart(F.get(starts, i - 1), at))
+        end = F.filter(starts, lambda at, i: apart(at, F.get(starts, i + 1)))
+        return F.zip_with(begin, end, lambda a, b: F.struct(a.alias("start"), (b + min_words).alias("end")))
+
+    return _bound(F.array_sort(starts), joined)
+
+
+def _without(text: Column, ranges: Column) -> Column:
+    """The text without the ranges of words, and the number of lines that lost words.
+
+    What stood on different lines stays on different lines; lines that lose all words go.
+    """
+    broken = lambda word: F.contains(word, F.lit("\n"))
 
-def _last_end(doc: Column, run: Column) -> Column:
-    """The last line up to which no later start gives a run of enough words; runs are in order of their start, from line 1."""
-    return F.greatest(run["end"], F.coalesce(F.get(doc["runs"], run["at"])["end"] - 1, F.size(doc["units"])))
+    def cut(words: Column) -> Column:
+        part = lambda start, end: F.slice(words, start + 1, F.greatest(end - start, F.lit(0)))
 
+        def after(gone: Column, i: Column) -> Column:
+            """What follows a range, up to the next one."""
+            kept = F.array_join(part(gone["end"], F.coalesce(F.get(ranges, i + 1)["start"], F.size(words))), "")
+            inside = F.exists(part(gone["start"], gone["end"]), broken) & ~broken(F.get(words, gone["end"]))
+            return (F.when(gone["end"] >= F.size(words), "").when(gone["start"] == 0, F.regexp_replace(kept, r"\A(?:\s*\n|\s+)", ""))
+                    .when(inside, F.concat(F.lit("\n"), F.ltrim(kept))).otherwise(kept))
 
-def _repeated_runs(shift: Column, min_words: int) -> Column:
-    """Runs of ``units`` that equal the lines of ``others`` ``shift`` further on, if they have enough words."""
-    none = F.array().cast("array<struct<start:int,end:int>>")
-    state = F.struct(F.lit(0).alias("start"), F.lit(0).alias("words"), none.alias("runs"))
-    end = F.size("units")
+        def lines(gone: Column, i: Column) -> Column:
+            """Lines of a range, without one that the range before it has counted."""
+            before = F.get(ranges, i - 1)["end"]
+            fresh = before.isNull() | F.exists(part(before, gone["start"] + 1), broken)
+            return F.size(F.filter(part(gone["start"] + 1, gone["end"]), broken)) + fresh.cast("int")
 
-    def step(run: Column, i: Column) -> Column:
-        line, other = F.get("units", i), F.get("others", i + shift)
-        equal = F.coalesce(line["hash"] == other["hash"], F.lit(False))
-        closed = F.when(run["words"] >= min_words, F.array_append(run["runs"], F.struct(
-            F.get("units", run["start"])["at"].alias("start"), F.get("units", i - 1)["at"].alias("end")))).otherwise(run["runs"])
-        return F.when(equal, F.struct(F.when(run["words"] > 0, run["start"]).otherwise(i).alias("start"),
-                                      (run["words"] + line["words"]).alias("words"), run["runs"].alias("runs"))).otherwise(
-            F.struct(F.lit(0).alias("start"), F.lit(0).alias("words"), closed.alias("runs")))
+        left = F.concat(F.array_join(part(F.lit(0), F.get(ranges, F.lit(0))["start"]), ""), F.array_join(F.transform(ranges, after), ""))
+        return F.struct(left.alias("text"), F.aggregate(F.transform(ranges, lines), F.lit(0), lambda a, b: a + b).alias("lines"))
 
-    return F.aggregate(F.sequence(F.lit(0), end), state, step, lambda run: run["runs"])
+    # Each word with the white space before it, the last one also with that after it.
+    return _bound(F.regexp_extract_all(text, F.lit(r"\s*+\S++(?:\s++\z)?"), F.lit(0)), cut)
 
 
 def drop_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
-    """``docs`` with later copies of passages removed from the texts, and the number of lines removed (``removed_lines``,
-    which replaces a column of that name).
+    """``docs`` with later copies of passages removed from the texts, and the number of lines that lost
+    words, all or some (``removed_lines``, which replaces a column of that name).
 
-    A passage is a run of whole lines with at least ``min_words`` words; it stays in
-    the document with the smallest id, and there where it comes first. Lines without
-    words don't interrupt it. A document may lose all lines and then has an empty text.
+    A passage is any run of at least ``min_words`` words, wherever lines begin and end; it
+    stays in the document with the smallest id, and there where it comes first. White space
+    doesn't count. A document may lose all words and then has an empty text.
     Null texts stay null; rows without an id come first. Rows with the same id and text
     are one document and end up equal.
     """
     name = F.struct(F.col(doc_id).alias("id"), F.xxhash64(text).alias("text"))
-    lined = materialize(docs.where(F.col(text).isNotNull()).select(name.alias("doc"), _units(F.col(text)).alias("units")))
-    prints = materialize(_fingerprints(lined, min_words))
-    occurrence = F.struct("doc", "place")
-    repeated = prints.groupBy("hash").agg(F.min(occurrence).alias("first"), F.max(occurrence).alias("last")).where("first < last")
-    # A fingerprint may first occur in other surroundings, so the whole runs behind it are lined up.
-    shared = prints.join(repeated, "hash", "left_semi").select("doc", "run", "at")
-    first = shared.groupBy("run").agg(F.min(F.struct("doc", "at")).alias("first"), F.count("*").alias("times")).where("times > 1")
-    pairs = (shared.join(first, "run").where(F.struct("doc", "at") > F.col("first"))
-             .select("doc", F.col("first.doc").alias("other"), (F.col("first.at") - F.col("at")).alias("shift")).distinct())
-    runs = (pairs.join(lined, "doc").join(lined.select(F.col("doc").alias("other"), F.col("units").alias("others")), "other")
-            .select("doc", F.explode(_repeated_runs(F.col("shift"), min_words)).alias("run"))
-            .groupBy("doc").agg(F.collect_set("run").alias("runs")))
-
-    lines = F.split("text", "\n")
-    gone = lambda at: F.exists("runs", lambda run: (run["start"] <= at) & (at <= run["end"]))
-    left = F.when(F.col("runs").isNotNull(), F.filter(lines, lambda line, at: ~gone(at)))
-    cleaned = (docs.select(F.struct("*").alias("row"), F.col(text).alias("text"), name.alias("doc")).join(runs, "doc", "left")
-               .select("row", "text", F.size(lines).alias("lines"), left.alias("left")))
+    named = docs.where(F.col(text).isNotNull()).select(name.alias("doc"), F.col(text).alias("text"))
+    marked = materialize(named.select("doc", F.explode(F.transform(F.array(_words(F.col("text"))), lambda words: F.struct(
+        F.size(words).alias("words"), _marks(words, min_words).alias("marks")))).alias("found")).select("doc", "found.*")
+        .where(F.col("words") >= min_words))
+
+    # Of equal texts only the first is compared with others; the rest go whole.
+    texts = marked.groupBy(F.col("doc.text").alias("same")).agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
+    copies = (marked.select("doc", "words").join(texts.where("first < last"), F.col("doc.text") == F.col("same"))
+              .where(F.col("doc") > F.col("first")).groupBy("doc").agg(F.max("words").alias("words"))
+              .select("doc", F.array(F.struct(F.lit(0).alias("start"), F.col("words").alias("end"))).alias("ranges")))
+
+    prints = marked.select(F.col("doc.text").alias("same"), F.explode("marks").alias("mark")).select("same", "mark.*")
+    place = F.struct("same", "at")
+    repeated = prints.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last")
+    places = (prints.join(repeated, "hash", "left_semi").groupBy("same").agg(F.collect_set("at").alias("places"))
+              .join(texts, "same").select(F.col("first").alias("doc"), "places"))
+    windows = materialize(named.join(places, "doc").select("doc", F.explode(F.flatten(F.transform(
+        F.array(_words(F.col("text"))), lambda words: _windows(words, F.col("places"), min_words)))).alias("window")).select("doc", "window.*"))
+    occurrence = F.struct("doc", "at")
+    first = windows.groupBy("hash").agg(F.min(occurrence).alias("first"), F.max(occurrence).alias("last")).where("first < last")
+    later = (windows.join(first, "hash").where(occurrence > F.col("first")).groupBy("doc").agg(F.collect_set("at").alias("starts"))
+             .select("doc", _ranges(F.col("starts"), min_words).alias("ranges")))
+
+    cleaned = (docs.select(F.struct("*").alias("row"), F.col(text).alias("text"), name.alias("doc")).join(later.union(copies), "doc", "left")
+               .select("row", F.when(F.col("ranges").isNotNull(), _without(F.col("text"), F.col("ranges"))).alias("left")))
     return cleaned.select(
-        F.col("row").withField(text, F.coalesce(F.array_join("left", "\n"), "text")).alias("row"),
-        F.coalesce(F.col("lines") - F.size("left"), F.lit(0)).alias("removed_lines")).select(
+        F.col("row").withField(text, F.coalesce("left.text", F.col("row")[text])).alias("row"),
+        F.coalesce("left.lines", F.lit(0)).alias("removed_lines")).select(
         *[F.col("row")[c].alias(c) for c in docs.columns if c != "removed_lines"], "removed_lines")

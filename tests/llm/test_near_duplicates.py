@@ -142,3 +142,37 @@ def test_passages_equal_brute_force_where_parts_of_them_occur_elsewhere(spark):
     frame = spark.createDataFrame([(i, "\n".join(t), "r", 1) for i, t in docs.items()], DOCS).repartition(5)
     got = {r.doc_id: r.text for r in line_dedup.drop_repeated_passages(frame).collect()}
     assert got == want and got != {i: "\n".join(t) for i, t in docs.items()}
+
+
+def test_passages_go_word_by_word_wherever_lines_begin_and_end(spark):
+    """Made-up texts that share passages which begin and end inside lines and are broken differently."""
+    chance = random.Random(8)
+    parts = [[f"p{k}x{i}" for i in range(n)] for k, n in enumerate((50, 49, 58, 75, 120))]
+    docs = {}
+    for i in range(80):
+        words = [f"d{i}x{j}" for j in range(chance.randint(0, 9))]
+        for part in chance.choices(parts, k=chance.randint(1, 3)):
+            start = chance.choice([0, 0, 5, 20])
+            words += part[start:] + [f"d{i}y{j}" for j in range(chance.randint(0, 9))]
+        docs[i] = "".join(w + chance.choice([" ", " ", " ", "\n", "  "]) for w in words)
+    seen, want = set(), {}
+    for i, text in docs.items():
+        words, gone = text.split(), set()
+        for at in range(len(words) - 49):
+            run = tuple(words[at:at + 50])
+            gone |= set(range(at, at + 50)) if run in seen else set()
+            seen.add(run)
+        want[i] = [w for at, w in enumerate(words) if at not in gone]
+    frame = spark.createDataFrame([(i, t, "r", 1) for i, t in docs.items()], DOCS).repartition(5)
+    got = {r.doc_id: r for r in line_dedup.drop_repeated_passages(frame).collect()}
+    assert {i: r.text.split() for i, r in got.items()} == want
+    assert all((r.removed_lines > 0) == (r.text != docs[i]) for i, r in got.items())
+
+
+def test_lines_stay_apart_around_a_passage_removed_from_inside_them(spark):
+    passage = [f"p{i}" for i in range(55)]
+    docs = [(1, "one " + " ".join(passage) + " two"), (2, "a b " + " ".join(passage[:30]) + "\n" + " ".join(passage[30:]) + " c d\n\n  e"),
+            (3, " ".join(passage) + ". f"), (4, " ".join(passage) + "\n  g\n"), (5, "h " + " ".join(passage) + " i")]
+    frame = spark.createDataFrame([(i, t, "r", 1) for i, t in docs], DOCS)
+    got = {r.doc_id: (r.text, r.removed_lines) for r in line_dedup.drop_repeated_passages(frame).collect()}
+    assert got == {1: (docs[0][1], 0), 2: ("a b\nc d\n\n  e", 2), 3: ("p54. f", 1), 4: ("  g\n", 1), 5: ("h i", 1)}
