@@ -58,9 +58,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", te
     contradicting values are left out, so ``consistent`` is the part of the item's
     values that keep to one value (1 without placeholders). Items with fewer words
     than a window can't be told from chance and match nothing, like null or empty
-    texts. Rows that share an id are told apart while matching; each pair is listed once.
+    texts. White space doesn't count. Rows that share an id are told apart while matching; each pair is listed once.
     """
-    white = lambda column: F.regexp_replace(column, r"\s", " ")
+    white = lambda column: F.regexp_replace(column, r"\s+", " ")
     items = benchmark.select(F.col(item_id).alias("item_id"), white(F.col(item_text)).alias("item_text"))
     asked = materialize(items.select("item_id", F.explode(F.array_distinct(_windows(template(F.col("item_text"))))).alias("window"))
                         .distinct())

@@ -83,6 +83,15 @@ def test_leaks_are_found_with_other_values_and_only_there(spark):
     assert decontaminate.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_leaks_are_found_with_other_white_space(spark):
+    item = "if the river Thames rises by two feet each day then how many days pass before it reaches the old mill and the bridge near London"
+    words = item.split()
+    wrapped = "\r\n".join(" ".join(words[i:i + 4]) for i in range(0, len(words), 4))
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    docs = _docs(spark, [wrapped, "  ".join(words), "\n\n    ".join(words), "if the river rises"])
+    assert {r.doc_id: r.overlap for r in decontaminate.find_leaks(docs, benchmark).collect()} == {0: 1.0, 1: 1.0, 2: 1.0}
+
+
 def test_articles_without_what_surrounds_them(spark):
     def page(i, body):
         return (i, f"http://site.example/{i}", "<html><head><title>t</title></head><body><nav><a>Home</a></nav>"
