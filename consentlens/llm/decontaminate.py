@@ -29,8 +29,9 @@ UNITS = ("%|percent|km/h|mph|km|cm|mm|kg|mg|ml|ms|m|g|l|s|h|miles?|feet|foot|inc
 def template(text: Column) -> Column:
     """A text with one word per word: placeholders for numbers, units after them and names, the rest in lower case.
 
-    A name is a capitalised word that doesn't begin a sentence or line. Punctuation
-    around words is dropped, and words of nothing else stay as they are.
+    A name is a capitalised word that doesn't begin a sentence. Line breaks are no sign of
+    one, as copies have them elsewhere. Punctuation around words is dropped, and words of
+    nothing else stay as they are.
     """
     named = F.regexp_replace(text, r"(?<=[\p{L}\p{N},;] )\p{Lu}\S*+", NAME)
     numbered = F.regexp_replace(named, r"(?<!\S)[^\s\p{N}\p{L}]*+\p{N}\S*+", NUMBER)
@@ -62,18 +63,25 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", te
     """
     white = lambda column: F.regexp_replace(column, r"\s+", " ")
     items = benchmark.select(F.col(item_id).alias("item_id"), white(F.col(item_text)).alias("item_text"))
-    asked = materialize(items.select("item_id", F.explode(F.array_distinct(_windows(template(F.col("item_text"))))).alias("window"))
-                        .distinct())
+    asked = materialize(items.select("item_id", F.posexplode(_windows(template(F.col("item_text")))).alias("at", "window"))
+                        .groupBy("item_id", "window").agg((F.min("at") == 0).alias("opening")))
     wanted = asked.groupBy("item_id").agg(F.count("*").alias("wanted"))
-    keys = asked.select(F.xxhash64("window").alias("hash")).distinct()
+    openings = materialize(_openings(asked, items))
+    keys = asked.select("window").union(openings.select("window")).select(F.xxhash64("window").alias("hash")).distinct()
     if keys.count() <= BROADCAST_WINDOWS:
-        keys, asked, wanted = F.broadcast(keys), F.broadcast(asked), F.broadcast(wanted)
+        keys, asked, wanted, openings = F.broadcast(keys), F.broadcast(asked), F.broadcast(wanted), F.broadcast(openings)
 
     named = docs.select(F.struct(F.col(doc_id).alias("id"), F.xxhash64(text).alias("text")).alias("doc"), white(F.col(text)).alias("text"))
-    found = (named.select("doc", F.explode(_windows(template(F.col("text")))).alias("window"))
-             .withColumn("hash", F.xxhash64("window")).join(keys, "hash", "left_semi").select("doc", "window").distinct())
+    found = materialize(named.select("doc", F.explode(_windows(template(F.col("text")))).alias("window"))
+                        .withColumn("hash", F.xxhash64("window")).join(keys, "hash", "left_semi").select("doc", "window").distinct())
+    held = found.join(asked, "window").select("doc", "item_id", F.lit(1).alias("held"), F.col("opening").cast("int").alias("begun"), F.lit(0).alias("open"))
+    maybe = found.join(openings, "window").select("doc", "item_id", F.lit(0).alias("held"), F.lit(0).alias("begun"), F.lit(1).alias("open"))
+    likely = materialize(
+        held.union(maybe).groupBy("doc", "item_id").agg(F.sum("held").alias("held"), (F.max("open") > F.max("begun")).alias("open"))
+        .join(wanted, "item_id").where(F.col("held") + F.col("open").cast("int") >= least_overlap * F.col("wanted")))
+    begun = _begun(likely.where("open").select("doc", "item_id"), named, openings)
     pairs = materialize(
-        found.join(asked, "window").groupBy("doc", "item_id").agg(F.count("*").alias("held")).join(wanted, "item_id")
+        likely.join(begun, ["doc", "item_id"], "left").withColumn("held", F.col("held") + F.coalesce("begun", F.lit(0)))
         .where(F.col("held") >= least_overlap * F.col("wanted"))
         .select("doc", "item_id", (F.col("held") / F.col("wanted")).alias("overlap")))
 
@@ -83,6 +91,24 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", te
             .groupBy(F.col("doc.id").alias("doc_id"), "item_id").agg(F.max("overlap").alias("overlap"), F.max("consistent").alias("consistent")))
 
 
+def _openings(asked: DataFrame, items: DataFrame) -> DataFrame:
+    """First windows of items as they read inside a sentence, where a capitalised first word looks like a name; and that word."""
+    word = F.regexp_extract("item_text", r"\S+", 0)
+    return (asked.where("opening").join(items.where(word.rlike(r"^\p{Lu}")), "item_id")
+            .where(F.startswith(F.col("window"), F.regexp_extract(template(F.col("item_text")), r"\S+", 0)))
+            .select("item_id", F.regexp_replace("window", r"^\S+", NAME).alias("window"), F.lower(word).alias("word")).distinct())
+
+
+def _begun(pairs: DataFrame, docs: DataFrame, openings: DataFrame) -> DataFrame:
+    """Those pairs whose document has the item's own first word where its first window has a name."""
+    read = docs.join(pairs.select("doc").distinct(), "doc", "left_semi").select(
+        "doc", _slots(template(F.col("text"))).alias("template"), _slots(F.col("text")).alias("words"))
+    names = read.select("doc", "template", "words", F.posexplode("template").alias("at", "sign")).where(F.col("sign") == NAME).select(
+        "doc", F.array_join(F.slice("template", F.col("at") + 1, WINDOW_WORDS), " ").alias("window"), F.lower(F.get("words", "at")).alias("word"))
+    return (pairs.join(openings, "item_id").join(names, ["doc", "window", "word"]).select("doc", "item_id").distinct()
+            .withColumn("begun", F.lit(1)))
+
+
 def _consistency(pairs: DataFrame, docs: DataFrame, items: DataFrame) -> DataFrame:
     """For pairs with placeholders, the part of the item's values that stand for a single value in the document."""
 

@@ -92,6 +92,16 @@ def test_leaks_are_found_with_other_white_space(spark):
     assert {r.doc_id: r.overlap for r in decontaminate.find_leaks(docs, benchmark).collect()} == {0: 1.0, 1: 1.0, 2: 1.0}
 
 
+def test_short_leaks_are_found_wherever_they_stand(spark):
+    benchmark = spark.createDataFrame([(1, "What is the capital of France?"), (2, "Does the river Thames flow through London")],
+                                      "item_id long, text string")
+    docs = _docs(spark, ["Question 12\nWhat is the capital of France?\nParis", "he asked What is the capital of France? again",
+                         "Well. What is the capital of France?", "we know that Paris is the capital of France",
+                         "Question 13\nDoes the river\nThames flow through\nLondon", "what is the capital of France?"])
+    got = {(r.doc_id, r.item_id) for r in decontaminate.find_leaks(docs, benchmark).collect()}
+    assert got == {(0, 1), (1, 1), (2, 1), (4, 2), (5, 1)}
+
+
 def test_articles_without_what_surrounds_them(spark):
     def page(i, body):
         return (i, f"http://site.example/{i}", "<html><head><title>t</title></head><body><nav><a>Home</a></nav>"
