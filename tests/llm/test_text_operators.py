@@ -115,6 +115,20 @@ def test_articles_without_what_surrounds_them(spark):
     assert (got[50], got[51], got[52], got[53]) == ("Title\nBody", "", "", "just text")
 
 
+def test_names_of_elements_around_the_text_do_not_hide_it():
+    def kept(html):
+        return [text for _, _, text, _, skipped in pages.page_blocks(html) if not skipped]
+
+    story = "<p>A story that is longer than all that stands around it on this page.</p>"
+    text = [story[3:-4]]
+    small = "<div class='cookie-notice'>We use cookies</div><div id='sidebar'>More</div>"
+    assert kept(f"<body class='page no-sidebar'>{small}{story}</body>") == text
+    assert kept(f"<body class='search'>{small}{story}</body>") == text
+    assert kept(f"<body><div class='content has-sidebar'>{story}</div>{small}</body>") == text
+    assert kept(f"<body><div class='widget'>{story}{small}</div></body>") == text
+    assert kept(f"<article><p>Short</p><div class='comments'>{story}</div></article>") == ["Short"]
+
+
 @pytest.mark.parametrize("law", ["bytes", "rows"])
 def test_shards_are_balanced_and_numbered(spark, law):
     draw = random.Random(1)
