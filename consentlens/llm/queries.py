@@ -10,6 +10,8 @@ from consentlens.llm import (
     embeddings,
     line_dedup,
     pages,
+    quality,
+    ranking,
     secrets,
     sharding,
     simhash,
@@ -63,3 +65,13 @@ def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
 def toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's toxicity and its toxic passages."""
     return toxicity.judge_documents(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
+
+
+def documents_for_benchmark_items(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    return ranking.rank_documents(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much each document repeats itself, and whether it is kept."""
+    return quality.judge_documents(read_table(spark, sf_dir, "documents"))
