@@ -20,8 +20,10 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from consentlens.llm.shipping import ship_package
 
@@ -30,6 +32,8 @@ LEAST_WORDS, LEAST_PERIODS = 6, 4
 #: How often pieces are divided at rare words before they are taken as they are.
 DIVISIONS = 8
 
+RUNS = "runs array<struct<start: long, length: long, period: long>>, collapsed string"
+
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
@@ -231,19 +235,22 @@ def periodic_runs(docs: DataFrame, text: str = "text") -> DataFrame:
     named ``runs`` or ``collapsed`` are replaced.
     """
     ship_package(docs.sparkSession)
-
-    @F.pandas_udf("runs array<struct<start: long, length: long, period: long>>, collapsed string")
-    def found(texts: pd.Series) -> pd.DataFrame:
-        all_runs, left = [], []
-        for value in texts:
-            words = _WORD.findall(value or "")
-            runs = text_runs(words)
-            all_runs.append([{"start": s, "length": n, "period": p} for s, n, p in runs])
-            left.append(collapse(words, runs))
-        return pd.DataFrame({"runs": all_runs, "collapsed": left})
-
     kept = [c for c in docs.columns if c not in ("runs", "collapsed")]
-    return docs.select(*kept, found(F.col(text)).alias("__found")).select(*kept, "__found.*")
+    run_type = pa.list_(pa.struct([(name, pa.int64()) for name in ("start", "length", "period")]))
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            all_runs, left = [], []
+            for value in batch.column("__text"):
+                words = _WORD.findall(value.as_py() or "")
+                runs = text_runs(words)
+                all_runs.append([{"start": s, "length": n, "period": p} for s, n, p in runs])
+                left.append(collapse(words, runs))
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(all_runs, run_type), pa.array(left, pa.string())],
+                                             [*kept, "runs", "collapsed"])
+
+    schema = StructType([*docs.select(kept).schema.fields, *StructType.fromDDL(RUNS)])
+    return docs.select(*kept, F.col(text).alias("__text")).mapInArrow(found, schema)
 
 
 def run_digests(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

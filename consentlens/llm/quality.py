@@ -21,8 +21,8 @@ from consentlens.llm.shipping import ship_package
 
 #: The largest part of a text's characters that may lie in later copies of n-grams, by words of an n-gram.
 NGRAM_LIMITS = {5: 0.15, 6: 0.14, 7: 0.13, 8: 0.12, 9: 0.11, 10: 0.10}
-#: The largest part of a text's lines that may repeat earlier ones, and of its characters in them.
-LINE_LIMIT, LINE_CHARS_LIMIT = 0.30, 0.20
+#: The largest part of a text's characters that may lie in lines that repeat earlier ones, and of symbols to words.
+LINE_CHARS_LIMIT, SYMBOL_LIMIT = 0.20, 0.10
 #: Words that a text has at least, the n-gram behind ``n_repeat_words`` and the largest part of such words.
 LEAST_WORDS, REPEAT_WORDS, REPEAT_LIMIT = 20, 8, 0.30
 #: Characters of the texts that are measured together; a longer text is measured alone.
@@ -33,7 +33,7 @@ _SPACE = " \t\n\x0b\f\r"
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
-MEASURES = ("n_words long, word_chars long, n_symbols long, n_lines long, n_dup_lines long, n_repeat_words long, "
+MEASURES = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
             "dup_line_chars double, " + ", ".join(f"dup_{n}gram_chars double" for n in NGRAM_LIMITS))
 
 
@@ -72,7 +72,6 @@ def measure_texts(texts: list[str]) -> pd.DataFrame:
         "n_words": counts,
         "word_chars": total.astype(np.int64),
         "n_symbols": [sum(map(text.count, SYMBOLS)) for text in texts],
-        "n_lines": [len(found) for found in lines],
         "n_dup_lines": [len(found) - len(once) for found, once in zip(lines, different)],
         "n_repeat_words": np.zeros(len(texts), dtype=np.int64),
         "dup_line_chars": np.array(repeated) / np.maximum(line_chars, 1),
@@ -129,12 +128,12 @@ def judge_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
 
     A document fails the basic rules with fewer than LEAST_WORDS words or if more than
     REPEAT_LIMIT of them stand in recurring windows of REPEAT_WORDS words. One that passes is
-    kept unless later copies of n-grams or lines exceed their limits. Null and empty texts
+    kept unless later copies of n-grams or lines, or symbols, exceed their limits. Null and empty texts
     fail. Rows are judged one by one, so repeated rows and ids give equal rows.
     """
     found = measure(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))).select("doc_id", "repetition.*")
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > int(100 * REPEAT_LIMIT) * F.col("n_words"))
-    repetitive = (F.col("n_dup_lines") > LINE_LIMIT * F.col("n_lines")) | (F.col("dup_line_chars") > LINE_CHARS_LIMIT)
+    repetitive = (F.col("dup_line_chars") > LINE_CHARS_LIMIT) | (F.col("n_symbols") > SYMBOL_LIMIT * F.col("n_words"))
     for n, limit in NGRAM_LIMITS.items():
         repetitive = repetitive | (F.col(f"dup_{n}gram_chars") > limit)
     return found.withColumn("base_failed", failed).withColumn("kept", ~failed & ~repetitive)
