@@ -26,7 +26,7 @@ from consentlens.functions.events import (
     type_flag,
 )
 from consentlens.functions.token import decode_token, enabled_purpose_count, has_consent
-from consentlens.operators import approx, audit, consent, files, sessions
+from consentlens.operators import approx, audit, consent, files, history, sessions
 from consentlens.operators.columns import flatten_user, select_output_columns
 from consentlens.operators.compare import compare_reports
 from consentlens.operators.dedup import keep_earliest, keep_latest, rank_within_key
@@ -51,6 +51,7 @@ from consentlens.plans.report import (
 from consentlens.plans import configs, incremental
 from consentlens.session import materialize, scratch_path
 from consentlens.sinks.current import overwrite_current_csv, read_current_csv, read_current_lines
+from consentlens.sinks.export import replace_export
 from consentlens.sinks.history import read_history, write_history_snapshot
 from consentlens.sinks.publish import PREVIEW_ROWS, preview, publish_report
 from consentlens.sources import partner_feed
@@ -74,6 +75,13 @@ def _survivors_with_token(spark: SparkSession, root: str) -> DataFrame:
     return survivors_with_consent(consent_events(spark, root), ["user.token"])
 
 
+def _answered_survivors(spark: SparkSession, root: str) -> DataFrame:
+    """Latest copies that carry the token only where it answers a consent request."""
+    token = F.when(type_flag(CONSENT_GIVEN), F.col("user.token"))
+    events = consent_events(spark, root).withColumn("user", F.col("user").withField("token", token))
+    return survivors_with_consent(events, ["user.token"])
+
+
 def _visits(spark: SparkSession, root: str) -> DataFrame:
     """Latest copies for jobs that don't ask for consent: the token isn't even read."""
     return latest_events(consent_events(spark, root), ["country", "id"], [])
@@ -611,3 +619,33 @@ def consent_by_vendor_count(spark: SparkSession, root: str) -> DataFrame:
 def site_grant_trend(spark: SparkSession, root: str) -> DataFrame:
     """Per site and day, the grant rate of consent answers and its change from the previous day."""
     return consent.site_grant_trend(_survivors(spark, root))
+
+
+# --- consent over time --------------------------------------------------------------------
+
+
+def pageview_consent_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per site, pageviews whose token disagrees with the visitor's last answer there."""
+    return history.pageview_consent_audit(_survivors(spark, root))
+
+
+def consent_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Each visitor's periods of allowed purposes on each site."""
+    return history.consent_ledger(_answered_survivors(spark, root))
+
+
+def banner_change_effect(spark: SparkSession, root: str) -> DataFrame:
+    """For every change of a site's consent banner, the grant rate before and after it."""
+    return history.banner_change_effect(_survivors(spark, root), read_table(spark, root, "banner_changes"))
+
+
+def vendor_withdrawal_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Visitors who once allowed a vendor on a site and no longer do."""
+    return history.vendor_withdrawals(_answered_survivors(spark, root))
+
+
+def analytics_consent_export(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Events of visitors who allow analytics, written to ``path`` (by default a new scratch folder) in place of the last export."""
+    path = path or scratch_path(spark, "analytics-export")
+    events = history.events_allowed_for(_answered_survivors(spark, root), "analytics")
+    return spark.read.parquet(replace_export(events, path, root))

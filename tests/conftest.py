@@ -18,6 +18,7 @@ TABLES = (
     "report_configs",
     "report_runs",
     "events",
+    "banner_changes",
 )
 
 
