@@ -48,7 +48,7 @@ from consentlens.plans.report import (
     sort_by_keys,
     survivors_with_consent,
 )
-from consentlens.plans import configs, incremental
+from consentlens.plans import configs, hour_index, incremental
 from consentlens.session import materialize, scratch_path
 from consentlens.sinks.current import overwrite_current_csv, read_current_csv, read_current_lines
 from consentlens.sinks.export import replace_export
@@ -523,6 +523,14 @@ def prepared_events_upsert(spark: SparkSession, root: str) -> DataFrame:
     return incremental.read_latest(spark, store, columns)
 
 
+def event_hour_index(spark: SparkSession, root: str) -> DataFrame:
+    """The index from event id to hour folders, kept file batch by file batch, as after the last batch."""
+    index = scratch_path(spark, "hour-index")
+    read_files = incremental.rows_of_files(consent_events(spark, root))
+    hour_index.index_arrivals(spark, index, read_table(spark, root, "file_arrivals"), read_files)
+    return hour_index.read_index(spark, index)
+
+
 # --- models -------------------------------------------------------------------------------
 
 
