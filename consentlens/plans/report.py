@@ -25,6 +25,7 @@ from consentlens.operators.dedup import keep_latest
 from consentlens.operators.metrics import CONSENT, METRIC_COLUMNS, grouped_consent_metrics, key_column_name
 from consentlens.sinks.history import normalize_root
 from consentlens.sinks.publish import check_current_path, publish_report
+from consentlens.sources.hour_lines import read_events, read_hour_lines
 from consentlens.sources.json_events import read_event_folders
 
 # Grouping keys and output columns of the default report.
@@ -171,6 +172,18 @@ def run_report(
     return sort_by_keys(spark.read.parquet(published.history_path), shown)
 
 
+def raw_feeds_report(spark: SparkSession, roots: Sequence[str], quarantine_path: str) -> DataFrame:
+    """The default report over the raw hour folders of several feeds.
+
+    Lines that aren't events go to the quarantine table (source_file, reason,
+    line), which must not exist yet, and never change the report. An event
+    delivered by several feeds counts once.
+    """
+    events, rejected = read_events(read_hour_lines(spark, *roots))
+    rejected.write.mode("errorifexists").parquet(quarantine_path)
+    return consent_report(events, DEFAULT_GROUPBY_KEY)
+
+
 def republish_current(spark: SparkSession, history_path: str, current_path: str) -> None:
     """Rebuild the current extract from an existing history snapshot."""
     from consentlens.sinks.current import overwrite_current_csv
@@ -186,6 +199,7 @@ __all__ = [
     "consent_report",
     "latest_events",
     "prepare_events",
+    "raw_feeds_report",
     "republish_current",
     "run_report",
     "sort_by_keys",

@@ -53,8 +53,11 @@ def quarantined_lines(parsed: DataFrame) -> DataFrame:
     return parsed.filter(reason.isNotNull()).select("source_file", "line_no", reason.alias("reason"))
 
 
-def as_events(parsed: DataFrame) -> DataFrame:
-    """Accepted lines in the shape of delivered events (``user`` as a struct), ready for the report."""
+def as_events(parsed: DataFrame, datehour: Column | None = None) -> DataFrame:
+    """Accepted lines in the shape of delivered events (``user`` as a struct), ready for the report.
+
+    The hour folder is taken from the file's path unless ``datehour`` is given.
+    """
     p = F.col(PARSED)
     user = F.when(
         p.getField("user_is_object"),
@@ -63,7 +66,7 @@ def as_events(parsed: DataFrame) -> DataFrame:
     return parsed.filter(p.getField("reason").isNull()).select(
         *[p.getField(f).alias(f) for f in EVENT_FIELDS],
         user.alias("user"),
-        datehour_of_file("source_file").alias("datehour"),
+        (datehour_of_file("source_file") if datehour is None else datehour).alias("datehour"),
         "source_file",
     )
 
