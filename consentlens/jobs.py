@@ -340,7 +340,7 @@ def consent_funnel_by_domain_day(spark: SparkSession, root: str) -> DataFrame:
 
 def time_to_consent(spark: SparkSession, root: str) -> DataFrame:
     """Per site, time from first consent request to first answer."""
-    return consent.time_to_consent(_survivors(spark, root))
+    return consent.time_to_consent(_visits(spark, root))
 
 
 def consent_withdrawals(spark: SparkSession, root: str) -> DataFrame:

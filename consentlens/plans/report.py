@@ -43,7 +43,7 @@ DEFAULT_OUTPUT_COLS = (
 )
 # Columns a delivered event must have.
 EVENT_COLUMNS = ("id", "datetime", "domain", "type", "user")
-_TOKEN = "__token"
+_TOKEN, _CHECKSUM = "__token", "__checksum"
 
 
 def latest_events(
@@ -59,9 +59,9 @@ def latest_events(
     and the named other columns; None takes all. ``consent`` adds the consent
     flag, so that callers which need only the flag leave the token behind.
 
-    Copies tied on time are ordered by site, type, visitor, hour folder, consent
-    flag, token and other columns, in this order whichever of them are read:
-    narrow and wide results agree on the survivor.
+    Copies tied on time are ordered by site, type, visitor, hour folder, the
+    token's checksum and other columns, in this order whichever of them are read:
+    narrow and wide results agree on the survivor, and no token is parsed for it.
     """
     require_columns(events, EVENT_COLUMNS)
     members = [m for m in events.schema["user"].dataType.names if user_members is None or m in user_members]
@@ -74,6 +74,8 @@ def latest_events(
     if "datehour" in events.columns:
         columns.append(F.col("datehour"))
     if consent or token:
+        columns.append(F.substring(F.md5(F.col("user.token").cast("binary")), 1, 8).alias(_CHECKSUM))
+    if consent:
         columns.append(has_consent(F.col("user.token")).alias(CONSENT))
     if token:
         columns.append(F.col("user.token").alias(_TOKEN))
