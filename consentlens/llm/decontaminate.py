@@ -71,9 +71,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", te
     if keys.count() <= BROADCAST_WINDOWS:
         keys, asked, wanted, openings = F.broadcast(keys), F.broadcast(asked), F.broadcast(wanted), F.broadcast(openings)
 
+    # Explosions of templates are outer ones: for others Spark derives a filter, which makes all templates a second time
+    # and, where only some documents are wanted, those of all documents.
     named = docs.select(F.struct(F.col(doc_id).alias("id"), F.xxhash64(text).alias("text")).alias("doc"), white(F.col(text)).alias("text"))
-    found = materialize(named.select("doc", F.explode(_windows(template(F.col("text")))).alias("window"))
-                        .withColumn("hash", F.xxhash64("window")).join(keys, "hash", "left_semi").select("doc", "window").distinct())
+    found = materialize(named.select("doc", F.explode_outer(_windows(template(F.col("text")))).alias("window"))
+                        .withColumn("hash", F.xxhash64("window")).where("window is not null").join(keys, "hash", "left_semi").select("doc", "window").distinct())
     held = found.join(asked, "window").select("doc", "item_id", F.lit(1).alias("held"), F.col("opening").cast("int").alias("begun"), F.lit(0).alias("open"))
     maybe = found.join(openings, "window").select("doc", "item_id", F.lit(0).alias("held"), F.lit(0).alias("begun"), F.lit(1).alias("open"))
     likely = materialize(
@@ -103,7 +105,7 @@ def _begun(pairs: DataFrame, docs: DataFrame, openings: DataFrame) -> DataFrame:
     """Those pairs whose document has the item's own first word where its first window has a name."""
     read = docs.join(pairs.select("doc").distinct(), "doc", "left_semi").select(
         "doc", _slots(template(F.col("text"))).alias("template"), _slots(F.col("text")).alias("words"))
-    names = read.select("doc", "template", "words", F.posexplode("template").alias("at", "sign")).where(F.col("sign") == NAME).select(
+    names = read.select("doc", "template", "words", F.posexplode_outer("template").alias("at", "sign")).where(F.col("sign") == NAME).select(
         "doc", F.array_join(F.slice("template", F.col("at") + 1, WINDOW_WORDS), " ").alias("window"), F.lower(F.get("words", "at")).alias("word"))
     return (pairs.join(openings, "item_id").join(names, ["doc", "window", "word"]).select("doc", "item_id").distinct()
             .withColumn("begun", F.lit(1)))
@@ -117,7 +119,7 @@ def _consistency(pairs: DataFrame, docs: DataFrame, items: DataFrame) -> DataFra
         words = rows.withColumn("template", _slots(template(F.col(text)))).withColumn("words", _slots(F.col(text)))
         last = F.size("template") - WINDOW_WORDS
         starts = F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
-        each = words.select("*", F.explode(starts).alias("start")).select(
+        each = words.select("*", F.explode_outer(starts).alias("start")).select(
             "*", F.array_join(F.slice("template", F.col("start") + 1, WINDOW_WORDS), " ").alias("window"))
         return each.select("*", F.explode(F.sequence(F.lit(0), F.lit(WINDOW_WORDS - 1))).alias("place")).where(
             F.get("template", F.col("start") + F.col("place")).isin(NUMBER, NAME, UNIT)).withColumn(

@@ -2,9 +2,14 @@
 
 Of the words that can begin a run of GRAM_WORDS words inside a window of ``min_words``
 words, the one with the smallest hash marks the window, and the run from there on is its
-fingerprint; equal windows have equal ones wherever they stand. Around fingerprints that
-recur all windows are compared, and words of a window that occurred before are deleted.
-A passage is thus found from its first word to its last, whatever lines it is broken into.
+fingerprint; equal windows have equal ones wherever they stand. Fingerprints that recur
+are joined: where all words around one occurred before, its windows are repeated as a
+whole; where only some did, the match is extended word by word in both directions. Words
+of a window that occurred before are deleted. A passage is thus found from its first word
+to its last, whatever lines it is broken into.
+
+Which occurrence is the first is decided by aggregation, and the others are what is left
+when the first ones are taken away from their documents. So no join has a common passage as its key.
 """
 
 from __future__ import annotations
@@ -14,12 +19,14 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from consentlens.session import materialize
+from consentlens.session import scratch_path
 
 #: Words of a passage from which on its later copies go.
 MIN_WORDS = 50
 #: Words behind a fingerprint.
 GRAM_WORDS = 25
+#: Documents and places in them that are broadcast at most, of 30 bytes or less each.
+BROADCAST_VALUES = 1_000_000
 
 
 def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -35,35 +42,51 @@ def _starts(first: Column, last: Column) -> Column:
     return F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<int>"))
 
 
-def _marks(words: Column, min_words: int) -> Column:
-    """Fingerprints of all windows of a text: hash and place of the first word, from 0."""
+def _marks(hashes: Column, min_words: int) -> Column:
+    """Fingerprints of all windows of a text, given its words' hashes.
+
+    ``spot`` packs the place of the fingerprint and the windows that have it (see :func:`_spot`),
+    ``gram`` is the hash of its words, ``context`` that of all words that stand in these windows.
+    """
     gram = min(GRAM_WORDS, min_words)
-    # The place behind the hash lets the first of equal words win.
-    keys = F.transform(words, lambda word, at: F.shiftleft(F.hash(word).cast("long"), 32).bitwiseOR(at.cast("long")))
-    least = _bound(keys, lambda keys: F.array_distinct(F.transform(
-        _starts(F.lit(0), F.size(keys) - min_words), lambda at: F.array_min(F.slice(keys, at + 1, min_words - gram + 1)))))
-    return F.transform(F.transform(least, lambda key: key.bitwiseAND(F.lit(0xFFFFFFFF)).cast("int")),
-                       lambda at: F.struct(F.xxhash64(F.slice(words, at + 1, gram)).alias("hash"), at.alias("at")))
+    ahead = min_words - gram
+    # The place behind the hash lets the first of equal words win. The place of the least key never moves back,
+    # so the windows with one fingerprint follow each other.
+    keys = F.transform(hashes, lambda word, at: F.shiftleft(F.shiftright(word, 32), 32).bitwiseOR(at.cast("long")))
+    least = _bound(keys, lambda keys: F.transform(
+        _starts(F.lit(0), F.size(keys) - min_words), lambda at: F.array_min(F.slice(keys, at + 1, ahead + 1)).bitwiseAND(F.lit(0xFFFFFFFF)).cast("int")))
+    changes = _bound(least, lambda least: F.filter(F.transform(least, lambda at, first: F.struct(at.alias("at"), first.alias("first"))),
+                                                   lambda mark, i: (i == 0) | (F.get(least, i - 1) != mark["at"])))
+
+    def described(mark: Column, following: Column) -> Column:
+        at, first = mark["at"], mark["first"]
+        last = F.coalesce(following["first"], F.size(hashes) - min_words + 1) - 1
+        left = F.least(at, F.lit(ahead))
+        return F.struct(
+            ((first.cast("long") * (ahead + 1) + (at - first)) * (ahead + 1) + (last - first)).alias("spot"),
+            F.xxhash64(F.slice(hashes, at + 1, gram)).alias("gram"),
+            F.xxhash64(left, F.slice(hashes, at - left + 1, left + min_words)).alias("context"))
+
+    return _bound(changes, lambda marks: F.transform(marks, lambda mark, i: described(mark, F.get(marks, i + 1))))
 
 
-def _windows(words: Column, places: Column, min_words: int) -> Column:
-    """Windows that hold a fingerprint at one of the places: hash and place of the first word."""
-    ahead = min_words - min(GRAM_WORDS, min_words)
-    starts = F.array_distinct(F.flatten(F.transform(places, lambda at: _starts(
-        F.greatest(at - ahead, F.lit(0)), F.least(at, F.size(words) - min_words)))))
-    return F.transform(starts, lambda at: F.struct(F.xxhash64(F.slice(words, at + 1, min_words)).alias("hash"), at.alias("at")))
+def _spot(spot: Column, min_words: int) -> Column:
+    """The first and last window of a fingerprint, by their first words."""
+    base = min_words - min(GRAM_WORDS, min_words) + 1
+    first = F.floor(spot / (base * base)).cast("int")
+    return F.struct(first.alias("first"), (first + (spot % base).cast("int")).alias("last"))
 
 
-def _ranges(starts: Column, min_words: int) -> Column:
-    """What windows from these places on cover together: ranges of words, without their end."""
-    apart = lambda one, other: F.coalesce(other - one > min_words, F.lit(True))
+def _ranges(windows: Column, min_words: int) -> Column:
+    """What windows cover together, given as (first, last) of neighbouring ones: ranges of words, without their end."""
+    apart = lambda one, other: F.coalesce(other["first"] - one["last"] > min_words, F.lit(True))
 
-    def joined(starts: Column) -> Column:
-        begin = F.filter(starts, lambda at, i: apart(F.get(starts, i - 1), at))
-        end = F.filter(starts, lambda at, i: apart(at, F.get(starts, i + 1)))
-        return F.zip_with(begin, end, lambda a, b: F.struct(a.alias("start"), (b + min_words).alias("end")))
+    def joined(windows: Column) -> Column:
+        begin = F.filter(windows, lambda w, i: apart(F.get(windows, i - 1), w))
+        end = F.filter(windows, lambda w, i: apart(w, F.get(windows, i + 1)))
+        return F.zip_with(begin, end, lambda a, b: F.struct(a["first"].alias("start"), (b["last"] + min_words).alias("end")))
 
-    return _bound(F.array_sort(starts), joined)
+    return _bound(F.array_sort(windows), joined)
 
 
 def _without(text: Column, ranges: Column) -> Column:
@@ -96,6 +119,19 @@ def _without(text: Column, ranges: Column) -> Column:
     return _bound(F.regexp_extract_all(text, F.lit(r"\s*+\S++(?:\s++\z)?"), F.lit(0)), cut)
 
 
+def _stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written as a table to the shared folder and read back."""
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _joined(texts: DataFrame, found: DataFrame, values: str, how: str = "inner") -> DataFrame:
+    """``texts`` with what was found in them, by ``doc``; texts are moved only if that is too much to broadcast."""
+    rows, size = found.agg(F.count("*"), F.coalesce(F.sum(F.size(values)), F.lit(0))).first()
+    return texts.join(F.broadcast(found) if rows + size <= BROADCAST_VALUES else found, "doc", how)
+
+
 def drop_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` with later copies of passages removed from the texts, and the number of lines that lost
     words, all or some (``removed_lines``, which replaces a column of that name).
@@ -108,31 +144,35 @@ def drop_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str =
     """
     name = F.struct(F.col(doc_id).alias("id"), F.xxhash64(text).alias("text"))
     named = docs.where(F.col(text).isNotNull()).select(name.alias("doc"), F.col(text).alias("text"))
-    marked = materialize(named.select("doc", F.explode(F.transform(F.array(_words(F.col("text"))), lambda words: F.struct(
-        F.size(words).alias("words"), _marks(words, min_words).alias("marks")))).alias("found")).select("doc", "found.*")
-        .where(F.col("words") >= min_words))
-
-    # Of equal texts only the first is compared with others; the rest go whole.
-    texts = marked.groupBy(F.col("doc.text").alias("same")).agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
-    copies = (marked.select("doc", "words").join(texts.where("first < last"), F.col("doc.text") == F.col("same"))
-              .where(F.col("doc") > F.col("first")).groupBy("doc").agg(F.max("words").alias("words"))
-              .select("doc", F.array(F.struct(F.lit(0).alias("start"), F.col("words").alias("end"))).alias("ranges")))
-
-    prints = marked.select(F.col("doc.text").alias("same"), F.explode("marks").alias("mark")).select("same", "mark.*")
-    place = F.struct("same", "at")
-    repeated = prints.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last")
-    places = (prints.join(repeated, "hash", "left_semi").groupBy("same").agg(F.collect_set("at").alias("places"))
-              .join(texts, "same").select(F.col("first").alias("doc"), "places"))
-    windows = materialize(named.join(places, "doc").select("doc", F.explode(F.flatten(F.transform(
-        F.array(_words(F.col("text"))), lambda words: _windows(words, F.col("places"), min_words)))).alias("window")).select("doc", "window.*"))
-    occurrence = F.struct("doc", "at")
-    first = windows.groupBy("hash").agg(F.min(occurrence).alias("first"), F.max(occurrence).alias("last")).where("first < last")
-    later = (windows.join(first, "hash").where(occurrence > F.col("first")).groupBy("doc").agg(F.collect_set("at").alias("starts"))
-             .select("doc", _ranges(F.col("starts"), min_words).alias("ranges")))
-
-    cleaned = (docs.select(F.struct("*").alias("row"), F.col(text).alias("text"), name.alias("doc")).join(later.union(copies), "doc", "left")
-               .select("row", F.when(F.col("ranges").isNotNull(), _without(F.col("text"), F.col("ranges"))).alias("left")))
+    hashes = F.transform(_words(F.col("text")), lambda word: F.xxhash64(word))
+    marked = _stored(named.select("doc", _bound(hashes, lambda hashes: _marks(hashes, min_words)).alias("marks")).where("size(marks) > 0"), "marks")
+
+    # Where all words around a fingerprint occurred before, all its windows go. The others are first of their kind.
+    first = _stored(marked.select("doc", F.explode_outer("marks").alias("mark")).groupBy("mark.context").agg(
+        F.min(F.struct("doc", "mark.spot", "mark.gram")).alias("first")).select("first.*"), "first")
+    lone = first.groupBy("gram").agg(F.count("*").alias("n"), F.min(F.struct("doc", "spot")).alias("first")).where("n = 1").select("first.*")
+    own = first.groupBy("doc").agg(F.collect_list("spot").alias("own"))
+    lone = lone.groupBy("doc").agg(F.collect_list("spot").alias("lone"))
+    none = F.array().cast("array<long>")
+    spots = _stored(marked.select("doc", F.col("marks.spot").alias("spots")).distinct().join(own, "doc", "left").join(lone, "doc", "left").select(
+        "doc", F.array_except("spots", F.coalesce("own", none)).alias("later"),
+        F.array_except(F.coalesce("own", none), F.coalesce("lone", none)).alias("open")), "spots")
+
+    # A fingerprint that occurred before among other words: its matches are extended both ways, window by window.
+    windows = _stored(_joined(named, spots.where("size(open) > 0").select("doc", "open"), "open").select("doc", F.explode_outer(_bound(
+        hashes, lambda hashes: F.flatten(F.transform("open", lambda spot: _bound(_spot(spot, min_words), lambda w: F.transform(
+            F.sequence(w["first"], w["last"]), lambda at: F.struct(F.xxhash64(F.slice(hashes, at + 1, min_words)).alias("hash"), at.alias("at")))))))
+        ).alias("window")).select("doc", "window.*").distinct(), "windows")
+    known = windows.groupBy("hash").agg(F.min(F.struct("doc", "at")).alias("first")).select("first.*")
+    extended = windows.join(known, ["doc", "at"], "left_anti").groupBy("doc").agg(
+        F.collect_list(F.struct(F.col("at").alias("first"), F.col("at").alias("last"))).alias("windows"))
+    later = spots.where("size(later) > 0").select("doc", F.transform("later", lambda spot: _spot(spot, min_words)).alias("windows"))
+    ranges = _stored(later.union(extended).groupBy("doc").agg(F.flatten(F.collect_list("windows")).alias("windows")).select(
+        "doc", _ranges(F.col("windows"), min_words).alias("ranges")), "ranges")
+
+    rows = docs.select(F.struct("*").alias("row"), name.alias("doc"))
+    cleaned = _joined(rows, ranges, "ranges", "left").select(
+        "row", F.when(F.col("ranges").isNotNull(), _without(F.col("row")[text], F.col("ranges"))).alias("left"))
     return cleaned.select(
-        F.col("row").withField(text, F.coalesce("left.text", F.col("row")[text])).alias("row"),
-        F.coalesce("left.lines", F.lit(0)).alias("removed_lines")).select(
-        *[F.col("row")[c].alias(c) for c in docs.columns if c != "removed_lines"], "removed_lines")
+        *[(F.coalesce("left.text", F.col("row")[c]) if c == text else F.col("row")[c]).alias(c) for c in docs.columns if c != "removed_lines"],
+        F.coalesce("left.lines", F.lit(0)).alias("removed_lines"))
