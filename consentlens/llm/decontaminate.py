@@ -61,6 +61,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", te
     than a window can't be told from chance and match nothing, like null or empty
     texts. White space doesn't count. Rows that share an id are told apart while matching; each pair is listed once.
     """
+    found = _leaks(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), benchmark, item_id, item_text, least_overlap)
+    return found.groupBy(F.col("doc.id").alias("doc_id"), "item_id").agg(
+        F.max("overlap").alias("overlap"), F.max("consistent").alias("consistent"))
+
+
+def _leaks(docs: DataFrame, benchmark: DataFrame, item_id: str, item_text: str, least_overlap: float) -> DataFrame:
+    """Pairs (doc, item_id, overlap, consistent), with documents told apart by id and the hash of their text."""
     white = lambda column: F.regexp_replace(column, r"\s+", " ")
     items = benchmark.select(F.col(item_id).alias("item_id"), white(F.col(item_text)).alias("item_text"))
     asked = materialize(items.select("item_id", F.posexplode(_windows(template(F.col("item_text")))).alias("at", "window"))
@@ -73,7 +80,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", te
 
     # Explosions of templates are outer ones: for others Spark derives a filter, which makes all templates a second time
     # and, where only some documents are wanted, those of all documents.
-    named = docs.select(F.struct(F.col(doc_id).alias("id"), F.xxhash64(text).alias("text")).alias("doc"), white(F.col(text)).alias("text"))
+    named = docs.select(F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("text")).alias("doc"), white(F.col("text")).alias("text"))
     found = materialize(named.select("doc", F.explode_outer(_windows(template(F.col("text")))).alias("window"))
                         .withColumn("hash", F.xxhash64("window")).where("window is not null").join(keys, "hash", "left_semi").select("doc", "window").distinct())
     held = found.join(asked, "window").select("doc", "item_id", F.lit(1).alias("held"), F.col("opening").cast("int").alias("begun"), F.lit(0).alias("open"))
@@ -89,8 +96,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", te
 
     consistent = _consistency(pairs, named, items)
     return (pairs.join(consistent, ["doc", "item_id"], "left").withColumn("consistent", F.coalesce("consistent", F.lit(1.0)))
-            .where(F.col("consistent") >= least_overlap)
-            .groupBy(F.col("doc.id").alias("doc_id"), "item_id").agg(F.max("overlap").alias("overlap"), F.max("consistent").alias("consistent")))
+            .where(F.col("consistent") >= least_overlap))
 
 
 def _openings(asked: DataFrame, items: DataFrame) -> DataFrame:
@@ -138,6 +144,7 @@ def _consistency(pairs: DataFrame, docs: DataFrame, items: DataFrame) -> DataFra
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that contain a benchmark item; rows without an id stay."""
-    leaked = find_leaks(docs, benchmark).select(F.col("doc_id").alias("leaked_id")).distinct()
-    return docs.join(leaked, docs["doc_id"] == leaked["leaked_id"], "left_anti")
+    """``docs`` without the documents that contain a benchmark item; others that share their id stay."""
+    leaked = _leaks(docs.select("doc_id", "text"), benchmark, "item_id", "text", LEAST_OVERLAP).select("doc.*").distinct()
+    same = F.col("doc_id").eqNullSafe(leaked["id"]) & (F.xxhash64(docs["text"]) == leaked["text"])
+    return docs.join(leaked, same, "left_anti")

@@ -164,15 +164,19 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     a row without an id takes the component of its fingerprint (null if no row
     in it has an id). Other columns are not read.
     """
-    marked = materialize(with_fingerprints(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), "text",
-                                           shingle_words).select("doc_id", "fingerprint"))
+    return _grouped(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), shingle_words, distance).select(
+        "doc_id", "fingerprint", "component_id")
+
+
+def _grouped(docs: DataFrame, shingle_words: int, distance: int) -> DataFrame:
+    """The rows as (doc_id, text_hash, fingerprint, component_id, root); ``root`` also tells groups apart that share an id."""
+    marked = materialize(with_fingerprints(docs, "text", shingle_words).select("doc_id", F.xxhash64("text").alias("text_hash"), "fingerprint"))
     classes = materialize(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
     roots = connected_components(near_fingerprints(classes.select("fingerprint"), distance))
     classes = (classes.join(roots, F.col("fingerprint") == F.col("node"), "left")
                .select("fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")))
     smallest = classes.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return (marked.join(classes.join(smallest, "root").select("fingerprint", "component_id"), "fingerprint")
-            .select("doc_id", "fingerprint", "component_id"))
+    return marked.join(classes.join(smallest, "root").select("fingerprint", "component_id", "root"), "fingerprint")
 
 
 def fingerprint_hex(value: Column) -> Column:
@@ -183,11 +187,14 @@ def fingerprint_hex(value: Column) -> Column:
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, distance: int = 3) -> DataFrame:
     """``docs`` with one document of each near-duplicate group: the one with the smallest id.
 
-    Rows without an id all stay; of several rows that share the kept id, equal or not, one stays.
+    Rows without an id all stay. Equal rows are one document; documents with different
+    texts under one id are judged each by its own group.
     """
-    groups = near_duplicate_groups(docs, shingle_words=shingle_words, distance=distance)
-    kept = groups.where("doc_id = component_id").groupBy(F.col("doc_id").alias("kept_id")).agg(F.count("*").alias("kept_rows"))
-    single, several = kept.where("kept_rows = 1"), kept.where("kept_rows > 1")
-    single = docs.join(single, docs["doc_id"] == single["kept_id"], "left_semi")
-    repeated = docs.join(several, docs["doc_id"] == several["kept_id"], "left_semi")
-    return single.union(repeated.dropDuplicates(["doc_id"])).union(docs.where("doc_id is null"))
+    groups = _grouped(docs.select("doc_id", "text"), shingle_words, distance).where("doc_id = component_id")
+    kept = groups.groupBy("root", "doc_id", "text_hash").agg(F.count("*").alias("rows")).groupBy("root").agg(
+        F.min(F.struct("doc_id", "text_hash", "rows")).alias("kept")).select("kept.*")
+    chosen = lambda kept: docs.join(kept.select(F.col("doc_id").alias("kept_id"), "text_hash"),
+                                    (F.col("doc_id") == F.col("kept_id")) & (F.xxhash64("text") == F.col("text_hash")), "left_semi")
+    kept = materialize(kept)
+    repeated = chosen(kept.where("rows > 1")).dropDuplicates(["doc_id", "text"])
+    return chosen(kept.where("rows = 1")).union(repeated).union(docs.where("doc_id is null"))

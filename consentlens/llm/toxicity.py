@@ -23,8 +23,10 @@ from pyspark.sql import functions as F
 
 from consentlens.llm.shipping import ship_package
 
-#: At most about so many labelled documents are learned from, and so many words kept.
-TRAINING_DOCS, MODEL_WORDS = 50_000, 200_000
+#: At most about so many labelled documents are learned from; words in fewer of them have no score of their own.
+TRAINING_DOCS, LEAST_DOCS = 50_000, 3
+#: Words whose scores a task remembers at once.
+REMEMBERED = 200_000
 #: Documents that a prior is worth, and letters of a word's beginning.
 PRIOR, STEM = 10, 4
 #: What a word costs in a segment, so that only words above it begin one.
@@ -93,7 +95,7 @@ class _Scores(dict):
         self.model = model
 
     def __missing__(self, word: str) -> float:
-        if len(self) >= MODEL_WORDS:
+        if len(self) >= REMEMBERED:
             self.clear()
         self[word] = value = self.model.score(word) - COST
         return value
@@ -136,13 +138,10 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 
     counted = (sample.where("fold > 0").mapInPandas(counts, "word string, clean long, toxic long").groupBy("word")
                .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")))
-    # Words that toxic texts don't use more than others only add to the cost; the best ones fit in the model.
-    kept = counted.orderBy(F.desc(F.col("toxic") / (F.col("clean") + F.col("toxic") + PRIOR)), "word").limit(MODEL_WORDS)
+    # The sample's size bounds the number of words that so many of its documents use.
+    kept = counted.where((F.col("clean") + F.col("toxic") >= LEAST_DOCS) | (F.col("word") == ""))
     rows = {r["word"]: (r["clean"], r["toxic"]) for r in kept.collect()}
     clean, toxic = rows.pop("", (0, 0))
-    if not toxic or not clean:
-        totals = counted.where("word = ''").first()
-        clean, toxic = (totals["clean"], totals["toxic"]) if totals else (0, 0)
     if not toxic or not clean:
         return ToxicityModel({}, {}, offset=-10.0, slope=0.0)
     base = toxic / (clean + toxic)
@@ -235,5 +234,5 @@ def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without the documents that are more likely toxic than not."""
     model = train(docs, labels.where(~held_out()))
-    rows = docs.select(F.struct("*").alias("row"), F.col("text").alias("text"))
-    return score_documents(rows, model).where("toxicity.score < 0.5").select(*[F.col("row")[c].alias(c) for c in docs.columns])
+    rows = docs.select(F.struct("*").alias("row"))
+    return score_documents(rows, model, "row.text").where("toxicity.score < 0.5").select(*[F.col("row")[c].alias(c) for c in docs.columns])

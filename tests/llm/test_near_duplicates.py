@@ -10,7 +10,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from consentlens.llm import components, embeddings, line_dedup, simhash
+from consentlens.llm import components, decontaminate, embeddings, line_dedup, simhash
 
 DOCS = "doc_id long, text string, runs string, doc int"  # the last two clash with names used inside
 
@@ -176,3 +176,13 @@ def test_lines_stay_apart_around_a_passage_removed_from_inside_them(spark):
     frame = spark.createDataFrame([(i, t, "r", 1) for i, t in docs], DOCS)
     got = {r.doc_id: (r.text, r.removed_lines) for r in line_dedup.drop_repeated_passages(frame).collect()}
     assert got == {1: (docs[0][1], 0), 2: ("a b\nc d\n\n  e", 2), 3: ("p54. f", 1), 4: ("  g\n", 1), 5: ("h i", 1)}
+
+
+def test_unrelated_texts_under_one_id_are_dropped_one_by_one(spark):
+    item = "which of these seven rivers flows through the largest number of different countries today"
+    texts = ["first text about rivers and hills in spring", "another story of ships that sail at night", f"copied here: {item}"]
+    # Made-up rows: one id for all three texts, one of them twice.
+    docs = spark.createDataFrame([(1, t) for t in [*texts, texts[0]]] + [(2, texts[0])], "doc_id long, text string")
+    assert sorted(map(tuple, simhash.drop_near_duplicates(docs).collect())) == sorted((1, t) for t in texts)
+    benchmark = spark.createDataFrame([(9, item)], "item_id long, text string")
+    assert sorted(map(tuple, decontaminate.drop_leaks(docs, benchmark).collect())) == sorted([(1, texts[0])] * 2 + [(1, texts[1]), (2, texts[0])])
