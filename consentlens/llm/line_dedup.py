@@ -145,7 +145,8 @@ def drop_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str =
     name = F.struct(F.col(doc_id).alias("id"), F.xxhash64(text).alias("text"))
     named = docs.where(F.col(text).isNotNull()).select(name.alias("doc"), F.col(text).alias("text"))
     hashes = F.transform(_words(F.col("text")), lambda word: F.xxhash64(word))
-    marked = _stored(named.select("doc", _bound(hashes, lambda hashes: _marks(hashes, min_words)).alias("marks")).where("size(marks) > 0"), "marks")
+    # Filtered only once it is stored: a filter before would make all fingerprints a second time.
+    marked = _stored(named.select("doc", _bound(hashes, lambda hashes: _marks(hashes, min_words)).alias("marks")), "marks").where("size(marks) > 0")
 
     # Where all words around a fingerprint occurred before, all its windows go. The others are first of their kind.
     first = _stored(marked.select("doc", F.explode_outer("marks").alias("mark")).groupBy("mark.context").agg(
