@@ -54,6 +54,7 @@ from consentlens.sinks.current import overwrite_current_csv, read_current_csv, r
 from consentlens.sinks.export import replace_export
 from consentlens.sinks.history import read_history, write_history_snapshot
 from consentlens.sinks.publish import PREVIEW_ROWS, preview, publish_report
+from consentlens.sinks.together import publish_together, read_published, write_snapshot
 from consentlens.sources import partner_feed
 from consentlens.sources.tables import read_table
 
@@ -462,6 +463,7 @@ def partner_feed_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 # Run time and output folders of the publishing jobs below, relative to a scratch folder.
 PUBLISH_RUN_TIME = datetime(2024, 3, 15, 6, 0, 0)
+FIRST_RUN_TIME = datetime(2024, 3, 8, 6, 0, 0)
 HISTORY_FOLDER = "out/hist/"
 CURRENT_FOLDER = "out/current/"
 
@@ -483,6 +485,24 @@ def current_csv_extract(spark: SparkSession, root: str) -> DataFrame:
     return read_current_lines(spark, published.current_path, list(DEFAULT_OUTPUT_COLS))
 
 
+def atomic_publish(spark: SparkSession, root: str) -> DataFrame:
+    """What readers find while the second of two published reports is stopped half-way, and after it was resumed.
+
+    The first report covers the hour folders before :data:`FIRST_RUN_TIME`'s day, the second all of them.
+    """
+    out = scratch_path(spark, "together")
+    events = consent_events(spark, root)
+    early = events.where(F.col("datehour") < FIRST_RUN_TIME.strftime("%Y-%m-%d"))
+    publish_together(consent_report(early, DEFAULT_GROUPBY_KEY), out, FIRST_RUN_TIME)
+    report = consent_report(events, DEFAULT_GROUPBY_KEY)
+    write_snapshot(report, out, PUBLISH_RUN_TIME)
+    stopped, _ = read_published(spark, out)
+    publish_together(report, out, PUBLISH_RUN_TIME)
+    resumed, _ = read_published(spark, out)
+    at = lambda moment, found: found.select(F.lit(moment).alias("moment"), *DEFAULT_OUTPUT_COLS)
+    return at("stopped", stopped).union(at("resumed", resumed))
+
+
 def run_configured_reports(spark: SparkSession, root: str) -> DataFrame:
     """Run every enabled, valid report configuration over the delivered events.
 

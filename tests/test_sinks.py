@@ -109,3 +109,20 @@ def test_inferred_schema_lowercases_mixed_case_keys(spark):
     assert df.columns == ["datetime", "id", "domain", "type", "datehour"]
     assert df.select("id", "datehour").first() == ("e1", "2024-03-01-10")
     assert df.filter(F.col("domain") == "Site.Example").count() == 1
+
+
+def test_readers_never_find_half_a_run(spark):
+    from consentlens.sinks import together
+
+    root = tempfile.mkdtemp(prefix="run-")
+    report = lambda n: spark.createDataFrame([(f"site{i}", n) for i in range(3)], "domain string, pageviews long")
+    first, second = datetime(2024, 3, 8, 6), datetime(2024, 3, 15, 6)
+    found = lambda: [sorted(map(tuple, df.collect())) for df in together.read_published(spark, root)]
+    together.publish_together(report(1), root, first)
+    together.write_snapshot(report(2), root, second)
+    assert found() == [sorted(map(tuple, report(1).collect()))] * 2
+    # The resumed run publishes what its snapshot holds, and only once.
+    together.publish_together(report(3), root, second)
+    together.publish_together(report(4), root, second)
+    assert found() == [sorted(map(tuple, report(2).collect()))] * 2
+    assert together.published_runs(spark, root) == [first, second]
