@@ -14,11 +14,14 @@ when the first ones are taken away from their documents. So no join has a common
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from consentlens.llm.shipping import ship_package
 from consentlens.session import scratch_path
 
 #: Words of a passage from which on its later copies go.
@@ -27,6 +30,10 @@ MIN_WORDS = 50
 GRAM_WORDS = 25
 #: Documents and places in them that are broadcast at most, of 30 bytes or less each.
 BROADCAST_VALUES = 1_000_000
+#: Words whose fingerprints are made at a time; a longer text is taken alone.
+PART_WORDS = 1 << 19
+#: An odd number without pattern, the base of the hashes of runs.
+HASH_BASE = 0x9E3779B97F4A7C15
 
 
 def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -38,36 +45,95 @@ def _words(text: Column) -> Column:
     return F.split(F.trim(text, F.lit(" \t\n\x0b\f\r")), r"\s+")
 
 
-def _starts(first: Column, last: Column) -> Column:
-    return F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<int>"))
+def _run_hashes(words: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function of (starts, ends) that hashes runs of words, equal ones alike wherever they stand.
 
+    The hash is a polynomial of the words' hashes modulo 2**64, taken from running sums.
+    """
+    def powers(base: int) -> np.ndarray:
+        factors = np.full(len(words) + 1, base, np.uint64)
+        factors[0] = 1
+        return np.multiply.accumulate(factors)
+
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words.view(np.uint64) * powers(HASH_BASE)[:-1], dtype=np.uint64)])
+    back = powers(pow(HASH_BASE, -1, 1 << 64))
+
+    def hashed(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        value = (sums[ends] - sums[starts]) * back[starts] + (ends - starts).astype(np.uint64)
+        return ((value ^ (value >> np.uint64(32))) * np.uint64(HASH_BASE)).view(np.int64)
+
+    return hashed
+
+
+def _parts(texts: pa.ListArray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Texts, given as lists of word hashes, in parts of about PART_WORDS words: first text, end, hashes, offsets in them."""
+    offsets, words = texts.offsets.to_numpy().astype(np.int64), texts.values.to_numpy(zero_copy_only=False)
+    first = 0
+    while first < len(texts):
+        end = max(first + 1, int(np.searchsorted(offsets, offsets[first] + PART_WORDS, "right")) - 1)
+        yield first, end, words[offsets[first]:offsets[end]], offsets[first:end + 1] - offsets[first]
+        first = end
 
-def _marks(hashes: Column, min_words: int) -> Column:
-    """Fingerprints of all windows of a text, given its words' hashes.
+
+def _lists(counts: list[np.ndarray], columns: dict[str, list[np.ndarray]]) -> pa.ListArray:
+    """One list of structs for each text, from how many it has and their fields."""
+    offsets = np.concatenate([np.zeros(1, np.int64), np.cumsum(np.concatenate([np.zeros(0, np.int64), *counts]))])
+    fields = [pa.array(np.concatenate([np.zeros(0, np.int64), *parts]), pa.int64()) for parts in columns.values()]
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.StructArray.from_arrays(fields, list(columns)))
+
+
+def fingerprints(texts: pa.ListArray, min_words: int) -> pa.ListArray:
+    """Fingerprints of all windows of each text, given its words' hashes.
 
     ``spot`` packs the place of the fingerprint and the windows that have it (see :func:`_spot`),
     ``gram`` is the hash of its words, ``context`` that of all words that stand in these windows.
     """
     gram = min(GRAM_WORDS, min_words)
-    ahead = min_words - gram
-    # The place behind the hash lets the first of equal words win. The place of the least key never moves back,
-    # so the windows with one fingerprint follow each other.
-    keys = F.transform(hashes, lambda word, at: F.shiftleft(F.shiftright(word, 32), 32).bitwiseOR(at.cast("long")))
-    least = _bound(keys, lambda keys: F.transform(
-        _starts(F.lit(0), F.size(keys) - min_words), lambda at: F.array_min(F.slice(keys, at + 1, ahead + 1)).bitwiseAND(F.lit(0xFFFFFFFF)).cast("int")))
-    changes = _bound(least, lambda least: F.filter(F.transform(least, lambda at, first: F.struct(at.alias("at"), first.alias("first"))),
-                                                   lambda mark, i: (i == 0) | (F.get(least, i - 1) != mark["at"])))
-
-    def described(mark: Column, following: Column) -> Column:
-        at, first = mark["at"], mark["first"]
-        last = F.coalesce(following["first"], F.size(hashes) - min_words + 1) - 1
-        left = F.least(at, F.lit(ahead))
-        return F.struct(
-            ((first.cast("long") * (ahead + 1) + (at - first)) * (ahead + 1) + (last - first)).alias("spot"),
-            F.xxhash64(F.slice(hashes, at + 1, gram)).alias("gram"),
-            F.xxhash64(left, F.slice(hashes, at - left + 1, left + min_words)).alias("context"))
-
-    return _bound(changes, lambda marks: F.transform(marks, lambda mark, i: described(mark, F.get(marks, i + 1))))
+    width = min_words - gram + 1
+    counts, columns = [], {"spot": [], "gram": [], "context": []}
+    for _, _, words, offsets in _parts(texts):
+        text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+        windows = np.flatnonzero(np.arange(len(words)) + min_words <= offsets[text + 1])
+        if not len(windows):
+            counts.append(np.zeros(len(offsets) - 1, np.int64))
+            continue
+        # The place behind the hash lets the first of equal words win. The place of the least key never moves back,
+        # so the windows with one fingerprint follow each other.
+        least = (words >> 32 << 32) | np.arange(len(words))
+        reach = 1
+        while reach < width:
+            step = min(reach, width - reach)
+            least = np.minimum(least[:-step], least[step:])
+            reach += step
+        places = least[windows] & 0xFFFFFFFF
+        new = np.flatnonzero(np.diff(places, prepend=-1))
+        at, first, last = places[new], windows[new], windows[np.append(new[1:], len(windows)) - 1]
+        begin, end = offsets[text[at]], offsets[text[at] + 1]
+        left = np.minimum(at - begin, width - 1)
+        hashed = _run_hashes(words)
+        columns["spot"].append(((first - begin) * width + (at - first)) * width + (last - first))
+        columns["gram"].append(hashed(at, at + gram))
+        columns["context"].append(hashed(at - left, np.minimum(at + min_words, end)) + left)
+        counts.append(np.bincount(text[at], minlength=len(offsets) - 1))
+    return _lists(counts, columns)
+
+
+def windows_of(texts: pa.ListArray, spots: pa.ListArray, min_words: int) -> pa.ListArray:
+    """Hash and first word of every window that has one of the given fingerprints, for each text."""
+    width = min_words - min(GRAM_WORDS, min_words) + 1
+    bounds, packed = spots.offsets.to_numpy(), spots.values.to_numpy(zero_copy_only=False)
+    counts, columns = [], {"hash": [], "at": []}
+    for start, stop, words, offsets in _parts(texts):
+        spot = packed[bounds[start]:bounds[stop]]
+        text = np.repeat(np.arange(stop - start), np.diff(bounds[start:stop + 1]))
+        many = spot % width + 1
+        at = np.repeat(spot // (width * width) - (np.cumsum(many) - many), many) + np.arange(many.sum())
+        text = np.repeat(text, many)
+        place = at + offsets[text]
+        columns["hash"].append(_run_hashes(words)(place, place + min_words))
+        columns["at"].append(at)
+        counts.append(np.bincount(text, minlength=stop - start))
+    return _lists(counts, columns)
 
 
 def _spot(spot: Column, min_words: int) -> Column:
@@ -145,8 +211,18 @@ def drop_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str =
     name = F.struct(F.col(doc_id).alias("id"), F.xxhash64(text).alias("text"))
     named = docs.where(F.col(text).isNotNull()).select(name.alias("doc"), F.col(text).alias("text"))
     hashes = F.transform(_words(F.col("text")), lambda word: F.xxhash64(word))
+    ship_package(docs.sparkSession)
+
+    @F.arrow_udf("array<struct<spot: long, gram: long, context: long>>")
+    def marks(texts: pa.Array) -> pa.Array:
+        return fingerprints(texts, min_words)
+
+    @F.arrow_udf("array<struct<hash: long, at: long>>")
+    def around(texts: pa.Array, spots: pa.Array) -> pa.Array:
+        return windows_of(texts, spots, min_words)
+
     # Filtered only once it is stored: a filter before would make all fingerprints a second time.
-    marked = _stored(named.select("doc", _bound(hashes, lambda hashes: _marks(hashes, min_words)).alias("marks")), "marks").where("size(marks) > 0")
+    marked = _stored(named.select("doc", marks(hashes).alias("marks")), "marks").where("size(marks) > 0")
 
     # Where all words around a fingerprint occurred before, all its windows go. The others are first of their kind.
     first = _stored(marked.select("doc", F.explode_outer("marks").alias("mark")).groupBy("mark.context").agg(
@@ -160,10 +236,9 @@ def drop_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str =
         F.array_except(F.coalesce("own", none), F.coalesce("lone", none)).alias("open")), "spots")
 
     # A fingerprint that occurred before among other words: its matches are extended both ways, window by window.
-    windows = _stored(_joined(named, spots.where("size(open) > 0").select("doc", "open"), "open").select("doc", F.explode_outer(_bound(
-        hashes, lambda hashes: F.flatten(F.transform("open", lambda spot: _bound(_spot(spot, min_words), lambda w: F.transform(
-            F.sequence(w["first"], w["last"]), lambda at: F.struct(F.xxhash64(F.slice(hashes, at + 1, min_words)).alias("hash"), at.alias("at")))))))
-        ).alias("window")).select("doc", "window.*").distinct(), "windows")
+    windows = _stored(_joined(named, spots.where("size(open) > 0").select("doc", "open"), "open").select(
+        "doc", F.explode_outer(around(hashes, F.col("open"))).alias("window")).selectExpr(
+        "doc", "window.hash", "cast(window.at as int) as at").distinct(), "windows")
     known = windows.groupBy("hash").agg(F.min(F.struct("doc", "at")).alias("first")).select("first.*")
     extended = windows.join(known, ["doc", "at"], "left_anti").groupBy("doc").agg(
         F.collect_list(F.struct(F.col("at").alias("first"), F.col("at").alias("last"))).alias("windows"))
