@@ -28,8 +28,8 @@ from consentlens.session import scratch_path
 MIN_WORDS = 50
 #: Words behind a fingerprint.
 GRAM_WORDS = 25
-#: Documents and places in them that are broadcast at most, of 30 bytes or less each.
-BROADCAST_VALUES = 1_000_000
+#: Bits in which documents are noted by their hash, as a power of two; a table of a 64th as many rows is broadcast at most.
+NOTED_BITS = 26
 #: Words whose fingerprints are made at a time; a longer text is taken alone.
 PART_WORDS = 1 << 19
 #: An odd number without pattern, the base of the hashes of runs.
@@ -192,10 +192,16 @@ def _stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _joined(texts: DataFrame, found: DataFrame, values: str, how: str = "inner") -> DataFrame:
-    """``texts`` with what was found in them, by ``doc``; texts are moved only if that is too much to broadcast."""
-    rows, size = found.agg(F.count("*"), F.coalesce(F.sum(F.size(values)), F.lit(0))).first()
-    return texts.join(F.broadcast(found) if rows + size <= BROADCAST_VALUES else found, "doc", how)
+def _noted(texts: DataFrame, found: DataFrame) -> DataFrame:
+    """``texts`` with ``noted``: false only for documents that ``found`` does not have.
+
+    However many documents there are, the table of bits keeps its bound; a full one lets more of them through.
+    """
+    place = F.shiftrightunsigned(F.xxhash64("doc"), 64 - NOTED_BITS)
+    bits = found.select(F.shiftrightunsigned(place, 6).alias("word"), place.bitwiseAND(63).cast("int").alias("bit")).groupBy("word").agg(
+        F.expr("bit_or(shiftleft(1L, bit))").alias("bits"))
+    return texts.withColumn("word", F.shiftrightunsigned(place, 6)).join(F.broadcast(bits), "word", "left").withColumn(
+        "noted", F.coalesce(F.getbit("bits", place.bitwiseAND(63).cast("int")) == 1, F.lit(False))).drop("word", "bits")
 
 
 def drop_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
@@ -236,7 +242,9 @@ def drop_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str =
         F.array_except(F.coalesce("own", none), F.coalesce("lone", none)).alias("open")), "spots")
 
     # A fingerprint that occurred before among other words: its matches are extended both ways, window by window.
-    windows = _stored(_joined(named, spots.where("size(open) > 0").select("doc", "open"), "open").select(
+    # Only texts that have some are moved.
+    opened = spots.where("size(open) > 0").select("doc", "open")
+    windows = _stored(_noted(named, opened).where("noted").join(opened, "doc").select(
         "doc", F.explode_outer(around(hashes, F.col("open"))).alias("window")).selectExpr(
         "doc", "window.hash", "cast(window.at as int) as at").distinct(), "windows")
     known = windows.groupBy("hash").agg(F.min(F.struct("doc", "at")).alias("first")).select("first.*")
@@ -246,9 +254,10 @@ def drop_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str =
     ranges = _stored(later.union(extended).groupBy("doc").agg(F.flatten(F.collect_list("windows")).alias("windows")).select(
         "doc", _ranges(F.col("windows"), min_words).alias("ranges")), "ranges")
 
-    rows = docs.select(F.struct("*").alias("row"), name.alias("doc"))
-    cleaned = _joined(rows, ranges, "ranges", "left").select(
+    rows = _noted(docs.select(F.struct("*").alias("row"), name.alias("doc")), ranges)
+    cleaned = rows.where("noted").join(ranges, "doc", "left").select(
         "row", F.when(F.col("ranges").isNotNull(), _without(F.col("row")[text], F.col("ranges"))).alias("left"))
+    cleaned = cleaned.union(rows.where("not noted").select("row", F.lit(None).cast(cleaned.schema["left"].dataType)))
     return cleaned.select(
         *[(F.coalesce("left.text", F.col("row")[c]) if c == text else F.col("row")[c]).alias(c) for c in docs.columns if c != "removed_lines"],
         F.coalesce("left.lines", F.lit(0)).alias("removed_lines"))
