@@ -145,6 +145,20 @@ def test_shards_are_balanced_and_numbered(spark, law):
     assert sharding.assign_shards(_docs(spark, texts).limit(0), 8, law).count() == 0
 
 
+def test_equal_texts_share_a_shard_unless_they_outweigh_it(spark):
+    draw = random.Random(2)
+    texts = [f"text {i} " * draw.randint(1, 40) for i in range(900) for _ in range(draw.choice([1, 1, 2, 5]))]
+    for many in (0, 3000):  # then also one text with about a third of all bytes
+        rows = sharding.assign_shards(_docs(spark, texts + ["hot " * 40] * many), 8).collect()
+        shards, sizes = defaultdict(set), Counter()
+        for r in rows:
+            shards[(texts + ["hot " * 40] * many)[r.doc_id]].add(r.shard)
+            sizes[r.shard] += r.size
+        assert len(rows) == len(texts) + many
+        assert {t for t, s in shards.items() if len(s) > 1} == ({"hot " * 40} if many else set())
+        assert max(sizes.values()) < 1.03 * min(sizes.values())
+
+
 def test_maximal_segments_equal_brute_force():
     draw = random.Random(4)
     for _ in range(300):
