@@ -115,6 +115,51 @@ def test_articles_without_what_surrounds_them(spark):
     assert (got[50], got[51], got[52], got[53]) == ("Title\nBody", "", "", "just text")
 
 
+def test_menus_and_notices_without_telling_names_are_found_by_alignment(spark):
+    def page(i, host, body):
+        return (i, f"http://{host}/{i}", f"<body><div class='x1'><p>Home</p><p>World</p></div>{body}<div class='x2'><p>All rights</p></div></body>")
+
+    rows = [page(i, "small.example", f"<div><p>Story {i}</p><p>It goes on {i} and on, longer than the rest.</p></div>") for i in range(4)]
+    rows += [page(10 + i, "marked.example", f"<article><p>By our own reporters</p><p>Longer story number {i}</p></article>") for i in range(12)]
+    got = {r.page_id: r.text for r in pages.extract_articles(spark.createDataFrame(rows * 2, "page_id long, url string, html string")).collect()}
+    assert all(got[i] == f"Story {i}\nIt goes on {i} and on, longer than the rest." for i in range(4))
+    assert all(got[10 + i] == f"By our own reporters\nLonger story number {i}" for i in range(12))
+
+
+def test_deep_and_long_pages(spark):
+    deep = "".join(f"<div>level {i}" for i in range(1500))
+    long = "".join(f"<p>line {i}</p>" for i in range(20_000))
+    rows = [(i, "http://odd.example/", f"<body>{html}<p>end {i}</p></body>") for i, html in enumerate([deep, deep, long, long])]
+    frame = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.page_id: r.text.split("\n") for r in pages.extract_articles(frame).collect()}
+    assert got[0] == [f"level {i}" for i in range(1500)] + ["end 0"]
+    assert got[3] == [f"line {i}" for i in range(20_000)] + ["end 3"]
+    assert pages.extract_articles(frame.limit(0)).count() == 0
+
+
+def test_alignment_equals_brute_force():
+    """Most partners between small made-up trees, against trying every choice."""
+    draw = random.Random(8)
+
+    def most(a, b):
+        if not a or not b:
+            return 0
+        end = lambda s: next((k for k in range(1, len(s)) if s[k][0] <= s[0][0]), len(s))
+        i, j = end(a), end(b)
+        return max(most(a[i:], b), most(a, b[j:]), (1 + most(a[1:i], b[1:j]) + most(a[i:], b[j:])) if a[0] == b[0] else 0)
+
+    def tree():
+        depths = [1]
+        for _ in range(draw.randint(0, 6)):
+            depths.append(draw.randint(1, depths[-1] + 1))
+        return tuple((d, draw.choice("pq")) for d in depths)
+
+    for _ in range(300):
+        one, other = tree(), tree()
+        partners = [p for p in pages.align(one, other) if p >= 0]
+        assert len(partners) == most(one, other) and partners == sorted(set(partners))
+
+
 def test_names_of_elements_around_the_text_do_not_hide_it():
     def kept(html):
         return [text for _, _, text, _, skipped in pages.page_blocks(html) if not skipped]
