@@ -26,7 +26,7 @@ from consentlens.functions.events import (
     type_flag,
 )
 from consentlens.functions.token import decode_token, enabled_purpose_count, has_consent
-from consentlens.operators import approx, audit, consent, files, history, sessions
+from consentlens.operators import approx, audit, banners, consent, files, history, retention, sessions
 from consentlens.operators.columns import flatten_user, select_output_columns
 from consentlens.operators.compare import compare_reports
 from consentlens.operators.dedup import keep_earliest, keep_latest, rank_within_key
@@ -667,6 +667,16 @@ def banner_change_effect(spark: SparkSession, root: str) -> DataFrame:
     return history.banner_change_effect(_survivors(spark, root), read_table(spark, root, "banner_changes"))
 
 
+def banner_outages(spark: SparkSession, root: str) -> DataFrame:
+    """Stretches of hours in which a site's pages were viewed but nobody was asked for consent."""
+    return banners.banner_outages(_visits(spark, root))
+
+
+def retention_by_consent(spark: SparkSession, root: str) -> DataFrame:
+    """Per site, visitors who come back on later days after granting and after refusing consent."""
+    return retention.retention_by_consent(_survivors(spark, root))
+
+
 def vendor_withdrawal_notices(spark: SparkSession, root: str) -> DataFrame:
     """Visitors who once allowed a vendor on a site and no longer do."""
     return history.vendor_withdrawals(_answered_survivors(spark, root))
