@@ -237,16 +237,16 @@ def drop_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str =
     own = first.groupBy("doc").agg(F.collect_list("spot").alias("own"))
     lone = lone.groupBy("doc").agg(F.collect_list("spot").alias("lone"))
     none = F.array().cast("array<long>")
-    spots = _stored(marked.select("doc", F.col("marks.spot").alias("spots")).distinct().join(own, "doc", "left").join(lone, "doc", "left").select(
+    spots = _stored(marked.select("doc", F.col("marks.spot").alias("spots")).dropDuplicates(["doc"]).join(own, "doc", "left").join(lone, "doc", "left").select(
         "doc", F.array_except("spots", F.coalesce("own", none)).alias("later"),
         F.array_except(F.coalesce("own", none), F.coalesce("lone", none)).alias("open")), "spots")
 
     # A fingerprint that occurred before among other words: its matches are extended both ways, window by window.
     # Only texts that have some are moved.
     opened = spots.where("size(open) > 0").select("doc", "open")
-    windows = _stored(_noted(named, opened).where("noted").join(opened, "doc").select(
+    windows = _stored(_noted(named, opened).where("noted").dropDuplicates(["doc"]).join(opened, "doc").select(
         "doc", F.explode_outer(around(hashes, F.col("open"))).alias("window")).selectExpr(
-        "doc", "window.hash", "cast(window.at as int) as at").distinct(), "windows")
+        "doc", "window.hash", "cast(window.at as int) as at"), "windows")
     known = windows.groupBy("hash").agg(F.min(F.struct("doc", "at")).alias("first")).select("first.*")
     extended = windows.join(known, ["doc", "at"], "left_anti").groupBy("doc").agg(
         F.collect_list(F.struct(F.col("at").alias("first"), F.col("at").alias("last"))).alias("windows"))
