@@ -11,6 +11,7 @@ placed first, one by one. Only a text whose copies outweigh a whole shard is div
 from __future__ import annotations
 
 import heapq
+import json
 import math
 
 from pyspark.sql import Column, DataFrame, Window
@@ -59,7 +60,7 @@ def _placed(units: DataFrame, total: int, count: int, shards: int) -> DataFrame:
     for key, unit, weight in units.where(large).select("key", "unit", "weight").orderBy(F.desc("weight"), "key", "unit").collect():
         least, shard = heapq.heappop(filled)
         heapq.heappush(filled, (least + weight, shard))
-        placed.append((key, unit, shard))
+        placed.append({"key": key, "unit": unit, "shard": shard})
     room = [max(0.0, share - w) for w, _ in sorted(filled, key=lambda x: x[1])]
     rest = total - sum(w for w, _ in filled)
     ends = [rest * sum(room[:s + 1]) / max(sum(room), 1) for s in range(shards - 1)]
@@ -79,8 +80,8 @@ def _placed(units: DataFrame, total: int, count: int, shards: int) -> DataFrame:
     shard = sum((F.when(middle >= end, 1).otherwise(0) for end in ends), F.lit(0))
     small = small.withColumn("up_to", F.sum("weight").over(bucket)).join(starts, ["range", "part"]).select(
         "key", "unit", "range", "part", shard.cast("int").alias("shard"))
-    alone = units.sparkSession.createDataFrame(placed, "key long, unit long, shard int")
-    return small.union(alone.select("key", "unit", F.lit(-1), F.lit(0), "shard"))
+    alone = F.from_json(F.lit(json.dumps(placed)), "array<struct<key: long, unit: long, shard: int>>")
+    return small.union(units.sparkSession.range(1).select(F.inline(alone)).select("key", "unit", F.lit(-1), F.lit(0), "shard"))
 
 
 def assign_shards(docs: DataFrame, shards: int = 8, law: str = "bytes", doc_id: str = "doc_id", text: str = "text") -> DataFrame:
