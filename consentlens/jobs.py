@@ -26,7 +26,7 @@ from consentlens.functions.events import (
     type_flag,
 )
 from consentlens.functions.token import decode_token, enabled_purpose_count, has_consent
-from consentlens.operators import approx, audit, banners, consent, files, history, retention, sessions
+from consentlens.operators import approx, audit, banners, consent, disclosure, files, history, retention, sessions, sharing
 from consentlens.operators.columns import flatten_user, select_output_columns
 from consentlens.operators.compare import compare_reports
 from consentlens.operators.dedup import keep_earliest, keep_latest, rank_within_key
@@ -48,7 +48,7 @@ from consentlens.plans.report import (
     sort_by_keys,
     survivors_with_consent,
 )
-from consentlens.plans import configs, hour_index, incremental
+from consentlens.plans import configs, hour_index, incremental, rebuild
 from consentlens.session import materialize, scratch_path
 from consentlens.sinks.current import overwrite_current_csv, read_current_csv, read_current_lines
 from consentlens.sinks.export import replace_export
@@ -58,6 +58,8 @@ from consentlens.sinks.together import publish_together, read_published, write_s
 from consentlens.sources import partner_feed
 from consentlens.sources.tables import read_table
 
+# Name of the default report's configuration.
+DEFAULT_CONFIG = "hourly_site_country"
 REPORT_KEYS = ["datehour", "domain", "user_country"]
 PARTNER_EVENT_SCHEMA = ", ".join(f"{c} {'bigint' if c == 'line_no' else 'string'}" for c in partner_feed.EVENT_COLUMNS)
 
@@ -419,6 +421,18 @@ def history_snapshot_paths(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def rebuild_missing_history(spark: SparkSession, root: str, reports_root: str | None = None) -> DataFrame:
+    """History snapshots that failed runs of the default report never wrote, each as of its run time.
+
+    They are written to the configured history folder under ``reports_root``, by default a new scratch folder.
+    """
+    out = reports_root or scratch_path(spark, "rebuilt-history")
+    return rebuild.rebuild_missing_history(
+        spark, read_table(spark, root, "report_runs"), read_table(spark, root, "report_configs"), DEFAULT_CONFIG,
+        consent_events(spark, root), read_table(spark, root, "file_arrivals"), lambda p: out + "/" + p.lstrip("/"),
+    )
+
+
 # --- the partner feed ---------------------------------------------------------------------
 
 
@@ -677,6 +691,16 @@ def retention_by_consent(spark: SparkSession, root: str) -> DataFrame:
     return retention.retention_by_consent(_survivors(spark, root))
 
 
+def consent_sharing_gain(spark: SparkSession, root: str) -> DataFrame:
+    """For each pair of sites, common visitors and the consent requests that a shared answer would have saved."""
+    return sharing.consent_sharing_gain(_visits(spark, root))
+
+
+def public_consent_report(spark: SparkSession, root: str) -> DataFrame:
+    """Daily consent metrics for the public, in groups of at least ten visitors."""
+    return disclosure.public_consent_report(_survivors(spark, root))
+
+
 def vendor_withdrawal_notices(spark: SparkSession, root: str) -> DataFrame:
     """Visitors who once allowed a vendor on a site and no longer do."""
     return history.vendor_withdrawals(_answered_survivors(spark, root))

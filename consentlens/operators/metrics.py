@@ -100,6 +100,28 @@ def grouped_consent_metrics(
     return events.groupBy(*key_columns(keys)).agg(*consent_metric_columns(consent_col, user_col))
 
 
+def visitor_counts(events: DataFrame, keys: Sequence[str | Column], consent: Column | str = CONSENT) -> DataFrame:
+    """The five counts per group of ``keys`` and ``visitor`` (null for events without one).
+
+    Counts of a group may be summed to coarser groups, and visitors counted anew there.
+    """
+    consent_col = F.col(consent) if isinstance(consent, str) else consent
+    return events.groupBy(*key_columns(keys), F.col("user.id").alias("visitor")).agg(
+        *consent_metric_columns(consent_col)[:len(COUNT_METRICS)])
+
+
+def summed_counts() -> list[Column]:
+    """Sums of the five counts, under their own names."""
+    return [F.sum(m).cast("bigint").alias(m) for m in COUNT_METRICS]
+
+
+def visitor_metrics(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The six metrics per group of ``keys`` from rows of :func:`visitor_counts`; a visitor may have several rows."""
+    visitors = F.count_distinct(F.when(F.col("pageviews") > 0, F.col("visitor")))
+    sums = counts.groupBy(*keys).agg(*summed_counts(), visitors.alias("__visitors"))
+    return sums.select(*keys, *COUNT_METRICS, F.try_divide("pageviews", "__visitors").alias("avg_pageviews_per_user"))
+
+
 # Labels of the rollup levels, by Spark's grouping id over (hour, site, country).
 _LEVELS = {0: "country", 1: "domain", 3: "hour", 7: "total"}
 
@@ -116,19 +138,12 @@ def consent_metrics_with_subtotals(
     key is null.
     """
     consent_col = F.col(consent) if isinstance(consent, str) else consent
-    keys = key_columns(["datehour", "domain", "user.country"])
-    per_visitor = events.groupBy(*keys, F.col("user.id").alias("__uid")).agg(
-        count_events(PAGEVIEW).alias("pageviews"),
-        count_events(PAGEVIEW, consent_col).alias("pageviews_with_consent"),
-        count_events(CONSENT_ASKED).alias("consents_asked"),
-        count_events(CONSENT_GIVEN).alias("consents_given"),
-        count_events(CONSENT_GIVEN, consent_col).alias("consents_given_with_consent"),
-    )
+    keys = ["datehour", "domain", "user.country"]
+    per_visitor = visitor_counts(events, keys, consent_col)
     gid = "__gid"
-    sums = [F.sum(m).cast("bigint").alias(m) for m in COUNT_METRICS]
-    visitors = F.count_distinct(F.when(F.col("pageviews") > 0, F.col("__uid")))
+    visitors = F.count_distinct(F.when(F.col("pageviews") > 0, F.col("visitor")))
     agg = per_visitor.rollup("datehour", "domain", "user_country").agg(
-        *sums, visitors.alias("__visitors"), F.grouping_id().alias(gid)
+        *summed_counts(), visitors.alias("__visitors"), F.grouping_id().alias(gid)
     )
     level = F.lit(None).cast("string")
     for code, name in _LEVELS.items():

@@ -42,6 +42,13 @@ def _with_slash(c: Column) -> Column:
     return F.when(c.endswith("/"), c).otherwise(F.concat(c, F.lit("/")))
 
 
+def _history_path() -> Column:
+    """Snapshot folder of a run, from its configuration's ``hist_path`` and its ``started_at``."""
+    return F.concat(
+        _with_slash(F.col("hist_path")), F.date_format("started_at", "'year='yyyy'/month='MM'/day='dd'/'HHmmss")
+    )
+
+
 def _overlaps(a: Column, b: Column) -> Column:
     return a.startswith(b) | b.startswith(a)
 
@@ -80,16 +87,26 @@ def history_snapshot_paths(runs: DataFrame, configs: DataFrame) -> DataFrame:
     """
     wrote = runs.filter(F.col("wrote_history") == F.lit(True)).select("run_id", "config_name", "started_at")
     joined = wrote.join(configs.select("config_name", "hist_path"), "config_name")
-    path = F.concat(
-        _with_slash(F.col("hist_path")), F.date_format("started_at", "'year='yyyy'/month='MM'/day='dd'/'HHmmss")
-    )
-    with_path = joined.select("run_id", "config_name", path.alias("history_path"))
+    with_path = joined.select("run_id", "config_name", _history_path().alias("history_path"))
     per_path = with_path.groupBy("history_path").agg(F.count(F.lit(1)).alias("__runs"))
     return with_path.join(per_path, "history_path").select(
         "run_id", "config_name", "history_path", (F.col("__runs") > 1).alias("collides")
     )
 
 
+def missing_snapshots(runs: DataFrame, configs: DataFrame, config_name: str) -> DataFrame:
+    """Snapshots that runs of a configuration should have written and no run wrote: (run_at, history_path).
+
+    ``run_at`` is the start of the run in whole seconds, which name the folder; runs
+    with the same folder share one snapshot.
+    """
+    unwritten = runs.where((F.col("config_name") == config_name) & ~F.coalesce("wrote_history", F.lit(False)))
+    run_at = F.substring(F.col("started_at").cast("string"), 1, 19).cast("timestamp_ntz")
+    expected = unwritten.join(configs.select("config_name", "hist_path"), "config_name").select(
+        run_at.alias("run_at"), _history_path().alias("history_path")).distinct()
+    return expected.join(history_snapshot_paths(runs, configs), "history_path", "left_anti").select("run_at", "history_path")
+
+
 def resume_stopped_runs(runs: DataFrame) -> DataFrame:
     """Configurations whose last run did not succeed, with the restart action.
 
@@ -125,7 +142,7 @@ def run_configured_reports(
     for those that ran. Configurations sharing an event root share one
     deduplicated, persisted event set, narrowed to the event fields and the
     columns their keys read. A failing configuration does not stop
-    the others; it is reported as ``failed``.
+    the others; once they are done, an error names those that failed.
 
     Each run is named by its own start time (``run_time`` for the first when
     given). Two configurations sharing a history root never reuse a snapshot
@@ -183,6 +200,7 @@ __all__ = [
     "ALLOWED_KEYS",
     "config_problems",
     "history_snapshot_paths",
+    "missing_snapshots",
     "resume_stopped_runs",
     "resume_runs",
     "run_configured_reports",
@@ -206,18 +224,15 @@ def resume_runs(
     If that snapshot is not complete on storage, the configuration is rerun
     instead. ``rerun``: the configuration runs again over all input (when it
     is enabled and valid). Returns ``config_name``, ``action`` and ``outcome``
-    (``republished``, ``ran``, ``invalid``, ``skipped`` or ``failed``).
+    (``republished``, ``ran``, ``invalid`` or ``skipped``).
     """
     from consentlens.plans.report import republish_current
     from consentlens.session import path_exists
 
     decisions = resume_stopped_runs(runs).join(runs.select("run_id", "started_at"), "run_id")
     decisions = decisions.join(configs.select("config_name", "hist_path", "current_path"), "config_name", "left")
-    path = F.concat(
-        _with_slash(F.col("hist_path")), F.date_format("started_at", "'year='yyyy'/month='MM'/day='dd'/'HHmmss")
-    )
     # One row per configuration with an unfinished last run: control data.
-    rows = decisions.select("config_name", "action", path.alias("snapshot"), "current_path").collect()
+    rows = decisions.select("config_name", "action", _history_path().alias("snapshot"), "current_path").collect()
     results, rerun = [], []
     for row in sorted(rows, key=lambda r: r["config_name"]):
         snapshot = resolve_path(row["snapshot"]) if row["snapshot"] else None

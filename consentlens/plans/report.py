@@ -63,8 +63,25 @@ def latest_events(
     token's checksum and other columns, in this order whichever of them are read:
     narrow and wide results agree on the survivor, and no token is parsed for it.
     """
+    members = _user_members(events, user_members)
+    token = "token" in members
+    latest = keep_latest(narrow_events(events, user_members, other_columns, consent), ["id"], ["datetime"])
+    if token:
+        latest = latest.withColumn("user", _user_struct(
+            [F.col(_TOKEN).alias("token") if m == "token" else F.col(f"user.{m}") for m in members]))
+    kept = [c for c in events.columns if c in latest.columns and c != CONSENT]
+    return latest.select(*kept, *([CONSENT] if consent else []))
+
+
+def narrow_events(
+    events: DataFrame,
+    user_members: Collection[str] | None = None,
+    other_columns: Collection[str] | None = None,
+    consent: bool = False,
+) -> DataFrame:
+    """What :func:`latest_events` moves of every delivered row, in the order that decides between copies tied on time."""
     require_columns(events, EVENT_COLUMNS)
-    members = [m for m in events.schema["user"].dataType.names if user_members is None or m in user_members]
+    members = _user_members(events, user_members)
     others = [c for c in events.columns if c not in (*EVENT_COLUMNS, "datehour")
               and (other_columns is None or c in other_columns)]
     token = "token" in members
@@ -79,12 +96,11 @@ def latest_events(
         columns.append(has_consent(F.col("user.token")).alias(CONSENT))
     if token:
         columns.append(F.col("user.token").alias(_TOKEN))
-    latest = keep_latest(events.select(*columns, *others), ["id"], ["datetime"])
-    if token:
-        latest = latest.withColumn("user", _user_struct(
-            [F.col(_TOKEN).alias("token") if m == "token" else F.col(f"user.{m}") for m in members]))
-    kept = [c for c in events.columns if c in latest.columns and c != CONSENT]
-    return latest.select(*kept, *([CONSENT] if consent else []))
+    return events.select(*columns, *others)
+
+
+def _user_members(events: DataFrame, wanted: Collection[str] | None) -> list[str]:
+    return [m for m in events.schema["user"].dataType.names if wanted is None or m in wanted]
 
 
 def _user_struct(members: list[Column]) -> Column:
