@@ -71,6 +71,18 @@ def test_first_arrival_is_kept_once_across_restarts(spark):
     assert spark.read.parquet(f"{out}/out").count() == 4
 
 
+def test_first_arrival_within_a_micro_batch_goes_by_the_arrival_column(spark):
+    out = tempfile.mkdtemp(prefix="run-")
+    # Made-up deliveries: the file read first holds the later arrivals.
+    for i, arrival in enumerate((5, 2)):
+        rows = events_df(spark, [event(e, "2024-03-01 10:00:00", source_file=f"f{arrival}") for e in ["e1", None, f"only{i}"] * 2])
+        _write_file(spark, rows.withColumn("arrival", F.lit(arrival)), f"{out}/in", f"f{i}", 1_600_000_000 + i)
+    stream = spark.readStream.schema(f"{EVENT_DDL}, arrival int").parquet(f"{out}/in/*/")
+    start_first_arrivals(stream, f"{out}/out", f"{out}/ckpt", arrival="arrival").awaitTermination()
+    got = sorted((str(r.id), r.source_file) for r in spark.read.parquet(f"{out}/out").collect())
+    assert got == [("None", "f2"), ("e1", "f2"), ("only0", "f5"), ("only1", "f2")]
+
+
 def test_hourly_counts_drop_rows_behind_the_watermark(spark):
     out = tempfile.mkdtemp(prefix="run-")
     # One file per micro-batch. A row is dropped when its time is older than the watermark of the
