@@ -40,8 +40,6 @@ CLOSES = {"li": "li", "dt": "dd", "dd": "dt", "tr": "tr", "td": "td", "th": "th"
 
 #: A node is template if it says the same in this part of a host's different articles, and in one article more for certainty.
 TEMPLATE_SHARE = 0.5
-#: Pairs of siblings compared for the best order-keeping match; longer lists are matched from both ends.
-SIBLING_PAIRS = 1_000_000
 #: Blocks of a page whose alignment is remembered for pages of the same shape.
 REMEMBERED_BLOCKS = 500
 #: Up to so many hosts their templates are broadcast; more are joined by a shuffle.
@@ -152,40 +150,49 @@ def align(page: Shape, reference: Shape) -> tuple[int, ...]:
     def below(i: int, i_end: int, j: int, j_end: int) -> tuple[list, list]:
         return children(page, i + 1, i_end), children(reference, j + 1, j_end)
 
-    def from_ends(a: list[tuple[int, int]], b: list[tuple[int, int]]):
-        """Siblings with equal names from the front, then from the back."""
-        size, pairs, front = 0, None, 0
-        shorter = min(len(a), len(b))
-        same = lambda k, m: page[a[k][0]] == reference[b[m][0]]
-        while front < shorter and same(front, front):
-            front += 1
-        back = 0
-        while back < shorter - front and same(-1 - back, -1 - back):
-            back += 1
-        for k in (*range(front), *range(-back, 0)):
-            more, inner = (yield below(*a[k], *b[k])) if a[k][1] - a[k][0] > 1 else (0, None)
-            size, pairs = size + more + 1, (pairs, (a[k][0], b[k][0]), inner)
-        return size, pairs
-
     def match(a: list[tuple[int, int]], b: list[tuple[int, int]]):
         """Most partners between two lists of siblings and everything below them, as (number, linked pairs).
 
         Yields the lists below two siblings and is sent their match.
         """
-        if len(a) * len(b) > SIBLING_PAIRS:
-            return (yield from from_ends(a, b))
-        above: list[tuple] = [(0, None)] * (len(b) + 1)
+        same = lambda k: page[a[k][0]:a[k][1]] == reference[b[k][0]:b[k][1]]
+        front = back = size = 0
+        pairs, shorter = None, min(len(a), len(b))
+        # Equal elements at either end are partners in some best match, with all that is below them.
+        while front < shorter and same(front):
+            front += 1
+        while back < shorter - front and same(-1 - back):
+            back += 1
+        for k in (*range(front), *range(-back, 0)):
+            i, end = a[k]
+            size, pairs = size + end - i, (pairs, (i, b[k][0], end - i), None)
+        a, b = a[front:len(a) - back], b[front:len(b) - back]
+
+        # One byte for each pair of siblings tells how the best match up to it came about.
+        skip_page, skip_reference, partners = range(3)
+        steps, inners, above = [], {}, [0] * (len(b) + 1)
         for i, i_end in a:
-            row: list[tuple] = [(0, None)]
+            row, step = [0], bytearray(len(b))
             for k, (j, j_end) in enumerate(b):
-                best = above[k + 1] if above[k + 1][0] >= row[k][0] else row[k]
+                best, how = (above[k + 1], skip_page) if above[k + 1] >= row[k] else (row[k], skip_reference)
                 if page[i] == reference[j]:
-                    size, inner = (yield below(i, i_end, j, j_end)) if i_end - i > 1 and j_end - j > 1 else (0, None)
-                    if above[k][0] + size + 1 > best[0]:
-                        best = (above[k][0] + size + 1, (above[k][1], (i, j), inner))
+                    more, inner = (yield below(i, i_end, j, j_end)) if i_end - i > 1 and j_end - j > 1 else (0, None)
+                    if above[k] + more + 1 > best:
+                        best, how = above[k] + more + 1, partners
+                        if inner:
+                            inners[i, j] = inner
                 row.append(best)
+                step[k] = how
+            steps.append(step)
             above = row
-        return above[-1]
+        m, n = len(a), len(b)
+        while m and n:
+            how = steps[m - 1][n - 1]
+            if how == partners:
+                i, j = a[m - 1][0], b[n - 1][0]
+                pairs = (pairs, (i, j, 1), inners.get((i, j)))
+            m, n = m - (how != skip_reference), n - (how != skip_page)
+        return size + above[-1], pairs
 
     open_matches, found = [match(children(page, 0, len(page)), children(reference, 0, len(reference)))], None
     while open_matches:
@@ -200,8 +207,8 @@ def align(page: Shape, reference: Shape) -> tuple[int, ...]:
     while links:
         link = links.pop()
         if link:
-            earlier, (i, j), inner = link
-            partner[i] = j
+            earlier, (i, j, length), inner = link
+            partner[i:i + length] = range(j, j + length)
             links += [earlier, inner]
     return tuple(partner)
 

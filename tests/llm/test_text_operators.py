@@ -160,6 +160,12 @@ def test_alignment_equals_brute_force():
         assert len(partners) == most(one, other) and partners == sorted(set(partners))
 
 
+def test_long_lists_of_siblings_are_aligned_as_well_as_short_ones():
+    for length in (3, 1000):
+        page, reference = ([(1, tag) for tag in (first, *["p"] * length, last)] for first, last in (("h1", "ul"), ("h2", "ol")))
+        assert pages.align(tuple(page), tuple(reference)) == (-1, *range(1, length + 1), -1)
+
+
 def test_names_of_elements_around_the_text_do_not_hide_it():
     def kept(html):
         return [text for _, _, text, _, skipped in pages.page_blocks(html) if not skipped]
