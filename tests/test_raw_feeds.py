@@ -101,3 +101,14 @@ def test_a_stopped_erasure_is_completed_by_the_next(spark, monkeypatch):
     nobody = asked.where("false")
     assert erasure.erase_visitors(spark, store, nobody) == []
     assert {r.id for r in spark.read.parquet(store).collect()} == {"b", "c", "d", "e"}
+
+
+def test_erasure_leaves_few_files_in_an_hour(spark):
+    store = f"{tempfile.mkdtemp(prefix='run-')}/events"
+    # Made-up deliveries in many files of one hour.
+    rows = [event(f"e{i}", "2024-03-01 10:00:00", uid=f"u{i % 8}") for i in range(64)]
+    events_df(spark, rows).repartition(16).write.partitionBy("datehour").parquet(store)
+    asked = spark.createDataFrame([("u0",)], "user_id string")
+    assert erasure.erase_visitors(spark, store, asked) == ["2024-03-01-10"]
+    assert len(glob.glob(f"{store}/datehour=*/*.parquet")) == 1
+    assert spark.read.parquet(store).count() == 56
