@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from consentlens.plans.incremental import EventStore, read_metrics
 from consentlens.plans.report import DEFAULT_OUTPUT_COLS, consent_report
 from consentlens.streaming.dedup import start_first_arrivals
-from consentlens.streaming.hourly import read_hourly_counts, start_hourly_counts
+from consentlens.streaming.hourly import STATE_PARTITIONS, read_hourly_counts, start_hourly_counts
 from consentlens.streaming.ingest import read_ingested_events, read_quarantine, start_partner_ingest
 from consentlens.streaming.report import start_streaming_report
 from tests.conftest import EVENT_DDL, assert_same_rows, event, events_df
@@ -102,6 +102,15 @@ def test_hourly_counts_drop_rows_behind_the_watermark(spark):
     assert got == {"2024-03-01-10": 5, "2024-03-01-14": 1, "2024-03-01-18": 1, "2024-03-01-20": 1, "2024-03-01-23": 1}
 
 
+def test_hourly_counts_keep_their_small_state_in_few_partitions(spark):
+    out = tempfile.mkdtemp(prefix="run-")
+    _write_file(spark, events_df(spark, [event("a", "2024-03-01 10:00:00")]), f"{out}/in", "f0", 1_600_000_000)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    start_hourly_counts(_stream(spark, f"{out}/in"), f"{out}/out", f"{out}/ckpt").awaitTermination()
+    assert len([name for name in os.listdir(f"{out}/ckpt/state/0") if name.isdigit()]) == STATE_PARTITIONS < int(before)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
 def test_partner_ingest_lands_each_line_once(spark):
     out = tempfile.mkdtemp(prefix="run-")
     schema = "source_file string, line_no bigint, line string"
