@@ -31,7 +31,7 @@ GRAM_WORDS = 25
 #: Bits in which documents are noted by their hash, as a power of two; a table of a 64th as many rows is broadcast at most.
 NOTED_BITS = 26
 #: Words whose fingerprints are made at a time; a longer text is taken alone.
-PART_WORDS = 1 << 19
+PART_WORDS = 1 << 16
 #: An odd number without pattern, the base of the hashes of runs.
 HASH_BASE = 0x9E3779B97F4A7C15
 

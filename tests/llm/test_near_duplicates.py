@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import math
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -124,6 +126,19 @@ def test_later_copies_of_passages_go_and_short_ones_stay(spark):
     assert line_dedup.drop_repeated_passages(frame.limit(0)).count() == 0
 
 
+def test_fingerprints_of_many_texts_take_little_more_memory_than_their_words():
+    words = np.random.default_rng(1).integers(-2**62, 2**62, 600_000)
+    texts = pa.ListArray.from_arrays(pa.array(range(0, len(words) + 1, 300), pa.int32()), pa.array(words))
+    tracemalloc.start()
+    try:
+        found = line_dedup.fingerprints(texts, 50)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(found) == len(texts)
+    assert peak < 4 * words.nbytes
+
+
 def test_passages_equal_brute_force_where_parts_of_them_occur_elsewhere(spark):
     """Made-up texts of few different lines: parts of a passage first occur in other surroundings."""
     chance = random.Random(5)
