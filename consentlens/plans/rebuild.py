@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from consentlens.operators.dedup import keep_latest, tie_break_columns
-from consentlens.operators.metrics import COUNT_METRICS, CONSENT, visitor_counts, visitor_metrics
+from consentlens.operators.metrics import COUNT_METRICS, CONSENT, summed_counts, visitor_counts, visitor_metrics
 from consentlens.plans.arrivals import complete
 from consentlens.plans.configs import missing_snapshots
 from consentlens.plans.report import DEFAULT_GROUPBY_KEY, DEFAULT_OUTPUT_COLS, narrow_events, sort_by_keys
 from consentlens.session import scratch_path
 
-_SINCE, _UNTIL = "__since", "__until"
+_SINCE, _UNTIL, _NEW = "__since", "__until", "__new"
 
 
 def reports_as_of(events: DataFrame, arrivals: DataFrame, times: Sequence[datetime]) -> DataFrame:
@@ -26,8 +26,8 @@ def reports_as_of(events: DataFrame, arrivals: DataFrame, times: Sequence[dateti
 
     Of an event's copies that become known between two reports only the latest can count, so
     one row is kept for each, before the shuffle. Such a row counts from the first report that
-    knows it until one that knows a later copy. Rows of a visitor with equal spans are summed
-    before they are repeated for every report in the span.
+    knows it until one that knows a later copy. Rows with equal spans are summed, and only
+    the sums of a group are repeated for every report in the span, not its visitors.
     """
     times = sorted(set(times))
     moments = F.array(*[F.lit(str(t)).cast("timestamp_ntz") for t in times]).cast("array<timestamp_ntz>")
@@ -40,11 +40,18 @@ def reports_as_of(events: DataFrame, arrivals: DataFrame, times: Sequence[dateti
         F.col("datetime").desc_nulls_last(), *tie_break_columns(copies, ["id", "datetime"])).rowsBetween(Window.unboundedPreceding, -1)
     spans = copies.withColumn(_UNTIL, F.coalesce(F.min(_SINCE).over(later), F.lit(len(times)))).where(F.col(_SINCE) < F.col(_UNTIL))
 
+    keys = ["datehour", "domain", "user_country"]
     counts = visitor_counts(spans, [_SINCE, _UNTIL, *DEFAULT_GROUPBY_KEY], F.col(CONSENT))
+    # A visitor counts once in a report that several spans reach: a span adds the visitor from the end of those that began before.
+    viewed = (F.col("pageviews") > 0) & F.col("visitor").isNotNull()
+    before = Window.partitionBy(*keys, "visitor").orderBy(_SINCE, _UNTIL).rowsBetween(Window.unboundedPreceding, -1)
+    new = F.when(viewed, F.greatest(F.col(_SINCE), F.max(F.when(viewed, F.col(_UNTIL))).over(before)))
+    groups = counts.withColumn(_NEW, new).groupBy(*keys, _SINCE, _UNTIL, _NEW).agg(*summed_counts(), F.count(_NEW).alias("visitors"))
+
     report = F.explode(F.sequence(F.col(_SINCE), F.col(_UNTIL) - 1)).alias("__report")
-    keys = ["__report", "datehour", "domain", "user_country"]
-    each = counts.select(report, "datehour", "domain", "user_country", "visitor", *COUNT_METRICS)
-    return visitor_metrics(each, keys).select(F.get(moments, F.col("__report")).alias("run_at"), *DEFAULT_OUTPUT_COLS)
+    each = groups.select(report, *keys, *COUNT_METRICS, "visitors", _NEW)
+    visitors = F.sum(F.when(F.col("__report") >= F.col(_NEW), F.col("visitors")))
+    return visitor_metrics(each, ["__report", *keys], visitors).select(F.get(moments, F.col("__report")).alias("run_at"), *DEFAULT_OUTPUT_COLS)
 
 
 def rebuild_missing_history(

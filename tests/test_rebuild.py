@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import tempfile
 from datetime import datetime
 
@@ -47,6 +48,26 @@ def test_each_report_equals_one_over_the_files_known_then(spark):
     assert reports_as_of(events, _arrivals(spark), []).collect() == []
 
 
+def test_a_visitor_with_several_spans_counts_once_in_each_report(spark):
+    # Made-up deliveries: few visitors and hours, so that copies move pageviews out of a group and others bring its visitors back.
+    draw = random.Random(5)
+    times = [_at(1, hour) for hour in range(1, 8)]
+    arrivals = spark.createDataFrame([(f"f{i}", at) for i, at in enumerate(times)], ARRIVAL_DDL)
+    rows = [event(draw.choice(["a", "b", "c", "d", "e", "f", "g", None]), draw.choice(["2024-03-01 10:00:00", "2024-03-01 11:00:00", "2024-03-01 12:00:00", None]),
+                  draw.choice(["pageview", "pageview", "consent.given", None]), uid=draw.choice(["u1", "u2", None]), user=draw.random() > 0.1,
+                  domain=draw.choice(["a.example", None]), datehour=draw.choice(["h1", "h2"]), source_file=f"f{i % 7}") for i in range(60)]
+    events = events_df(spark, [*rows, *rows[:10]])
+    expected = [(at, *row) for i, at in enumerate(times)
+                for row in consent_report(events.where(events.source_file.isin([f"f{j}" for j in range(i + 1)]))).collect()]
+    assert_same_rows(reports_as_of(events, arrivals, times).collect(), expected)
+
+
+def test_visitors_are_not_repeated_for_every_report(spark):
+    plan = reports_as_of(_events(spark), _arrivals(spark), list(KNOWN))._jdf.queryExecution().optimizedPlan().toString()
+    after, before = plan.split("Generate explode(sequence(")
+    assert "visitor#" in before and "visitor#" not in after
+
+
 def test_only_missing_snapshots_are_written(spark):
     out = tempfile.mkdtemp(prefix="run-")
     config = lambda name, hist: (name, ["datehour", "domain", "user.country"], FULL, "/in/", hist, "/c/", True)
