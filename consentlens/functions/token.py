token_shape_counts: decode each token once

Symptom: Counting token shapes took about five times the CPU time of the deduplication before it.
Evidence: Spark copied the decoding of a token into nearly every condition that tells the shapes apart, and parsed the token anew for each. Over 9M events (local[8], 3 GB heap, Spark's event log) the step after the deduplication took 1674 of 1875 CPU seconds.
Fix: Tokens are decoded in a step of their own, and the shape is told from its result.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1977 -> 411 s, shuffle 2.52 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 1.00 GB, longest task 49 -> 12 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 11449 -> 1830 s, shuffle 15.10 -> 14.99 GB, spill 0.00 -> 0.00 GB, read 6.01 -> 6.01 GB, longest task 71 -> 15 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 1960 -> 461 s, shuffle 2.51 -> 2.49 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 1.00 GB, longest task 44 -> 13 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -106,9 +106,12 @@ def enabled_purpose_count(token: Column | str = TOKEN_COLUMN) -> Column:
     return list_length(enabled_purposes(token))
 
 
-def is_json_object(text: Column) -> Column:
-    """True when the text is one JSON object (outer white space allowed); never null."""
-    return _single_object(text, _ENABLED_PURPOSES_SCHEMA).isNotNull()
+def is_json_object(text: Column, schema: StructType = _ENABLED_PURPOSES_SCHEMA) -> Column:
+    """True when the text is one JSON object (outer white space allowed); never null.
+
+    Beside a column decoded with the same ``schema``, the text isn't parsed a second time.
+    """
+    return _single_object(text, schema).isNotNull()
 
 
 def non_null_count(values: Column) -> Column:
@@ -116,7 +119,7 @@ def non_null_count(values: Column) -> Column:
     return F.coalesce(list_length(F.array_compact(values)), F.lit(0))
 
 
-def token_shape(user: Column | str = "user") -> Column:
+def token_shape(user: Column | str = "user", decoded: Column | None = None, readable: Column | None = None) -> Column:
     """Classify the token of an event.
 
     ``missing``     user null, token null or only white space
@@ -126,16 +129,20 @@ def token_shape(user: Column | str = "user") -> Column:
     ``refused``     disabled purposes only
     ``partial``     both
     Counts ignore null list elements.
+
+    Spark parses the token anew for nearly every mention of it here. For many rows, store the results of
+    :func:`decode_token` and :func:`is_json_object` in columns first and pass these.
     """
     u = _col(user)
     token = u.getField("token")
-    decoded = decode_token(token)
+    decoded = decode_token(token) if decoded is None else decoded
+    readable = is_json_object(token) if readable is None else readable
     e = non_null_count(decoded.getField("purposes").getField("enabled"))
     d = non_null_count(decoded.getField("purposes").getField("disabled"))
     blank = F.trim(F.regexp_replace(token, r"\s", " ")) == ""
     return (
         F.when(u.isNull() | token.isNull() | blank, F.lit("missing"))
-        .when(~is_json_object(token), F.lit("unreadable"))
+        .when(~readable, F.lit("unreadable"))
         .when((e == 0) & (d == 0), F.lit("undecided"))
         .when(d == 0, F.lit("granted"))
         .when(e == 0, F.lit("refused"))

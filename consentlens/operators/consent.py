@@ -22,7 +22,7 @@ from consentlens.functions.events import (
     is_type,
     parse_datetime,
 )
-from consentlens.functions.token import decode_token, token_shape
+from consentlens.functions.token import TOKEN_SCHEMA, decode_token, is_json_object, token_shape
 from consentlens.operators.metrics import CONSENT
 from consentlens.operators.positions import with_positions
 from consentlens.session import materialize
@@ -39,7 +39,9 @@ def _percentile(col: str, p: float) -> Column:
 
 def token_shape_counts(survivors: DataFrame) -> DataFrame:
     """Surviving events per site by token shape (missing, unreadable, undecided, granted, refused, partial)."""
-    return survivors.groupBy("domain", token_shape("user").alias("shape")).agg(
+    token = F.col("user.token")
+    read = survivors.select("domain", "user", decode_token(token).alias("decoded"), is_json_object(token, TOKEN_SCHEMA).alias("readable"))
+    return read.groupBy("domain", token_shape("user", F.col("decoded"), F.col("readable")).alias("shape")).agg(
         F.count(F.lit(1)).alias("events")
     )
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from consentlens.functions.token import decode_token, enabled_purpose_count, has_consent, is_json_object, token_shape
+from consentlens.operators.consent import token_shape_counts
 
 # Made-up token texts covering the readable, partly readable and unreadable cases,
 # with the expected (purposes.enabled, consent, n_enabled, shape).
@@ -69,6 +70,16 @@ def test_null_user_has_no_consent_and_is_missing(spark):
     assert row.c is False and row.s == "missing"
 
 
+def test_shapes_per_site_parse_each_token_in_one_step(spark):
+    rows = [(str(i), ("FR", "u1", token)) for i, (token, *_rest) in enumerate(CASES)] + [("no user", None), (None, None), (None, None)]
+    counts = token_shape_counts(spark.createDataFrame(rows, "domain string, user struct<country:string,id:string,token:string>"))
+    expected = {(str(i), case[-1], 1) for i, case in enumerate(CASES)} | {("no user", "missing", 1), (None, "missing", 2)}
+    assert sorted(map(tuple, counts.collect()), key=repr) == sorted(expected, key=repr)
+    parsing = [step for step in counts._jdf.queryExecution().optimizedPlan().toString().splitlines() if "from_json(" in step]
+    # The step that tells the shapes apart mentions the lists many times.
+    assert len(parsing) == 1 and "undecided" not in parsing[0]
+
+
 def test_consent_is_the_same_with_ansi_off(spark):
     spark.conf.set("spark.sql.ansi.enabled", "false")
     try:
