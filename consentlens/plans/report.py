@@ -58,7 +58,8 @@ def latest_events(
     Only what the caller reads enters the shuffle: the event fields, the hour
     folder, the named members of ``user`` (no ``user`` column for an empty list)
     and the named other columns; None takes all. ``consent`` adds the consent
-    flag, so that callers which need only the flag leave the token behind.
+    flag, so that callers which need only the flag leave the token behind. If the
+    token is read too, the flag is taken from the surviving copies alone.
 
     Copies tied on time are ordered by the columns ``then``, greatest first, site, type, visitor, hour folder, the
     token's checksum and other columns, in this order whichever of them are read:
@@ -66,8 +67,10 @@ def latest_events(
     """
     members = _user_members(events, user_members)
     token = "token" in members
-    latest = keep_latest(narrow_events(events, user_members, other_columns, consent), ["id"], ["datetime", *then])
+    latest = keep_latest(narrow_events(events, user_members, other_columns, consent and not token), ["id"], ["datetime", *then])
     if token:
+        if consent:
+            latest = latest.withColumn(CONSENT, has_consent(F.col(_TOKEN)))
         latest = latest.withColumn("user", _user_struct(
             [F.col(_TOKEN).alias("token") if m == "token" else F.col(f"user.{m}") for m in members]))
     kept = [c for c in events.columns if c in latest.columns and c != CONSENT]

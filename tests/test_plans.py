@@ -73,3 +73,8 @@ def test_the_consent_token_stays_behind_the_deduplication_shuffle(spark, job):
                                  jobs.distinct_pageview_users, jobs.rename_group_key, jobs.multi_country_users])
 def test_jobs_that_ask_for_no_consent_do_not_read_the_token(spark, job):
     assert "token" not in _plan(job(spark, data_dir("sf0.01")))
+
+
+def test_consent_is_read_from_surviving_tokens_where_the_token_is_kept(spark):
+    plan = _plan(jobs.token_shape_counts(spark, data_dir("sf0.01")))
+    assert "from_json(" in plan and "from_json(" not in plan.rsplit("Exchange hashpartitioning(id", 1)[1]
